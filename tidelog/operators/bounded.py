@@ -1,0 +1,28 @@
+"""Broadcasting only what is known to be small.
+
+``broadcast_if_small`` materialises a small derived table (per-partition
+offsets, routing tables) in the shared checkpoint folder, counts its rows and
+adds a broadcast hint only when the count is within the limit; beyond it the
+table is joined with an ordinary shuffle join.  The table is computed once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidelog.session import shared_dir
+
+# Rows a side may have to be broadcast (a per-partition table of a topic with
+# this many partitions is still only a few megabytes).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        shared_dir(spark, "bounded")
+    stored = df.checkpoint(eager=True)
+    if stored.count() <= max_rows:
+        return F.broadcast(stored)
+    return stored
