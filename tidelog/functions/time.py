@@ -31,7 +31,7 @@ def render_time(ts: Column, zone: str = "UTC", pattern: str = "yyyy-MM-dd HH:mm:
     The instant is converted to the zone's local date-time (a timestamp
     without zone), so the result does not depend on the session time zone.
     """
-    return F.date_format(F.convert_timezone(F.lit(zone), ts.cast("timestamp_ntz")), pattern)
+    return F.date_format(F.convert_timezone(None, F.lit(zone), ts.cast("timestamp_ntz")), pattern)
 
 
 def local_instant(local: str | dt.datetime, zone: str = "UTC") -> Column:

@@ -81,19 +81,21 @@ def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
 def stream_band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                      left_time: str, right_time: str, distance_s: float, how: str = "inner",
                      watermark_delay_s: float | None = None,
-                     max_lateness_s: float = 20 * 60) -> DataFrame:
+                     max_lateness_s: float = 20 * 60, set_watermarks: bool = True) -> DataFrame:
     """Streaming form of :func:`band_join` with bounded state.
 
     The watermark delay defaults to the lateness to tolerate plus twice the
     band, so a record arriving ``max_lateness_s`` after a later-stamped one
     still finds its partner in state.  Unmatched rows of outer joins are
     emitted once the watermark passes their band.  ``how`` may also be
-    ``full``; Spark requires watermarks on both sides, which are set here.
+    ``full``; Spark requires watermarks on both sides.  They are set here
+    unless ``set_watermarks`` is false because the inputs already carry them
+    (for example, set on the raw logs ahead of a de-duplication).
     """
     delay = watermark_delay_s if watermark_delay_s is not None else max_lateness_s + 2 * distance_s
     delay_txt = f"{int(delay * 1000)} milliseconds"
-    lw = left.withWatermark(left_time, delay_txt)
-    rw = right.withWatermark(right_time, delay_txt)
+    lw = left.withWatermark(left_time, delay_txt) if set_watermarks else left
+    rw = right.withWatermark(right_time, delay_txt) if set_watermarks else right
     cond = (lw[left_key] == rw[right_key]) & _band(lw[left_time], rw[right_time], distance_s)
     kind = {"inner": "inner", "left": "left_outer", "full": "full_outer"}[how]
     return lw.join(rw, cond, kind)

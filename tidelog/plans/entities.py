@@ -151,6 +151,17 @@ def compact(log: DataFrame, until=None) -> DataFrame:
             .select("partition", "key", "offset", "timestamp", "value"))
 
 
+def compact_batch(batch: DataFrame) -> DataFrame:
+    """Newest record per (partition, key) of a bounded batch, tombstones kept.
+
+    Used to merge micro-batches into an upsert table, where a tombstone must
+    survive to delete the key.
+    """
+    kept = batch.where(F.col("key").isNotNull())
+    recs = distinct_records(kept, "key", "timestamp", "value")
+    return latest_per_key(recs, ["partition", "key"], "offset", ["timestamp", "value"])
+
+
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact(entities(spark, data_dir))
 

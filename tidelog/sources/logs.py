@@ -61,12 +61,28 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType = ENVELOPE,
     return spark.read.schema(schema).parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        import os
+        return os.path.isfile(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_log_stream(spark: SparkSession, path: str, schema: T.StructType = ENVELOPE,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of log files as a stream; files are taken in arrival order."""
+    """Read log files as a stream; new files are taken in arrival order.
+
+    ``path`` is a folder that receives files, or a single file (read as a
+    one-file stream, through a glob that names it).
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path) and not any(ch in path for ch in "*?[{"):
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
