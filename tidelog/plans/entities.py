@@ -270,3 +270,70 @@ def render_times(log: DataFrame, zone: str) -> DataFrame:
 
 def record_time_render(spark: SparkSession, data_dir: str, zone: str = RENDER_ZONE) -> DataFrame:
     return render_times(entities(spark, data_dir), zone)
+
+
+# -- reference SQL (DuckDB) for the jobs above, used as test oracles ----------
+
+COUNT_BY_KEY_SQL = """
+WITH live AS (
+  SELECT DISTINCT topic, "partition", "offset", key FROM entity_log
+  WHERE key IS NOT NULL AND value IS NOT NULL)
+SELECT key, count(*) AS count FROM live GROUP BY key
+"""
+
+COUNT_CHANGELOG_SQL = """
+WITH live AS (
+  SELECT DISTINCT topic, "partition", "offset", key FROM entity_log
+  WHERE key IS NOT NULL AND value IS NOT NULL)
+SELECT "partition", "offset", key,
+       row_number() OVER (PARTITION BY key ORDER BY "partition", "offset") AS count
+FROM live
+"""
+
+LATEST_BY_KEY_SQL = """
+WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM entity_log
+  WHERE key IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) AS rn FROM recs)
+SELECT "partition", key, "offset", "timestamp", value FROM ranked
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+SNAPSHOT_AS_OF_SQL = """
+WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM entity_log
+  WHERE key IS NOT NULL AND "timestamp" <= TIMESTAMPTZ '2026-03-05 12:00:00+00'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) AS rn FROM recs)
+SELECT "partition", key, "offset", "timestamp", value FROM ranked
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM entity_log
+"""
+
+OFFSETS_FOR_TIME_SQL = """
+SELECT "partition",
+       min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-03-05 12:00:00+00') AS "offset",
+       arg_min("timestamp", "offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-03-05 12:00:00+00')
+         AS "timestamp"
+FROM entity_log GROUP BY "partition"
+"""
+
+REPLAY_FROM_TIME_SQL = """
+WITH starts AS (
+  SELECT "partition",
+         min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-03-05 12:00:00+00') AS start
+  FROM entity_log GROUP BY "partition"),
+recs AS (SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM entity_log)
+SELECT r.key, r.value, r."partition", r."offset", r."timestamp"
+FROM recs r JOIN starts s ON r."partition" = s."partition"
+WHERE r."offset" >= s.start
+"""
+
+PARTITION_SCAN_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM entity_log
+WHERE "partition" IN (0, 5, 20)
+"""

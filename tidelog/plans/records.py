@@ -141,3 +141,44 @@ def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     r = k.select(F.explode(routes).alias("r")).where(F.col("r.destination").isNotNull())
     return r.groupBy("r.routing", "r.destination").agg(F.count(F.lit(1)).alias("records"))
+
+
+# -- reference SQL (DuckDB) for the routing jobs, used as test oracles --------
+
+_KEYED_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", key FROM record_log),
+keyed AS (
+  SELECT "partition", "offset",
+         CASE WHEN octet_length(key) = 4 THEN
+           CAST(CASE WHEN CAST(('0x' || hex(key)) AS BIGINT) >= 2147483648
+                     THEN CAST(('0x' || hex(key)) AS BIGINT) - 4294967296
+                     ELSE CAST(('0x' || hex(key)) AS BIGINT) END AS INTEGER)
+         END AS key
+  FROM recs)
+"""
+
+BRANCH_BY_PARITY_SQL = _KEYED_SQL + """
+SELECT "partition", "offset", key,
+       CASE WHEN key % 2 <> 0 THEN 'split_1' WHEN key % 2 = 0 THEN 'split_2' ELSE 'split_def' END
+         AS destination
+FROM keyed
+"""
+
+FAN_OUT_BY_PARITY_SQL = _KEYED_SQL + """
+SELECT "partition", "offset", key, 'onetomany_1' AS destination FROM keyed WHERE key % 2 <> 0
+UNION ALL
+SELECT "partition", "offset", key, 'onetomany_2' FROM keyed WHERE key % 2 = 0
+UNION ALL
+SELECT "partition", "offset", key, 'onetomany_def' FROM keyed
+"""
+
+ROUTE_COUNTS_SQL = _KEYED_SQL + """,
+routed AS (
+  SELECT 'branch' AS routing,
+         CASE WHEN key % 2 <> 0 THEN 'split_1' WHEN key % 2 = 0 THEN 'split_2' ELSE 'split_def' END
+           AS destination FROM keyed
+  UNION ALL SELECT 'fan_out', 'onetomany_1' FROM keyed WHERE key % 2 <> 0
+  UNION ALL SELECT 'fan_out', 'onetomany_2' FROM keyed WHERE key % 2 = 0
+  UNION ALL SELECT 'fan_out', 'onetomany_def' FROM keyed)
+SELECT routing, destination, count(*) AS records FROM routed GROUP BY routing, destination
+"""

@@ -82,3 +82,58 @@ def tick_window_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = t.where(~F.col("late") & F.col("key").isNotNull())
     return (kept.groupBy(utf8_text("key").alias("device"), "window_start", "window_end")
             .agg(F.count(F.lit(1)).alias("count")))
+
+
+# -- reference SQL (DuckDB) for the window jobs, used as test oracles ---------
+
+_TAGGED_SQL = """
+WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", key, "timestamp" FROM tick_log WHERE value IS NOT NULL),
+timed AS (
+  SELECT *, epoch_us("timestamp") // 1000 AS ms,
+         max(epoch_us("timestamp") // 1000) OVER (
+           PARTITION BY "partition" ORDER BY "offset"
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS st_ms
+  FROM recs),
+tagged AS (
+  SELECT *, ms - ms % 10000 AS ws_ms,
+         (ms - ms % 10000) + 10000 <= st_ms AS late,
+         (ms - ms % 10000) + 20000 <= st_ms AS late_with_grace
+  FROM timed)
+"""
+
+TICK_LATE_RECORDS_SQL = _TAGGED_SQL + """
+SELECT "partition", "offset", "timestamp", to_timestamp(ws_ms // 1000) AS window_start,
+       to_timestamp(st_ms / 1000.0) AS stream_time, late, late_with_grace
+FROM tagged
+"""
+
+TICK_WINDOW_COUNT_SQL = _TAGGED_SQL + """
+SELECT to_timestamp(ws_ms // 1000) AS window_start, to_timestamp(ws_ms // 1000 + 10) AS window_end,
+       count(*) AS count
+FROM tagged WHERE NOT late GROUP BY ws_ms
+"""
+
+TICK_WINDOW_COUNT_GRACE_SQL = _TAGGED_SQL + """
+SELECT to_timestamp(ws_ms // 1000) AS window_start, to_timestamp(ws_ms // 1000 + 10) AS window_end,
+       count(*) AS count
+FROM tagged WHERE NOT late_with_grace GROUP BY ws_ms
+"""
+
+WINDOW_DROP_REPORT_SQL = _TAGGED_SQL + """
+SELECT to_timestamp(ws_ms // 1000) AS window_start,
+       count(*) FILTER (WHERE NOT late) AS accepted, count(*) FILTER (WHERE late) AS dropped,
+       count(*) AS total
+FROM tagged GROUP BY ws_ms
+"""
+
+WINDOW_KEY_PROJECTION_SQL = _TAGGED_SQL + """
+SELECT CAST(ws_ms AS VARCHAR) AS key, CAST(count(*) AS VARCHAR) AS value
+FROM tagged WHERE NOT late GROUP BY ws_ms
+"""
+
+TICK_WINDOW_CHANGELOG_SQL = _TAGGED_SQL + """
+SELECT "partition", "offset", to_timestamp(ws_ms // 1000) AS window_start,
+       row_number() OVER (PARTITION BY ws_ms ORDER BY "partition", "offset") AS count
+FROM tagged WHERE NOT late
+"""
