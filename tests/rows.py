@@ -11,8 +11,7 @@ def norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=dt.timezone.utc)
+        v = v.astimezone(dt.timezone.utc)  # a naive value is the process's local time
         return (v - _EPOCH) // dt.timedelta(microseconds=1)
     if isinstance(v, Decimal):
         return int(v) if v == int(v) else float(v)
