@@ -282,24 +282,34 @@ def status_join_stream(left: DataFrame, right: DataFrame, distance_s: float, how
 def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float, how: str,
                            labelled: bool = False, work: str | None = None,
                            left_source: str | None = None, right_source: str | None = None,
-                           finish: bool = True) -> DataFrame:
+                           finish: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run a status join over both logs as streams and return the sink's rows.
 
-    With ``finish`` an end-of-input marker is appended to both inputs after
-    the stored logs, so that every window closes and all outer rows are out.
+    The query reads each log plus a marker folder.  It first processes all
+    input available now; with ``finish`` it then appends an end-of-input
+    marker to both marker folders and resumes from the checkpoint, so every
+    window closes and the last outer rows are emitted.
     """
     work = work or shared_dir(spark, f"status_join_{how}_stream")
     left_src = left_source or log_path(data_dir, STATUS_LOG_A)
     right_src = right_source or log_path(data_dir, STATUS_LOG_B)
-    left = read_log_stream(spark, left_src)
-    right = read_log_stream(spark, right_src)
+    ends = {"left": f"{work}/end_left", "right": f"{work}/end_right"}
+    for path in ends.values():
+        spark.createDataFrame([], ENVELOPE).coalesce(1).write.mode("append").parquet(path)
+
+    def start():
+        left = read_log_stream(spark, left_src, max_files_per_trigger=max_files_per_trigger).unionByName(
+            read_log_stream(spark, ends["left"]))
+        right = read_log_stream(spark, right_src, max_files_per_trigger=max_files_per_trigger).unionByName(
+            read_log_stream(spark, ends["right"]))
+        joined = status_join_stream(left, right, distance_s, how)
+        return append_files(joined, f"{work}/out", f"{work}/checkpoint")
+
+    run(start())
     if finish:
-        end_of_input_marker(spark, f"{work}/end_left", "status_a", 0)
-        end_of_input_marker(spark, f"{work}/end_right", "status_b", 1)
-        left = left.unionByName(read_log_stream(spark, f"{work}/end_left"))
-        right = right.unionByName(read_log_stream(spark, f"{work}/end_right"))
-    joined = status_join_stream(left, right, distance_s, how)
-    run(append_files(joined, f"{work}/out", f"{work}/checkpoint"))
+        end_of_input_marker(spark, ends["left"], "status_a", 0)
+        end_of_input_marker(spark, ends["right"], "status_b", 1)
+        run(start())
     out = spark.read.parquet(f"{work}/out").select(*S.JOIN_COLUMNS)
     return S.label_join(out) if labelled else out
 

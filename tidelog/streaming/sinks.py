@@ -45,9 +45,7 @@ def upsert_table(df: DataFrame, path: str, checkpoint: str, output_mode: str = "
     per key); it runs on the batch as a static DataFrame.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy("batch_id").parquet(path))
+        merge_batch(transform(batch) if transform else batch, path, batch_id)
 
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(merge)
     if name:
@@ -55,6 +53,12 @@ def upsert_table(df: DataFrame, path: str, checkpoint: str, output_mode: str = "
     return _trigger(w, trigger).start()
 
 
+def merge_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add one micro-batch's rows to an upsert table (safe to repeat)."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("append").partitionBy("batch_id").parquet(path))
+
+
 def read_upsert_table(spark: SparkSession, path: str, keys: Sequence[str], payload: Sequence[str],
                       order: str = "batch_id") -> DataFrame:
     """Current rows of an upsert table: per key, the row with the highest ``order``."""
