@@ -15,7 +15,7 @@ malformed records to a quarantine table instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,28 @@ def decode_json(value: Column | str, schema: T.StructType, binary: bool = True)
     return F.struct(status.alias("status"), F.when(status == DECODED, data).alias("data"))
 
 
+def with_decoded(df: DataFrame, value: str, schema: T.StructType, name: str = "_d",
+                 binary: bool = True) -> DataFrame:
+    """Add ``name`` = :func:`decode_json` of ``value``, parsing each value once.
+
+    The text, the parse and the status are separate projections, so the
+    optimizer keeps one evaluation of the parser per row instead of inlining
+    it into every place the status and the fields are read.
+    """
+    text = utf8_text(value) if binary else F.col(value)
+    parse_schema = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
+    staged = (df.withColumn("_json_text", text)
+                .withColumn("_json_parsed", F.from_json(F.col("_json_text"), parse_schema, _PARSE_OPTIONS)))
+    t, p = F.col("_json_text"), F.col("_json_parsed")
+    is_tombstone = t.isNull() | (F.trim(t) == F.lit("null"))
+    is_malformed = (F.trim(t) == F.lit("")) | p.isNull() | p.getField(_CORRUPT).isNotNull()
+    status = (F.when(is_tombstone, F.lit(TOMBSTONE)).when(is_malformed, F.lit(MALFORMED))
+              .otherwise(F.lit(DECODED)))
+    data = F.struct(*[p.getField(f.name).alias(f.name) for f in schema.fields])
+    decoded = F.struct(status.alias("status"), F.when(status == DECODED, data).alias("data"))
+    return staged.withColumn(name, decoded).drop("_json_text", "_json_parsed")
+
+
 def encode_json(row: Column, pretty: bool = True) -> Column:
     """Encode a struct as JSON text, keeping null fields.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog.functions.codec import utf8_text
-from tidelog.functions.json import DECODED, MALFORMED, decode_json, encode_json
+from tidelog.functions.json import DECODED, MALFORMED, encode_json, with_decoded
 from tidelog.functions.time import epoch_ms, instant, local_instant, render_time
 from tidelog.operators.aggregates import count_by, latest_per_key, offset_block, running_count
 from tidelog.operators.records import checked_distinct_records, distinct_records
@@ -66,10 +66,16 @@ def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- decoding ----------------------------------------------------------------
 
-def decoded(log: DataFrame) -> DataFrame:
-    """Distinct records with their decode status and typed payload."""
-    recs = distinct_records(log, "key", "value", "timestamp")
-    return recs.withColumn("_d", decode_json(F.col("value"), IMPRESSION))
+def decoded(log: DataFrame, raw: bool = False) -> DataFrame:
+    """Distinct records with their decode status and typed payload.
+
+    Values are parsed map-side, once per row, and the copies are then
+    dropped over the parsed payload, so the shuffle carries typed fields
+    rather than JSON text (``raw`` adds the text of malformed values).
+    """
+    d = with_decoded(log, "value", IMPRESSION)
+    extra = [F.when(F.col("_d.status") == MALFORMED, utf8_text("value")).alias("raw")] if raw else []
+    return distinct_records(d, "key", "timestamp", "_d", *extra)
 
 
 def impressions(log: DataFrame) -> DataFrame:
@@ -82,9 +88,8 @@ def impressions(log: DataFrame) -> DataFrame:
 
 def quarantine(log: DataFrame) -> DataFrame:
     """Records whose value cannot be decoded, with the raw text."""
-    d = decoded(log)
-    return (d.where(F.col("_d.status") == MALFORMED)
-            .select("partition", "offset", "key", utf8_text("value").alias("raw")))
+    d = decoded(log, raw=True)
+    return d.where(F.col("_d.status") == MALFORMED).select("partition", "offset", "key", "raw")
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +242,7 @@ def replay_from_time(spark: SparkSession, data_dir: str, at: str = SEEK_AT,
 def replay_then_decode(spark: SparkSession, data_dir: str, at: str = SEEK_AT) -> DataFrame:
     """Replayed records decoded into typed impression rows."""
     replayed = replay(entities(spark, data_dir), instant(at))
-    d = replayed.withColumn("_d", decode_json(F.col("value"), IMPRESSION))
+    d = with_decoded(replayed, "value", IMPRESSION)
     return (d.where(F.col("_d.status") == DECODED)
             .select("partition", "offset", "timestamp", utf8_text("key").alias("key_text"),
                     *[F.col(f"_d.data.{c}").alias(c) for c in IMPRESSION_FIELDS]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog.functions.codec import int32_from_bytes, utf8_text
-from tidelog.functions.json import DECODED, MALFORMED, decode_json
+from tidelog.functions.json import DECODED, MALFORMED, with_decoded
 from tidelog.functions.text import upper_text
 from tidelog.operators.records import distinct_records
 from tidelog.operators.routing import branch, fan_out, parity_branches
@@ -50,9 +50,11 @@ def publish_mapped(mapped: DataFrame, path: str, topic: str = "records_upper") -
                             F.lit(topic).alias("topic"), "partition", "offset", "timestamp"), path)
 
 
-def decoded_payloads(log: DataFrame) -> DataFrame:
-    recs = distinct_records(log, "key", "value")
-    return recs.withColumn("_d", decode_json(F.col("value"), PAYLOAD))
+def decoded_payloads(log: DataFrame, raw: bool = False) -> DataFrame:
+    """Distinct records with decoded payloads (parsed once, map-side)."""
+    d = with_decoded(log, "value", PAYLOAD)
+    extra = [F.when(F.col("_d.status") == MALFORMED, utf8_text("value")).alias("raw")] if raw else []
+    return distinct_records(d, "key", "_d", *extra)
 
 
 def upper_decoded(log: DataFrame) -> DataFrame:
@@ -65,9 +67,8 @@ def upper_decoded(log: DataFrame) -> DataFrame:
 
 
 def payload_quarantine(log: DataFrame) -> DataFrame:
-    d = decoded_payloads(log)
-    return (d.where(F.col("_d.status") == MALFORMED)
-            .select("partition", "offset", "key", utf8_text("value").alias("raw")))
+    d = decoded_payloads(log, raw=True)
+    return d.where(F.col("_d.status") == MALFORMED).select("partition", "offset", "key", "raw")
 
 
 def map_upper_decoded(spark: SparkSession, data_dir: str) -> DataFrame:

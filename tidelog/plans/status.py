@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog.functions.codec import int32_from_bytes, int32_to_bytes
-from tidelog.functions.json import DECODED, MALFORMED, TOMBSTONE, decode_json, encode_json
+from tidelog.functions.json import DECODED, MALFORMED, TOMBSTONE, encode_json, with_decoded
 from tidelog.functions.time import window_end, window_start
 from tidelog.operators.joins import band_join
 from tidelog.operators.records import distinct_records
@@ -38,7 +38,7 @@ def status_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def decode_status(log: DataFrame) -> DataFrame:
     """Per record: ids, time, record key, payload fields and decode flags."""
-    d = log.withColumn("_d", decode_json(F.col("value"), STATUS))
+    d = with_decoded(log, "value", STATUS)
     return d.select("topic", "partition", "offset", "timestamp",
                     int32_from_bytes("key").alias("record_key"),
                     F.col("_d.data.key").alias("payload_key"),
@@ -50,28 +50,24 @@ def decode_status(log: DataFrame) -> DataFrame:
 def status_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both status logs decoded, one row per distinct record."""
     a, b = status_logs(spark, data_dir)
-    both = distinct_records(a, "key", "value", "timestamp").unionByName(
-        distinct_records(b, "key", "value", "timestamp"))
-    return decode_status(both)
+    return decode_status(a).unionByName(decode_status(b)).distinct()
 
 
 def status_quarantine(log: DataFrame) -> DataFrame:
     """Raw records of a status log whose value does not decode."""
-    recs = distinct_records(log, "key", "value", "timestamp")
-    d = recs.withColumn("_d", decode_json(F.col("value"), STATUS))
-    return d.where(F.col("_d.status") == MALFORMED).drop("_d")
+    d = with_decoded(log, "value", STATUS)
+    bad = d.where(F.col("_d.status") == MALFORMED).drop("_d")
+    return distinct_records(bad, "key", "value", "timestamp")
 
 
 def join_side(log: DataFrame, prefix: str) -> DataFrame:
     """Records that can join, with columns prefixed for one side."""
-    recs = distinct_records(log, "key", "value", "timestamp")
-    d = recs.select("partition", "offset", "timestamp",
-                    int32_from_bytes("key").alias("rkey"),
-                    decode_json(F.col("value"), STATUS).alias("_d"))
+    d = with_decoded(log.withColumn("rkey", int32_from_bytes("key")), "value", STATUS)
     kept = d.where(F.col("rkey").isNotNull() & (F.col("_d.status") == DECODED))
-    return kept.select(F.col("rkey").alias(f"{prefix}_rkey"),
-                       F.col("_d.data.key").alias(f"{prefix}_pkey"),
-                       F.col("_d.data.status").alias(f"{prefix}_status"),
+    recs = distinct_records(kept, "timestamp", "rkey", F.col("_d.data").alias("_p"))
+    return recs.select(F.col("rkey").alias(f"{prefix}_rkey"),
+                       F.col("_p.key").alias(f"{prefix}_pkey"),
+                       F.col("_p.status").alias(f"{prefix}_status"),
                        F.col("timestamp").alias(f"{prefix}_ts"),
                        F.col("partition").alias(f"{prefix}_partition"),
                        F.col("offset").alias(f"{prefix}_offset"))

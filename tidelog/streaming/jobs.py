@@ -285,10 +285,12 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
                            finish: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run a status join over both logs as streams and return the sink's rows.
 
-    The query reads each log plus a marker folder.  It first processes all
-    input available now; with ``finish`` it then appends an end-of-input
-    marker to both marker folders and resumes from the checkpoint, so every
-    window closes and the last outer rows are emitted.
+    The query reads each log plus a marker folder.  With ``finish`` an
+    end-of-input marker goes to both marker folders after all input, so
+    every window closes and the last outer rows are emitted.  When the input
+    is read in one micro-batch (no ``max_files_per_trigger``) the markers
+    join that batch; otherwise the input is processed first and the query
+    resumes from its checkpoint to read the markers.
     """
     work = work or shared_dir(spark, f"status_join_{how}_stream")
     left_src = left_source or log_path(data_dir, STATUS_LOG_A)
@@ -305,8 +307,12 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
         joined = status_join_stream(left, right, distance_s, how)
         return append_files(joined, f"{work}/out", f"{work}/checkpoint")
 
+    one_batch = max_files_per_trigger is None
+    if finish and one_batch:
+        end_of_input_marker(spark, ends["left"], "status_a", 0)
+        end_of_input_marker(spark, ends["right"], "status_b", 1)
     run(start())
-    if finish:
+    if finish and not one_batch:
         end_of_input_marker(spark, ends["left"], "status_a", 0)
         end_of_input_marker(spark, ends["right"], "status_b", 1)
         run(start())
