@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 
 _US = 1_000_000
 
+# Settings a streaming full outer band join must run with (see stream_band_join).
+STREAM_FULL_JOIN_CONF = {"spark.sql.exchange.reuse": "false"}
+
 
 def _band(lt: Column, rt: Column, distance_s: float) -> Column:
     d = F.expr(f"INTERVAL {int(distance_s * _US)} MICROSECONDS")
@@ -81,21 +84,48 @@ def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
 def stream_band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                      left_time: str, right_time: str, distance_s: float, how: str = "inner",
                      watermark_delay_s: float | None = None,
-                     max_lateness_s: float = 20 * 60, set_watermarks: bool = True) -> DataFrame:
+                     max_lateness_s: float = 20 * 60, set_watermarks: bool = True,
+                     bucket_factor: int = 2) -> DataFrame:
     """Streaming form of :func:`band_join` with bounded state.
 
     The watermark delay defaults to the lateness to tolerate plus twice the
     band, so a record arriving ``max_lateness_s`` after a later-stamped one
-    still finds its partner in state.  Unmatched rows of outer joins are
-    emitted once the watermark passes their band.  ``how`` may also be
-    ``full``; Spark requires watermarks on both sides.  They are set here
-    unless ``set_watermarks`` is false because the inputs already carry them
-    (for example, set on the raw logs ahead of a de-duplication).
+    still finds its partner in state.  Watermarks are set here unless
+    ``set_watermarks`` is false because the inputs already carry them (for
+    example, set on the raw logs ahead of a de-duplication).
+
+    As in batch, the equi-join key is (key, time bucket), so a new record
+    only probes buffered records of its key that are close in time, however
+    hot the key is.  Unmatched rows are emitted once the watermark passes
+    their band.  For a full outer join the unmatched right rows come from a
+    second join with the roles of home and copied buckets reversed, so each
+    is emitted once.  Run a full outer join with ``spark.sql.exchange.reuse``
+    off (see ``STREAM_FULL_JOIN_CONF``): Spark does not carry the watermark
+    into a branch whose input exchange is reused from the other branch.
     """
+    if how not in ("inner", "left", "full"):
+        raise ValueError(f"unsupported join type {how!r}")
     delay = watermark_delay_s if watermark_delay_s is not None else max_lateness_s + 2 * distance_s
     delay_txt = f"{int(delay * 1000)} milliseconds"
     lw = left.withWatermark(left_time, delay_txt) if set_watermarks else left
     rw = right.withWatermark(right_time, delay_txt) if set_watermarks else right
-    cond = (lw[left_key] == rw[right_key]) & _band(lw[left_time], rw[right_time], distance_s)
-    kind = {"inner": "inner", "left": "left_outer", "full": "full_outer"}[how]
-    return lw.join(rw, cond, kind)
+    distance_us = int(distance_s * _US)
+    width_us = max(distance_us * bucket_factor, 1)
+    lb, rb = "_lbucket", "_rbucket"
+
+    def cond(l: DataFrame, r: DataFrame) -> Column:
+        return ((l[left_key] == r[right_key]) & (l[lb] == r[rb])
+                & _band(l[left_time], r[right_time], distance_s))
+
+    l_home = lw.withColumn(lb, _home_bucket(F.col(left_time), width_us))
+    r_copies = rw.withColumn(rb, _band_buckets(F.col(right_time), distance_us, width_us))
+    kind = "inner" if how == "inner" else "left_outer"
+    joined = l_home.join(r_copies, cond(l_home, r_copies), kind).drop(lb, rb)
+    if how != "full":
+        return joined
+    l_copies = lw.withColumn(lb, _band_buckets(F.col(left_time), distance_us, width_us))
+    r_home = rw.withColumn(rb, _home_bucket(F.col(right_time), width_us))
+    right_only = (l_copies.join(r_home, cond(l_copies, r_home), "right_outer")
+                  .where(l_copies[left_time].isNull())
+                  .select(*[F.col(c) for c in right.columns]))
+    return joined.unionByName(right_only, allowMissingColumns=True)

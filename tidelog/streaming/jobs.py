@@ -26,7 +26,7 @@ from tidelog.functions.codec import int32_from_bytes, int32_to_bytes, utf8_text
 from tidelog.functions.json import DECODED, MALFORMED, decode_json
 from tidelog.functions.text import java_split, lower_text, upper_text
 from tidelog.functions.time import instant
-from tidelog.operators.joins import stream_band_join
+from tidelog.operators.joins import STREAM_FULL_JOIN_CONF, stream_band_join
 from tidelog.operators.records import distinct_stream_records
 from tidelog.operators.replay import offsets_for_time
 from tidelog.operators.routing import branch, fan_out, parity_branches
@@ -34,7 +34,7 @@ from tidelog.plans import entities as E
 from tidelog.plans import records as R
 from tidelog.plans import status as S
 from tidelog.plans.common import ENTITY_LOG, RECORD_LOG, STATUS_LOG_A, STATUS_LOG_B, TEXT_LOG, TICK_LOG, log_path
-from tidelog.session import shared_dir
+from tidelog.session import session_conf, shared_dir
 from tidelog.sources.logs import ENVELOPE, read_log, read_log_stream
 from tidelog.streaming.sinks import append_files, read_upsert_table, run, upsert_table
 
@@ -311,11 +311,12 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
     if finish and one_batch:
         end_of_input_marker(spark, ends["left"], "status_a", 0)
         end_of_input_marker(spark, ends["right"], "status_b", 1)
-    run(start())
-    if finish and not one_batch:
-        end_of_input_marker(spark, ends["left"], "status_a", 0)
-        end_of_input_marker(spark, ends["right"], "status_b", 1)
+    with session_conf(spark, STREAM_FULL_JOIN_CONF if how == "full" else {}):
         run(start())
+        if finish and not one_batch:
+            end_of_input_marker(spark, ends["left"], "status_a", 0)
+            end_of_input_marker(spark, ends["right"], "status_b", 1)
+            run(start())
     out = spark.read.parquet(f"{work}/out").select(*S.JOIN_COLUMNS)
     return S.label_join(out) if labelled else out
 
