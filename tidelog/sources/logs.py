@@ -106,7 +106,18 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load().select(*[F.col(f.name) for f in ENVELOPE.fields])
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        import os
+        return os.path.exists(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _existing_ids(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    if not _path_exists(spark, path):
+        return None
     try:
         return spark.read.schema(schema).parquet(path).select(*RECORD_ID)
     except AnalysisException:
