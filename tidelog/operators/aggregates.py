@@ -55,6 +55,10 @@ def running_count(df: DataFrame, group: Sequence[str], order: Sequence[str],
             named.append(f"_blk{i}")
     blocks = named
     gb = group + blocks
+    # Rows with a null group or block are dropped here, on the shared input,
+    # so that both branches below stay identical and Spark reuses one
+    # computation (and one shuffle) of the input for them.
+    df = df.where(_all_not_null(gb))
     per_block = df.groupBy(*gb).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*gb, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry"))
@@ -64,6 +68,13 @@ def running_count(df: DataFrame, group: Sequence[str], order: Sequence[str],
             .drop("_carry", *[b for b in blocks if b.startswith("_blk")]))
 
 
+def _all_not_null(cols: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def assign_offsets(df: DataFrame, partition: str, order: Sequence[str],
                    blocks: Sequence[str | Column], name: str = "_log_offset") -> DataFrame:
     """Number rows 0, 1, 2, ... within each destination ``partition`` in ``order``.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.time import window_end, window_start
-from tidelog.operators.aggregates import DEFAULT_BLOCK_SPAN, offset_block
+from tidelog.operators.aggregates import DEFAULT_BLOCK_SPAN, _all_not_null, offset_block
 
 
 def with_stream_time(df: DataFrame, scope: Sequence[str] = ("partition",), order: str = "offset",
@@ -29,6 +29,8 @@ def with_stream_time(df: DataFrame, scope: Sequence[str] = ("partition",), order
     """Add the running maximum of ``ts`` in ``order`` within each ``scope``."""
     scope = list(scope)
     blocked = df.withColumn("_block", offset_block(order, block_span))
+    # explicit, so both branches of the self-join share one input computation
+    blocked = blocked.where(_all_not_null([*scope, "_block"]))
     maxima = blocked.groupBy(*scope, "_block").agg(F.max(ts).alias("_bmax"))
     earlier = Window.partitionBy(*scope).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = maxima.select(*scope, "_block", F.max("_bmax").over(earlier).alias("_carry"))
