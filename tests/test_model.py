@@ -227,3 +227,20 @@ def test_tick_window_count_by_key(spark, folder):
     want = [(d, e + dt.timedelta(milliseconds=w), e + dt.timedelta(milliseconds=w + 10_000), n)
             for (d, w), n in c.items()]
     check(ticks.tick_window_count_by_key(spark, folder), want)
+
+
+def test_record_quarantine(spark, folder):
+    want = [(r["partition"], r["offset"], r["key"], M.text(r["value"])) for r in M.records(folder, "record_log")
+            if M.decode(r["value"], M.PAYLOAD)[0] == "malformed"]
+    check(records.record_quarantine(spark, folder), want)
+
+
+def test_status_quarantine_report(spark, folder):
+    want = [(r["topic"], r["partition"], r["offset"], r["timestamp"], r["key"], r["value"])
+            for t in ("status_log_a", "status_log_b") for r in M.records(folder, t)
+            if M.decode(r["value"], M.STATUS)[0] == "malformed"]
+    check(status.status_quarantine_report(spark, folder), want)
+
+
+def test_log_conflicts_empty_on_consistent_dumps(spark, folder):
+    assert entities.log_conflicts(spark, folder).count() == 0

@@ -182,6 +182,12 @@ def log_scan_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked_distinct_records(entities(spark, data_dir))
 
 
+def log_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids whose copies in the dump differ, with the number of variants."""
+    from tidelog.operators.records import conflicting_copies
+    return conflicting_copies(entities(spark, data_dir))
+
+
 def roundtrip(log: DataFrame, path: str) -> DataFrame:
     """Write records to a log folder and read them back with the envelope."""
     write_log(log, path)

@@ -75,6 +75,11 @@ def map_upper_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return upper_decoded(records(spark, data_dir))
 
 
+def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record-log values that do not decode as ``{key, data}``, with the raw text."""
+    return payload_quarantine(records(spark, data_dir))
+
+
 def keyed(log: DataFrame, *extra: str) -> DataFrame:
     """Distinct records with the record key decoded as an int."""
     recs = distinct_records(log, "key", *extra)

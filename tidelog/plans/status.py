@@ -60,6 +60,13 @@ def status_quarantine(log: DataFrame) -> DataFrame:
     return distinct_records(bad, "key", "value", "timestamp")
 
 
+def status_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed records of both status logs, raw, as the joins set them aside."""
+    a, b = status_logs(spark, data_dir)
+    return status_quarantine(a).unionByName(status_quarantine(b)).select(
+        "topic", "partition", "offset", "timestamp", "key", "value")
+
+
 def join_side(log: DataFrame, prefix: str) -> DataFrame:
     """Records that can join, with columns prefixed for one side."""
     d = with_decoded(log.withColumn("rkey", int32_from_bytes("key")), "value", STATUS)
