@@ -39,6 +39,19 @@ from tidelog.sources.logs import ENVELOPE, read_log, read_log_stream
 from tidelog.streaming.sinks import append_files, read_upsert_table, run, upsert_table
 
 
+def stream_conf(spark: SparkSession, state_partitions: int | None = None,
+                extra: dict[str, str] | None = None):
+    """Settings a streaming run starts with.
+
+    The number of state partitions is fixed by a query's first run (a restart
+    reuses the number in its checkpoint).  It defaults to the cluster's
+    default parallelism -- one state partition per core -- rather than the
+    batch shuffle setting, which is often sized for much larger stages.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    return session_conf(spark, {"spark.sql.shuffle.partitions": str(n), **(extra or {})})
+
+
 def _dedup(log: DataFrame, dedup: bool, with_event_time: bool = False) -> DataFrame:
     return distinct_stream_records(log, with_event_time) if dedup else log
 
@@ -59,8 +72,9 @@ def count_by_key_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
 
 def _run_counts(spark, source, build, keys, name, work=None) -> DataFrame:
     work = work or shared_dir(spark, name)
-    stream = build(read_log_stream(spark, source))
-    run(upsert_table(stream, f"{work}/table", f"{work}/checkpoint", name=None))
+    with stream_conf(spark):
+        stream = build(read_log_stream(spark, source))
+        run(upsert_table(stream, f"{work}/table", f"{work}/checkpoint", name=None))
     return read_upsert_table(spark, f"{work}/table", keys, ["count"]).select(*keys, "count")
 
 
@@ -94,9 +108,10 @@ def run_latest_by_key_upsert_stream(spark: SparkSession, data_dir: str, work: st
     key, and the table keeps, per key, the highest offset over all batches.
     """
     work = work or shared_dir(spark, "latest_by_key_upsert")
-    stream = read_log_stream(spark, log_path(data_dir, ENTITY_LOG)).where(F.col("key").isNotNull())
-    run(upsert_table(stream, f"{work}/table", f"{work}/checkpoint", output_mode="append",
-                     transform=newest_per_key))
+    with stream_conf(spark):
+        stream = read_log_stream(spark, log_path(data_dir, ENTITY_LOG)).where(F.col("key").isNotNull())
+        run(upsert_table(stream, f"{work}/table", f"{work}/checkpoint", output_mode="append",
+                         transform=newest_per_key))
     table = read_upsert_table(spark, f"{work}/table", ["partition", "key"], ["timestamp", "value"],
                               order="offset")
     return table.where(F.col("value").isNotNull()).select("partition", "key", "offset", "timestamp", "value")
@@ -106,7 +121,8 @@ def run_latest_by_key_upsert_stream(spark: SparkSession, data_dir: str, work: st
 
 def _run_append(spark, stream: DataFrame, name: str, columns, partition_by=(), work=None) -> DataFrame:
     work = work or shared_dir(spark, name)
-    run(append_files(stream, f"{work}/out", f"{work}/checkpoint", partition_by))
+    with stream_conf(spark):
+        run(append_files(stream, f"{work}/out", f"{work}/checkpoint", partition_by))
     return spark.read.parquet(f"{work}/out").select(*columns)
 
 
@@ -125,8 +141,9 @@ def run_json_decode_stream(spark: SparkSession, data_dir: str, work: str | None
                            part: str = "decoded") -> DataFrame:
     """Typed rows (``part='decoded'``) or quarantined records (``'quarantine'``)."""
     work = work or shared_dir(spark, "json_decode_stream")
-    run(append_files(json_decode_stream(read_log_stream(spark, log_path(data_dir, ENTITY_LOG))),
-                     f"{work}/out", f"{work}/checkpoint", ["kind"]))
+    with stream_conf(spark):
+        run(append_files(json_decode_stream(read_log_stream(spark, log_path(data_dir, ENTITY_LOG))),
+                         f"{work}/out", f"{work}/checkpoint", ["kind"]))
     rows = spark.read.parquet(f"{work}/out").where(F.col("kind") == part)
     if part == "decoded":
         return rows.select("partition", "offset", *E.IMPRESSION_FIELDS)
@@ -223,8 +240,9 @@ def tick_window_count_stream(log: DataFrame, grace_s: float = 0, size: str = "10
 
 def _run_ticks(spark, data_dir, grace_s, name, work=None) -> DataFrame:
     work = work or shared_dir(spark, name)
-    stream = tick_window_count_stream(read_log_stream(spark, log_path(data_dir, TICK_LOG)), grace_s)
-    run(upsert_table(stream, f"{work}/table", f"{work}/checkpoint"))
+    with stream_conf(spark):
+        stream = tick_window_count_stream(read_log_stream(spark, log_path(data_dir, TICK_LOG)), grace_s)
+        run(upsert_table(stream, f"{work}/table", f"{work}/checkpoint"))
     return read_upsert_table(spark, f"{work}/table", ["window_start"], ["window_end", "count"]).select(
         "window_start", "window_end", "count")
 
@@ -311,7 +329,7 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
     if finish and one_batch:
         end_of_input_marker(spark, ends["left"], "status_a", 0)
         end_of_input_marker(spark, ends["right"], "status_b", 1)
-    with session_conf(spark, STREAM_FULL_JOIN_CONF if how == "full" else {}):
+    with stream_conf(spark, extra=STREAM_FULL_JOIN_CONF if how == "full" else {}):
         run(start())
         if finish and not one_batch:
             end_of_input_marker(spark, ends["left"], "status_a", 0)
