@@ -16,6 +16,7 @@ from tidelog.functions.codec import int32_from_bytes, utf8_text
 from tidelog.functions.json import DECODED, MALFORMED, with_decoded
 from tidelog.functions.text import upper_text
 from tidelog.operators.records import distinct_records
+from tidelog.operators.transforms import map_values
 from tidelog.operators.routing import branch, fan_out, parity_branches
 from tidelog.plans.common import RECORD_LOG, load_log
 
@@ -35,8 +36,8 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 def upper_values(log: DataFrame) -> DataFrame:
     """Every value's text upper-cased, field names and literals included."""
     recs = distinct_records(log, "key", "value", "timestamp")
-    return recs.select("partition", "offset", "key",
-                       upper_text(utf8_text("value")).alias("value"), "timestamp")
+    mapped = recs.transform(map_values, lambda v: upper_text(utf8_text(v)))
+    return mapped.select("partition", "offset", "key", "value", "timestamp")
 
 
 def map_upper_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tidelog.functions.text import java_split, lower_text
 from tidelog.functions.time import instant
 from tidelog.operators.aggregates import assign_offsets, latest_per_key, offset_block, running_count
 from tidelog.operators.records import distinct_records
+from tidelog.operators.transforms import flat_map_values
 from tidelog.operators.replay import offsets_for_time, replay_from
 from tidelog.plans.common import TEXT_LOG, load_log
 from tidelog.sources.logs import write_log
@@ -29,8 +30,8 @@ def tokens(log: DataFrame) -> DataFrame:
     split and explode run after it, in the same stage as the partial count.
     """
     text = distinct_records(log.where(F.col("value").isNotNull()), "value")
-    words = java_split(lower_text(utf8_text("value")))
-    return text.select("partition", "offset", F.posexplode(words).alias("position", "word"))
+    split = text.transform(flat_map_values, lambda v: java_split(lower_text(utf8_text(v))))
+    return split.select("partition", "offset", "position", F.col("value").alias("word"))
 
 
 def count_words(tok: DataFrame) -> DataFrame:
