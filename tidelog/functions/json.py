@@ -77,7 +77,10 @@ def with_decoded(df: DataFrame, value: str, schema: T.StructType, name: str = "_
               .otherwise(F.lit(DECODED)))
     data = F.struct(*[p.getField(f.name).alias(f.name) for f in schema.fields])
     decoded = F.struct(status.alias("status"), F.when(status == DECODED, data).alias("data"))
-    return staged.withColumn(name, decoded).drop("_json_text", "_json_parsed")
+    # Emitted through a one-element generator: a later filter on the status
+    # stays above it instead of being rewritten into a second parse below.
+    keep = [F.col(c) for c in df.columns]
+    return staged.select(*keep, F.explode(F.array(decoded)).alias(name))
 
 
 def encode_json(row: Column, pretty: bool = True) -> Column:

@@ -25,6 +25,19 @@ def distinct_records(df: DataFrame, *columns: str | Column) -> DataFrame:
     return df.select(*cols).distinct()
 
 
+def by_record(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by record id, so all copies of a record meet.
+
+    A following ``distinct_records`` then needs no exchange of its own, and
+    per-record work placed between the two (JSON parsing, tokenising) runs
+    after the shuffle on every core rather than in the scan tasks, however
+    few and large the input files are.  Use it in front of CPU-heavy
+    per-record work; plain aggregations do better with map-side partial
+    aggregation and no explicit partitioning.
+    """
+    return df.repartition(*RECORD_ID)
+
+
 def distinct_stream_records(df: DataFrame, with_event_time: bool = False) -> DataFrame:
     """Streaming form of the copy rule: drop a record already seen.
 

@@ -17,7 +17,7 @@ from tidelog.functions.codec import utf8_text
 from tidelog.functions.json import DECODED, MALFORMED, encode_json, with_decoded
 from tidelog.functions.time import epoch_ms, instant, local_instant, render_time
 from tidelog.operators.aggregates import count_by, latest_per_key, offset_block, running_count
-from tidelog.operators.records import checked_distinct_records, distinct_records
+from tidelog.operators.records import by_record, checked_distinct_records, distinct_records
 from tidelog.operators.replay import offsets_for_time as seek_offsets
 from tidelog.operators.replay import replay_from
 from tidelog.plans.common import ENTITY_LOG, load_log
@@ -69,11 +69,11 @@ def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def decoded(log: DataFrame, raw: bool = False) -> DataFrame:
     """Distinct records with their decode status and typed payload.
 
-    Values are parsed map-side, once per row, and the copies are then
-    dropped over the parsed payload, so the shuffle carries typed fields
-    rather than JSON text (``raw`` adds the text of malformed values).
+    Records are shuffled once by id; each value is then parsed once, on
+    every core, and copies are dropped locally (``raw`` adds the text of
+    malformed values).
     """
-    d = with_decoded(log, "value", IMPRESSION)
+    d = with_decoded(by_record(log), "value", IMPRESSION)
     extra = [F.when(F.col("_d.status") == MALFORMED, utf8_text("value")).alias("raw")] if raw else []
     return distinct_records(d, "key", "timestamp", "_d", *extra)
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tidelog.functions.codec import int32_from_bytes, utf8_text
 from tidelog.functions.json import DECODED, MALFORMED, with_decoded
 from tidelog.functions.text import upper_text
-from tidelog.operators.records import distinct_records
+from tidelog.operators.records import by_record, distinct_records
 from tidelog.operators.transforms import map_values
 from tidelog.operators.routing import branch, fan_out, parity_branches
 from tidelog.plans.common import RECORD_LOG, load_log
@@ -35,7 +35,7 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upper_values(log: DataFrame) -> DataFrame:
     """Every value's text upper-cased, field names and literals included."""
-    recs = distinct_records(log, "key", "value", "timestamp")
+    recs = distinct_records(by_record(log), "key", "value", "timestamp")
     mapped = recs.transform(map_values, lambda v: upper_text(utf8_text(v)))
     return mapped.select("partition", "offset", "key", "value", "timestamp")
 
@@ -53,7 +53,7 @@ def publish_mapped(mapped: DataFrame, path: str, topic: str = "records_upper") -
 
 def decoded_payloads(log: DataFrame, raw: bool = False) -> DataFrame:
     """Distinct records with decoded payloads (parsed once, map-side)."""
-    d = with_decoded(log, "value", PAYLOAD)
+    d = with_decoded(by_record(log), "value", PAYLOAD)
     extra = [F.when(F.col("_d.status") == MALFORMED, utf8_text("value")).alias("raw")] if raw else []
     return distinct_records(d, "key", "_d", *extra)
 

@@ -18,7 +18,7 @@ from tidelog.functions.codec import int32_from_bytes, int32_to_bytes
 from tidelog.functions.json import DECODED, MALFORMED, TOMBSTONE, encode_json, with_decoded
 from tidelog.functions.time import window_end, window_start
 from tidelog.operators.joins import band_join
-from tidelog.operators.records import distinct_records
+from tidelog.operators.records import by_record, distinct_records
 from tidelog.plans.common import STATUS_LOG_A, STATUS_LOG_B, load_log
 
 STATUS = T.StructType([
@@ -38,7 +38,7 @@ def status_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def decode_status(log: DataFrame) -> DataFrame:
     """Per record: ids, time, record key, payload fields and decode flags."""
-    d = with_decoded(log, "value", STATUS)
+    d = with_decoded(by_record(log), "value", STATUS)
     return d.select("topic", "partition", "offset", "timestamp",
                     int32_from_bytes("key").alias("record_key"),
                     F.col("_d.data.key").alias("payload_key"),
@@ -69,7 +69,7 @@ def status_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_side(log: DataFrame, prefix: str) -> DataFrame:
     """Records that can join, with columns prefixed for one side."""
-    d = with_decoded(log.withColumn("rkey", int32_from_bytes("key")), "value", STATUS)
+    d = with_decoded(by_record(log).withColumn("rkey", int32_from_bytes("key")), "value", STATUS)
     kept = d.where(F.col("rkey").isNotNull() & (F.col("_d.status") == DECODED))
     recs = distinct_records(kept, "timestamp", "rkey", F.col("_d.data").alias("_p"))
     return recs.select(F.col("rkey").alias(f"{prefix}_rkey"),

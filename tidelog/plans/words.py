@@ -14,7 +14,7 @@ from tidelog.functions.codec import utf8_text
 from tidelog.functions.text import java_split, lower_text
 from tidelog.functions.time import instant
 from tidelog.operators.aggregates import assign_offsets, latest_per_key, offset_block, running_count
-from tidelog.operators.records import distinct_records
+from tidelog.operators.records import by_record, distinct_records
 from tidelog.operators.transforms import flat_map_values
 from tidelog.operators.replay import offsets_for_time, replay_from
 from tidelog.plans.common import TEXT_LOG, load_log
@@ -26,10 +26,11 @@ REPLAY_AT = "2026-03-05T00:00:00Z"
 def tokens(log: DataFrame) -> DataFrame:
     """One row per token occurrence: partition, offset, position, word.
 
-    Only id columns and the value cross the de-duplicating shuffle; the
-    split and explode run after it, in the same stage as the partial count.
+    Only id columns and the value cross the one shuffle by record id; the
+    de-duplication, split and explode run after it, in the same stage as the
+    partial count.
     """
-    text = distinct_records(log.where(F.col("value").isNotNull()), "value")
+    text = distinct_records(by_record(log.where(F.col("value").isNotNull())), "value")
     split = text.transform(flat_map_values, lambda v: java_split(lower_text(utf8_text(v))))
     return split.select("partition", "offset", "position", F.col("value").alias("word"))
 
