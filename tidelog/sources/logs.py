@@ -130,13 +130,31 @@ def write_log(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("topic"
 
     Writing is idempotent per record: records whose ``(topic, partition,
     offset)`` is already in the sink are skipped, so re-running a job with the
-    same input adds nothing and no existing file is touched.
+    same input adds nothing and no existing file is touched.  Only the sink
+    folders of the topic-partitions being written are checked, and within
+    them only the offset range being written (one small row per partition,
+    broadcast), so a write costs in proportion to its own size rather than
+    the sink's.
     """
     spark = df.sparkSession
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     present = _existing_ids(spark, path, schema)
     if present is not None:
-        out = out.join(present, list(RECORD_ID), "left_anti")
+        ranges = (out.groupBy("topic", "partition")
+                  .agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi")).collect())
+        if ranges:
+            topics = sorted({r["topic"] for r in ranges if r["topic"] is not None})
+            parts = sorted({r["partition"] for r in ranges if r["partition"] is not None})
+            lo = min(r["_lo"] for r in ranges if r["_lo"] is not None)
+            hi = max(r["_hi"] for r in ranges if r["_hi"] is not None)
+            window = spark.createDataFrame([tuple(r) for r in ranges],
+                                           "topic string, partition int, _lo bigint, _hi bigint")
+            present = (present.where(F.col("topic").isin(topics) & F.col("partition").isin(parts)
+                                     & F.col("offset").between(lo, hi))
+                       .join(F.broadcast(window), ["topic", "partition"])
+                       .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
+                       .select(*RECORD_ID))
+            out = out.join(present, list(RECORD_ID), "left_anti")
     out.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
