@@ -283,7 +283,7 @@ def record_time_render(spark: SparkSession, data_dir: str, zone: str = RENDER_ZO
     return render_times(entities(spark, data_dir), zone)
 
 
-# -- reference SQL (DuckDB) for the jobs above, used as test oracles ----------
+# -- the results above stated in SQL (DuckDB), used as test oracles -----------
 
 COUNT_BY_KEY_SQL = """
 WITH live AS (

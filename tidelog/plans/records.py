@@ -150,7 +150,7 @@ def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.groupBy("r.routing", "r.destination").agg(F.count(F.lit(1)).alias("records"))
 
 
-# -- reference SQL (DuckDB) for the routing jobs, used as test oracles --------
+# -- the routing results stated in SQL (DuckDB), used as test oracles ---------
 
 _KEYED_SQL = """
 WITH recs AS (SELECT DISTINCT topic, "partition", "offset", key FROM record_log),

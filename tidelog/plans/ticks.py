@@ -84,7 +84,7 @@ def tick_window_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-# -- reference SQL (DuckDB) for the window jobs, used as test oracles ---------
+# -- the window results stated in SQL (DuckDB), used as test oracles ----------
 
 _TAGGED_SQL = """
 WITH recs AS (
