@@ -244,3 +244,15 @@ def test_status_quarantine_report(spark, folder):
 
 def test_log_conflicts_empty_on_consistent_dumps(spark, folder):
     assert entities.log_conflicts(spark, folder).count() == 0
+
+
+@pytest.mark.parametrize("job", [entities.record_time_render, entities.offsets_for_local_time,
+                                 ticks.tick_late_records, status.join_pairs_per_window])
+def test_results_do_not_depend_on_session_zone(spark, root, job):
+    from tidelog.session import session_conf
+    folder = f"{root}/sf0.01"
+    utc = spark_bag(job(spark, folder))
+    # New York's spring-forward hour falls inside the data's time span
+    with session_conf(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        other = spark_bag(job(spark, folder))
+    assert utc == other, diff(utc, other)

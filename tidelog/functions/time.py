@@ -25,13 +25,30 @@ def window_end(start: Column, size_ms: int) -> Column:
     return F.timestamp_millis(F.unix_millis(start) + F.lit(size_ms))
 
 
-def render_time(ts: Column, zone: str = "UTC", pattern: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column:
-    """Format an instant as wall-clock text in ``zone``, daylight saving included.
+_DAY_US = 86_400_000_000
 
-    The instant is converted to the zone's local date-time (a timestamp
-    without zone), so the result does not depend on the session time zone.
+
+def _wall_clock_text(us: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSS`` of a wall-clock time given as microseconds."""
+    day = F.floor(us / F.lit(_DAY_US))
+    rem = us - day * F.lit(_DAY_US)
+    date = F.date_from_unix_date(day.cast("int")).cast("string")
+    return F.format_string(
+        "%s %02d:%02d:%02d.%03d", date,
+        F.floor(rem / F.lit(3_600_000_000)), F.floor(rem / F.lit(60_000_000)) % 60,
+        F.floor(rem / F.lit(1_000_000)) % 60, F.floor(rem / F.lit(1000)) % 1000)
+
+
+def render_time(ts: Column, zone: str = "UTC") -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss.SSS`` wall-clock text in ``zone``.
+
+    Daylight saving follows the zone's rules.  The wall clock is computed
+    against explicit zones only and formatted arithmetically, so the result
+    never depends on the session time zone (whose own gaps and overlaps
+    would otherwise shift some times by an hour).
     """
-    return F.date_format(F.convert_timezone(None, F.lit(zone), ts.cast("timestamp_ntz")), pattern)
+    wall = F.unix_micros(ts) if zone == "UTC" else F.unix_micros(F.from_utc_timestamp(ts, zone))
+    return _wall_clock_text(wall)
 
 
 def local_instant(local: str | dt.datetime, zone: str = "UTC") -> Column:
