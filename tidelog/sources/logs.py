@@ -88,12 +88,15 @@ def read_log_stream(spark: SparkSession, path: str, schema: T.StructType = ENVEL
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                partitions: Iterable[int] | None = None, stream: bool = False,
-               starting: str = "earliest", options: dict[str, str] | None = None) -> DataFrame:
+               starting: str = "earliest", starting_timestamp_ms: int | None = None,
+               options: dict[str, str] | None = None) -> DataFrame:
     """Read a topic with Spark's Kafka source, returning the envelope columns.
 
     ``partitions`` assigns the reader to those partitions only, as a replay
-    tool assigns itself a subset.  Requires the spark-sql-kafka package on the
-    classpath.
+    tool assigns itself a subset.  ``starting_timestamp_ms`` starts every
+    partition at its first offset stamped at or after that instant (the
+    broker's time index does the seek), which is replay-from-time on a live
+    topic.  Requires the spark-sql-kafka package on the classpath.
     """
     opts = {"kafka.bootstrap.servers": bootstrap_servers, **(options or {})}
     if partitions is not None:
@@ -101,7 +104,10 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
         opts["assign"] = f'{{"{topic}":[{parts}]}}'
     else:
         opts["subscribe"] = topic
-    opts["startingOffsets"] = starting
+    if starting_timestamp_ms is not None:
+        opts["startingTimestamp"] = str(int(starting_timestamp_ms))
+    else:
+        opts["startingOffsets"] = starting
     reader = (spark.readStream if stream else spark.read).format("kafka").options(**opts)
     return reader.load().select(*[F.col(f.name) for f in ENVELOPE.fields])
 
