@@ -7,7 +7,7 @@ once, so the first step of nearly every plan is ``distinct_records``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.sources.logs import RECORD_ID
@@ -50,8 +50,11 @@ def distinct_stream_records(df: DataFrame, with_event_time: bool = False) -> Dat
 
 
 def conflicting_copies(df: DataFrame) -> DataFrame:
-    """Ids whose copies differ in some column, with the number of variants."""
-    variants = df.select(*RECORD_ID, "key", "value", "timestamp").distinct()
+    """Ids whose copies differ in some column, with the number of variants.
+
+    One shuffle by record id; the distinct and the per-id count run inside it.
+    """
+    variants = by_record(df).select(*RECORD_ID, "key", "value", "timestamp").distinct()
     return (variants.groupBy(*RECORD_ID).count()
             .where(F.col("count") > 1)
             .withColumnRenamed("count", "variants"))
@@ -65,8 +68,8 @@ def checked_distinct_records(df: DataFrame) -> DataFrame:
     exchange.  A conflicting id raises an error naming it instead of one copy
     being chosen silently.
     """
-    by_id = df.repartition(*RECORD_ID).distinct()
-    variants = F.count(F.lit(1)).over(_id_window())
+    by_id = by_record(df).distinct()
+    variants = F.count(F.lit(1)).over(Window.partitionBy(*RECORD_ID))
     checked = by_id.withColumn("_variants", variants)
     failure = F.raise_error(F.concat(
         F.lit("conflicting copies of record "), F.col("topic"), F.lit("/"),
@@ -76,7 +79,3 @@ def checked_distinct_records(df: DataFrame) -> DataFrame:
             .where(F.col("_check").isNull())
             .select("key", "value", "topic", "partition", "offset", "timestamp"))
 
-
-def _id_window():
-    from pyspark.sql import Window
-    return Window.partitionBy(*RECORD_ID)
