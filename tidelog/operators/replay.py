@@ -20,14 +20,14 @@ from tidelog.operators.bounded import broadcast_if_small
 def offsets_for_time(log: DataFrame, at: Column, scope: Iterable[str] = ("partition",)) -> DataFrame:
     """One row per partition present: partition, offset, timestamp (nulls if none).
 
-    A grouped aggregation on the partition number, so each task folds its
-    share of the log into a handful of rows before the shuffle.
+    A grouped hash aggregation on the partition number, so each task folds
+    its share of the log into one row per partition before the shuffle.
     """
     scope = list(scope)
-    first = F.min(F.when(F.col("timestamp") >= at, F.struct("offset", "timestamp"))).alias("_first")
-    return (log.groupBy(*scope).agg(first)
-            .select(*scope, F.col("_first.offset").alias("offset"),
-                    F.col("_first.timestamp").alias("timestamp")))
+    qualifying = F.when(F.col("timestamp") >= at, F.col("offset"))
+    # fixed-width buffers (a long and a timestamp) keep this a hash aggregation
+    return log.groupBy(*scope).agg(F.min(qualifying).alias("offset"),
+                                   F.min_by(F.col("timestamp"), qualifying).alias("timestamp"))
 
 
 def replay_from(log: DataFrame, starts: DataFrame, scope: Iterable[str] = ("partition",)) -> DataFrame:
