@@ -38,6 +38,21 @@ def by_record(df: DataFrame) -> DataFrame:
     return df.repartition(*RECORD_ID)
 
 
+def distinct_records_clustered(df: DataFrame, by: list[str], derived: dict[str, Column],
+                               *columns: str | Column) -> DataFrame:
+    """``distinct_records``, hash-partitioned by record columns ``by`` plus ``derived``.
+
+    ``derived`` names expressions of a record's own columns (for example an
+    offset block), so copies share them.  One shuffle by those columns then
+    serves the de-duplication and any later window or aggregation
+    partitioned by them, which run without another exchange.
+    """
+    named = df.withColumns(derived) if derived else df
+    keys = [*by, *derived]
+    extra = [c for c in keys if c not in RECORD_ID]
+    return distinct_records(named.repartition(*keys), *columns, *extra)
+
+
 def distinct_stream_records(df: DataFrame, with_event_time: bool = False) -> DataFrame:
     """Streaming form of the copy rule: drop a record already seen.
 

@@ -25,13 +25,22 @@ from tidelog.operators.aggregates import DEFAULT_BLOCK_SPAN, _all_not_null, offs
 
 def with_stream_time(df: DataFrame, scope: Sequence[str] = ("partition",), order: str = "offset",
                      ts: str = "timestamp", name: str = "stream_time",
-                     block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
-    """Add the running maximum of ``ts`` in ``order`` within each ``scope``."""
+                     block_span: int = DEFAULT_BLOCK_SPAN, maxima_from: DataFrame | None = None) -> DataFrame:
+    """Add the running maximum of ``ts`` in ``order`` within each ``scope``.
+
+    Input already hash-partitioned by (scope, ``_block``) -- see
+    ``distinct_records_clustered`` -- is processed without moving its rows;
+    only the small table of block maxima is shuffled.  ``maxima_from`` may
+    give the same records before de-duplication and repartitioning (copies
+    do not change a maximum), so the block maxima are folded map-side.
+    """
     scope = list(scope)
-    blocked = df.withColumn("_block", offset_block(order, block_span))
+    # an existing _block column (set when the input was partitioned by it) is kept
+    blocked = df if "_block" in df.columns else df.withColumn("_block", offset_block(order, block_span))
     # explicit, so both branches of the self-join share one input computation
     blocked = blocked.where(_all_not_null([*scope, "_block"]))
-    maxima = blocked.groupBy(*scope, "_block").agg(F.max(ts).alias("_bmax"))
+    source = blocked if maxima_from is None else maxima_from.withColumn("_block", offset_block(order, block_span))
+    maxima = source.groupBy(*scope, "_block").agg(F.max(ts).alias("_bmax"))
     earlier = Window.partitionBy(*scope).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = maxima.select(*scope, "_block", F.max("_bmax").over(earlier).alias("_carry"))
     within = (Window.partitionBy(*scope, "_block").orderBy(order)
@@ -56,9 +65,11 @@ def is_late(window_end_col: str = "window_end", stream_time: str = "stream_time"
 
 def classify_late(df: DataFrame, size_ms: int, graces_ms: dict[str, int],
                   scope: Sequence[str] = ("partition",), order: str = "offset",
-                  ts: str = "timestamp", block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+                  ts: str = "timestamp", block_span: int = DEFAULT_BLOCK_SPAN,
+                  maxima_from: DataFrame | None = None) -> DataFrame:
     """Tag each record with its window, stream time and one late flag per grace."""
-    out = tag_windows(with_stream_time(df, scope, order, ts, block_span=block_span), size_ms, ts)
+    timed = with_stream_time(df, scope, order, ts, block_span=block_span, maxima_from=maxima_from)
+    out = tag_windows(timed, size_ms, ts)
     for name, grace in graces_ms.items():
         out = out.withColumn(name, is_late(grace_ms=grace))
     return out

@@ -17,7 +17,12 @@ from tidelog.functions.codec import utf8_text
 from tidelog.functions.json import DECODED, MALFORMED, encode_json, with_decoded
 from tidelog.functions.time import epoch_ms, instant, local_instant, render_time
 from tidelog.operators.aggregates import count_by, latest_per_key, offset_block, running_count
-from tidelog.operators.records import by_record, checked_distinct_records, distinct_records
+from tidelog.operators.records import (
+    by_record,
+    checked_distinct_records,
+    distinct_records,
+    distinct_records_clustered,
+)
 from tidelog.operators.replay import offsets_for_time as seek_offsets
 from tidelog.operators.replay import replay_from
 from tidelog.plans.common import ENTITY_LOG, load_log
@@ -58,9 +63,16 @@ def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-key running count after each record, in (partition, offset) order."""
-    recs = live_records(entities(spark, data_dir))
-    out = running_count(recs, ["key"], ["partition", "offset"], ["partition", offset_block("offset")])
+    """Per-key running count after each record, in (partition, offset) order.
+
+    Records are shuffled once, by (key, partition, offset block); the
+    de-duplication, block totals and in-block numbering all run inside that
+    partitioning, and only the small table of block totals moves again.
+    """
+    log = entities(spark, data_dir)
+    kept = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    recs = distinct_records_clustered(kept, ["key", "partition"], {"_block": offset_block("offset")})
+    out = running_count(recs, ["key"], ["partition", "offset"], ["partition", "_block"])
     return out.select("partition", "offset", "key", "count")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.codec import utf8_text
 from tidelog.operators.aggregates import offset_block, running_count
-from tidelog.operators.records import distinct_records
+from tidelog.operators.records import distinct_records_clustered
 from tidelog.operators.windows import classify_late, window_counts
 from tidelog.plans.common import TICK_LOG, load_log
 
@@ -26,12 +26,17 @@ def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counted(log: DataFrame, *extra: str) -> DataFrame:
-    return distinct_records(log.where(F.col("value").isNotNull()), "timestamp", *extra)
+    """Distinct ticks with a value, partitioned by log partition and offset block."""
+    kept = log.where(F.col("value").isNotNull())
+    return distinct_records_clustered(kept, ["partition"], {"_block": offset_block("offset")},
+                                      "timestamp", *extra)
 
 
 def tagged(log: DataFrame, *extra: str, size_ms: int = WINDOW_MS, grace_ms: int = GRACE_MS) -> DataFrame:
     """Counted records with window, stream time, and late flags (no grace, grace)."""
-    return classify_late(counted(log, *extra), size_ms, {"late": 0, "late_with_grace": grace_ms})
+    raw = log.where(F.col("value").isNotNull()).select("partition", "offset", "timestamp")
+    return classify_late(counted(log, *extra), size_ms, {"late": 0, "late_with_grace": grace_ms},
+                         maxima_from=raw)
 
 
 def tick_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
