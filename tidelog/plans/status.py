@@ -39,18 +39,19 @@ def status_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 def decode_status(log: DataFrame) -> DataFrame:
     """Per record: ids, time, record key, payload fields and decode flags."""
     d = with_decoded(by_record(log), "value", STATUS)
-    return d.select("topic", "partition", "offset", "timestamp",
+    rows = d.select("topic", "partition", "offset", "timestamp",
                     int32_from_bytes("key").alias("record_key"),
                     F.col("_d.data.key").alias("payload_key"),
                     F.col("_d.data.status").alias("status"),
                     (F.col("_d.status") == TOMBSTONE).alias("is_tombstone"),
                     (F.col("_d.status") == MALFORMED).alias("is_malformed"))
+    return rows.distinct()  # copies meet in the by-record partitioning: no further shuffle
 
 
 def status_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both status logs decoded, one row per distinct record."""
     a, b = status_logs(spark, data_dir)
-    return decode_status(a).unionByName(decode_status(b)).distinct()
+    return decode_status(a).unionByName(decode_status(b))
 
 
 def status_quarantine(log: DataFrame) -> DataFrame:
