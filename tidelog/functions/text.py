@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 
 def lower_text(s: Column) -> Column:
-    """Lower-case by Unicode's full, locale-independent mapping."""
-    return F.lower(s)
+    """Lower-case by Unicode's full, locale-independent mapping.
+
+    The mapping runs under the ``UNICODE`` collation (ICU, root locale), so
+    the JVM's default locale cannot change it (a Turkish locale would
+    otherwise map ``I`` to dotless ``ı``); the result is plain binary text.
+    """
+    return F.collate(F.lower(F.collate(s, "UNICODE")), "UTF8_BINARY")
 
 
 def upper_text(s: Column) -> Column:
     """Upper-case by Unicode's full, locale-independent mapping (ß becomes SS)."""
-    return F.upper(s)
+    return F.collate(F.upper(F.collate(s, "UNICODE")), "UTF8_BINARY")
 
 
 def java_split(s: Column) -> Column:

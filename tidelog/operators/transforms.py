@@ -5,8 +5,8 @@ Column-building functions, and keeps the other columns (topic, partition,
 offset, timestamp) as they are, so a mapped log is still a log.  They are
 narrow transformations: no shuffle, and they fuse into one generated stage.
 
-    log.transform(map_values, F.upper)
-    log.transform(flat_map_values, lambda v: java_split(F.lower(v)))
+    log.transform(map_values, upper_text)
+    log.transform(flat_map_values, lambda v: java_split(lower_text(v)))
 """
 
 from __future__ import annotations

@@ -9,9 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time, runtime re-planning of
-# shuffles (coalescing, skew splitting), and an English JVM locale so that
-# upper/lower casing follows Unicode's locale-independent full mapping.
+# Settings the jobs run well with: UTC session time (results do not depend
+# on it), runtime re-planning of shuffles (coalescing, skew splitting), and
+# RocksDB state for streams, whose state may outgrow executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,8 +20,6 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.driver.extraJavaOptions": "-Duser.language=en -Duser.country=US",
-    "spark.executor.extraJavaOptions": "-Duser.language=en -Duser.country=US",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
