@@ -26,7 +26,8 @@ def java_split(s: Column) -> Column:
 
     Leading and doubled spaces give empty tokens, trailing empty tokens are
     dropped, an empty string gives one empty token and a string of only
-    spaces gives none.  Tabs and newlines are not separators.
+    spaces gives none.  Tabs and newlines are not separators.  ``s`` is read
+    three times, so pass a column (compute an expensive input once, first).
     """
     trimmed = F.rtrim(s)
     return (F.when(s.isNull(), F.lit(None))

@@ -15,7 +15,7 @@ from tidelog.functions.text import java_split, lower_text
 from tidelog.functions.time import instant
 from tidelog.operators.aggregates import assign_offsets, latest_per_key, offset_block, running_count
 from tidelog.operators.records import by_record, distinct_records
-from tidelog.operators.transforms import flat_map_values
+from tidelog.operators.transforms import flat_map_values, map_values
 from tidelog.operators.replay import offsets_for_time, replay_from
 from tidelog.plans.common import TEXT_LOG, load_log
 from tidelog.sources.logs import write_log
@@ -31,7 +31,8 @@ def tokens(log: DataFrame) -> DataFrame:
     partial count.
     """
     text = distinct_records(by_record(log.where(F.col("value").isNotNull())), "value")
-    split = text.transform(flat_map_values, lambda v: java_split(lower_text(utf8_text(v))))
+    lowered = text.transform(map_values, lambda v: lower_text(utf8_text(v)))  # once per line
+    split = lowered.transform(flat_map_values, java_split)
     return split.select("partition", "offset", "position", F.col("value").alias("word"))
 
 

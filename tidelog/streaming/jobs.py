@@ -61,8 +61,9 @@ def _dedup(log: DataFrame, dedup: bool, with_event_time: bool = False) -> DataFr
 def word_count_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
     """Running word counts (update mode emits the changed words per batch)."""
     recs = _dedup(log, dedup).where(F.col("value").isNotNull())
-    words = F.explode(java_split(lower_text(utf8_text("value")))).alias("word")
-    return recs.select(words).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    lowered = recs.select(lower_text(utf8_text("value")).alias("line"))  # once per line
+    words = lowered.select(F.explode(java_split(F.col("line"))).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def count_by_key_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
