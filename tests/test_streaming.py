@@ -86,3 +86,22 @@ def test_append_stream_restart_no_duplicates(spark, root, scratch):
     run(append_files(J.tombstone_audit_stream(spark.readStream.schema(ENVELOPE).parquet(src)), out, ck))
     got = spark.read.parquet(out).select("partition", "offset", "key_text", "is_tombstone", "value")
     assert spark_bag(got) == spark_bag(entities.tombstone_audit(spark, f"{root}/sf0.001"))
+
+
+def test_status_join_stream_restart_with_more_input(spark, root, scratch):
+    data = f"{root}/sf0.001"
+    src = {}
+    for name in ("status_log_a", "status_log_b"):
+        df = spark.read.schema(ENVELOPE).parquet(f"{data}/{name}.parquet")
+        cut = df.selectExpr("percentile_approx(unix_micros(timestamp), 0.5) AS m").collect()[0].m
+        first = df.where(F.unix_micros("timestamp") <= cut)
+        first.coalesce(1).write.parquet(f"{scratch}/{name}")
+        src[name] = (f"{scratch}/{name}", df.where(F.unix_micros("timestamp") > cut))
+    work = f"{scratch}/work"
+    J.run_status_join_stream(spark, data, 30, "left", work=work, finish=False,
+                             left_source=src["status_log_a"][0], right_source=src["status_log_b"][0])
+    for path, rest in src.values():  # the rest of the input arrives after a stop
+        rest.coalesce(1).write.mode("append").parquet(path)
+    got = J.run_status_join_stream(spark, data, 30, "left", work=work, finish=True,
+                                   left_source=src["status_log_a"][0], right_source=src["status_log_b"][0])
+    assert spark_bag(got) == spark_bag(status.status_join_left(spark, data, 30))

@@ -4,6 +4,7 @@
     python -m tidelog replay_from_time --data /logs --out /r --param at=2026-03-05T12:00:00Z \\
         --param zone=Europe/Berlin --param partitions=0,5,20
     python -m tidelog word_count_stream --data /logs --work /shared/wc   # restartable
+    python -m tidelog status_join_outer_stream --data /logs --work /shared/j --param finish=true
 
 Batch jobs write their result table (Parquet) under ``--out``; jobs whose
 output is a log write it in the envelope layout (``topic=/partition=``
@@ -54,6 +55,10 @@ STREAMING: dict[str, Callable[..., DataFrame]] = {
     "fan_out_stream": jobs.run_fan_out_stream,
     "tick_window_count_stream": jobs.run_tick_window_count_stream,
     "tick_window_count_grace_stream": jobs.run_tick_window_count_grace_stream,
+    "status_join_inner_stream": jobs.run_status_join_inner_stream,
+    "status_join_left_stream": jobs.run_status_join_left_stream,
+    "status_join_outer_stream": jobs.run_status_join_outer_stream,
+    "status_join_labelled_stream": jobs.run_status_join_labelled_stream,
 }
 
 
@@ -106,7 +111,12 @@ def _params(pairs: list[str]) -> dict:
     out = {}
     for p in pairs:
         k, _, v = p.partition("=")
-        out[k] = [int(x) for x in v.split(",")] if k == "partitions" else v
+        if k == "partitions":
+            out[k] = [int(x) for x in v.split(",")]
+        elif k == "finish":
+            out[k] = v.lower() in ("1", "true", "yes")
+        else:
+            out[k] = v
     return out
 
 
@@ -125,6 +135,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job in STREAMING:
         if not args.work:
             parser.error("streaming jobs need --work")
+        if args.job.startswith("status_join"):
+            params.setdefault("finish", False)  # a running join stays open unless told its input ended
         STREAMING[args.job](spark, args.data, work=args.work, **params)
     else:
         if not args.out:

@@ -128,7 +128,10 @@ def stream_band_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     joined = l_home.join(r_copies, cond(l_home, r_copies), kind).drop(lb, rb)
     if how != "full":
         return joined
-    l_copies = lw.withColumn(lb, _band_buckets(F.col(left_time), distance_us, width_us))
+    # this join only finds right records without a partner: the left side
+    # needs just its key and time, which keeps that join's state small
+    l_copies = lw.select(left_key, left_time).withColumn(
+        lb, _band_buckets(F.col(left_time), distance_us, width_us))
     r_home = rw.withColumn(rb, _home_bucket(F.col(right_time), width_us))
     right_only = (l_copies.join(r_home, cond(l_copies, r_home), "right_outer")
                   .where(l_copies[left_time].isNull())

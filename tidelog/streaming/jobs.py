@@ -306,7 +306,10 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
 
     The query reads each log plus a marker folder.  With ``finish`` an
     end-of-input marker goes to both marker folders after all input, so
-    every window closes and the last outer rows are emitted.  When the input
+    every window closes and the last outer rows are emitted; that closes the
+    stream for good (later input would be late), so a job that keeps
+    running or restarts with more input leaves ``finish`` off until its
+    input has really ended.  When the input
     is read in one micro-batch (no ``max_files_per_trigger``) the markers
     join that batch; otherwise the input is processed first and the query
     resumes from its checkpoint to read the markers.
@@ -340,17 +343,21 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
     return S.label_join(out) if labelled else out
 
 
-def run_status_join_inner_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_status_join_stream(spark, data_dir, 30, "inner")
+def run_status_join_inner_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                                 finish: bool = True) -> DataFrame:
+    return run_status_join_stream(spark, data_dir, 30, "inner", work=work, finish=finish)
 
 
-def run_status_join_left_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_status_join_stream(spark, data_dir, 30, "left")
+def run_status_join_left_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                                finish: bool = True) -> DataFrame:
+    return run_status_join_stream(spark, data_dir, 30, "left", work=work, finish=finish)
 
 
-def run_status_join_outer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_status_join_stream(spark, data_dir, 20, "full")
+def run_status_join_outer_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                                 finish: bool = True) -> DataFrame:
+    return run_status_join_stream(spark, data_dir, 20, "full", work=work, finish=finish)
 
 
-def run_status_join_labelled_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_status_join_stream(spark, data_dir, 10, "left", labelled=True)
+def run_status_join_labelled_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                                    finish: bool = True) -> DataFrame:
+    return run_status_join_stream(spark, data_dir, 10, "left", labelled=True, work=work, finish=finish)
