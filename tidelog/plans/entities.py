@@ -46,6 +46,7 @@ SCAN_PARTITIONS = (0, 5, 20)
 
 
 def entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entity log of a data folder, read with the envelope schema."""
     return load_log(spark, data_dir, ENTITY_LOG)
 
 
@@ -105,11 +106,13 @@ def quarantine(log: DataFrame) -> DataFrame:
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed impression rows (partition, offset, fields) of the values that decode."""
     rows = impressions(entities(spark, data_dir))
     return rows.select("partition", "offset", *IMPRESSION_FIELDS)
 
 
 def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entity records whose values are malformed, with their raw text."""
     return quarantine(entities(spark, data_dir))
 
 
@@ -180,10 +183,12 @@ def compact_batch(batch: DataFrame) -> DataFrame:
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compacted entity table: latest record per (partition, key), deletes applied."""
     return compact(entities(spark, data_dir))
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, at: str = SNAPSHOT_AT) -> DataFrame:
+    """The entity table as it stood at ``at``: compaction of the records stamped by then."""
     return compact(entities(spark, data_dir), until=instant(at))
 
 
@@ -220,6 +225,7 @@ def scan_partitions(log: DataFrame, partitions: Iterable[int]) -> DataFrame:
 
 def partition_scan(spark: SparkSession, data_dir: str,
                    partitions: Iterable[int] = SCAN_PARTITIONS) -> DataFrame:
+    """Distinct records of the listed partitions only, all six columns."""
     recs = scan_partitions(entities(spark, data_dir), partitions)
     return distinct_records(recs, "key", "value", "timestamp").select(
         "key", "value", "topic", "partition", "offset", "timestamp")
@@ -274,6 +280,7 @@ def audit_tombstones(log: DataFrame) -> DataFrame:
 
 
 def tombstone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record: key as text, tombstone flag and the value bytes."""
     return audit_tombstones(entities(spark, data_dir))
 
 
@@ -284,6 +291,7 @@ def publish_audit(audit: DataFrame, report_path: str, values_path: str) -> None:
 
 
 def render_times(log: DataFrame, zone: str) -> DataFrame:
+    """Per record: epoch milliseconds and wall-clock text in UTC and in ``zone``."""
     recs = distinct_records(log, "timestamp")
     ts = F.col("timestamp")
     return recs.select("partition", "offset", epoch_ms(ts).alias("epoch_ms"),
@@ -292,6 +300,7 @@ def render_times(log: DataFrame, zone: str) -> DataFrame:
 
 
 def record_time_render(spark: SparkSession, data_dir: str, zone: str = RENDER_ZONE) -> DataFrame:
+    """Event times of the entity log rendered for auditing replays."""
     return render_times(entities(spark, data_dir), zone)
 
 

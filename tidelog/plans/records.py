@@ -30,6 +30,7 @@ FAN_ODD, FAN_EVEN, FAN_ALL = "onetomany_1", "onetomany_2", "onetomany_def"
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record log of a data folder, read with the envelope schema."""
     return load_log(spark, data_dir, RECORD_LOG)
 
 
@@ -41,6 +42,7 @@ def upper_values(log: DataFrame) -> DataFrame:
 
 
 def map_upper_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with its value text upper-cased, key and time kept."""
     return upper_values(records(spark, data_dir))
 
 
@@ -68,11 +70,13 @@ def upper_decoded(log: DataFrame) -> DataFrame:
 
 
 def payload_quarantine(log: DataFrame) -> DataFrame:
+    """Record-log values that do not decode, with their raw text."""
     d = decoded_payloads(log, raw=True)
     return d.where(F.col("_d.status") == MALFORMED).select("partition", "offset", "key", "raw")
 
 
 def map_upper_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded payloads with the data field upper-cased."""
     return upper_decoded(records(spark, data_dir))
 
 
@@ -88,11 +92,13 @@ def keyed(log: DataFrame, *extra: str) -> DataFrame:
 
 
 def branched(log: DataFrame, *extra: str) -> DataFrame:
+    """Distinct records with an exclusive parity destination."""
     k = keyed(log, *extra)
     return branch(k, parity_branches(F.col("key"), BRANCH_ODD, BRANCH_EVEN), BRANCH_DEFAULT)
 
 
 def fanned(log: DataFrame, *extra: str) -> DataFrame:
+    """Distinct records, one row per matching fan-out destination."""
     k = keyed(log, *extra)
     return fan_out(k, parity_branches(F.col("key"), FAN_ODD, FAN_EVEN) + [(FAN_ALL, None)])
 

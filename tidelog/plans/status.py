@@ -33,6 +33,7 @@ LABEL_COLUMNS = ["key", "label", "timestamp", "left_partition", "left_offset",
 
 
 def status_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two status logs of a data folder (left, right)."""
     return load_log(spark, data_dir, STATUS_LOG_A), load_log(spark, data_dir, STATUS_LOG_B)
 
 
@@ -93,6 +94,7 @@ def shape_join(joined: DataFrame) -> DataFrame:
 
 
 def status_join(left_log: DataFrame, right_log: DataFrame, distance_s: float, how: str) -> DataFrame:
+    """Join two status logs within ``distance_s`` seconds (``inner``, ``left``, ``full``)."""
     l, r = join_side(left_log, "l"), join_side(right_log, "r")
     joined = band_join(l, r, "l_rkey", "r_rkey", "l_ts", "r_ts", distance_s, how)
     return shape_join(joined)
@@ -105,16 +107,19 @@ def label_join(joined: DataFrame) -> DataFrame:
 
 
 def status_join_inner(spark: SparkSession, data_dir: str, distance_s: float = 30) -> DataFrame:
+    """Matching pairs of the status logs within 30 seconds."""
     a, b = status_logs(spark, data_dir)
     return status_join(a, b, distance_s, "inner")
 
 
 def status_join_left(spark: SparkSession, data_dir: str, distance_s: float = 30) -> DataFrame:
+    """Matching pairs within 30 seconds plus unmatched left records."""
     a, b = status_logs(spark, data_dir)
     return status_join(a, b, distance_s, "left")
 
 
 def status_join_outer(spark: SparkSession, data_dir: str, distance_s: float = 20) -> DataFrame:
+    """Matching pairs within 20 seconds plus unmatched records of both logs."""
     a, b = status_logs(spark, data_dir)
     return status_join(a, b, distance_s, "full")
 
@@ -130,6 +135,7 @@ def status_join_outer_cross_layout(spark: SparkSession, data_dir: str, distance_
 
 
 def status_join_labelled(spark: SparkSession, data_dir: str, distance_s: float = 10) -> DataFrame:
+    """Left join within 10 seconds, each row labelled joined or not-joined."""
     a, b = status_logs(spark, data_dir)
     return label_join(status_join(a, b, distance_s, "left"))
 

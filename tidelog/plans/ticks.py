@@ -22,6 +22,7 @@ GRACE_MS = 10_000
 
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick log of a data folder, read with the envelope schema."""
     return load_log(spark, data_dir, TICK_LOG)
 
 
@@ -40,6 +41,7 @@ def tagged(log: DataFrame, *extra: str, size_ms: int = WINDOW_MS, grace_ms: int
 
 
 def tick_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every counted tick with its window, stream time and late flags."""
     t = tagged(ticks(spark, data_dir))
     return t.select("partition", "offset", "timestamp", "window_start", "stream_time",
                     "late", "late_with_grace")
@@ -78,6 +80,7 @@ def project_window_keys(counts: DataFrame) -> DataFrame:
 
 
 def window_key_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windowed counts in output record form (epoch-ms text key, count text value)."""
     return project_window_keys(tick_window_count(spark, data_dir))
 
 

@@ -37,6 +37,7 @@ def tokens(log: DataFrame) -> DataFrame:
 
 
 def count_words(tok: DataFrame) -> DataFrame:
+    """Occurrences per word of a token table."""
     return tok.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

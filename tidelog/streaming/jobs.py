@@ -67,6 +67,7 @@ def word_count_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
 
 
 def count_by_key_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
+    """Running record counts per key (update mode emits the changed keys)."""
     recs = _dedup(log, dedup).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     return recs.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
@@ -80,6 +81,7 @@ def _run_counts(spark, source, build, keys, name, work=None) -> DataFrame:
 
 
 def run_word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Word counts over the text log as a stream, kept in an upsert table."""
     return _run_counts(spark, log_path(data_dir, TEXT_LOG), word_count_stream, ["word"],
                        "word_count_stream", work)
 
@@ -91,6 +93,7 @@ def run_word_count_upsert_stream(spark: SparkSession, data_dir: str, work: str |
 
 
 def run_count_by_key_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Per-key counts over the entity log as a stream, kept in an upsert table."""
     return _run_counts(spark, log_path(data_dir, ENTITY_LOG), count_by_key_stream, ["key"],
                        "count_by_key_stream", work)
 
@@ -152,11 +155,13 @@ def run_json_decode_stream(spark: SparkSession, data_dir: str, work: str | None
 
 
 def tombstone_audit_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
+    """Streaming tombstone audit: key text, tombstone flag, value."""
     return _dedup(log, dedup).select("partition", "offset", utf8_text("key").alias("key_text"),
                                      F.col("value").isNull().alias("is_tombstone"), "value")
 
 
 def run_tombstone_audit_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Tombstone audit of the entity log as a stream, appended to files."""
     stream = tombstone_audit_stream(read_log_stream(spark, log_path(data_dir, ENTITY_LOG)))
     return _run_append(spark, stream, "tombstone_audit_stream",
                        ["partition", "offset", "key_text", "is_tombstone", "value"], work=work)
@@ -185,23 +190,27 @@ def run_replay_stream(spark: SparkSession, data_dir: str, at: str = E.SEEK_AT,
 
 
 def map_upper_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
+    """Streaming upper-casing of every value, key and time kept."""
     return _dedup(log, dedup).select("partition", "offset", "key",
                                      upper_text(utf8_text("value")).alias("value"), "timestamp")
 
 
 def run_map_upper_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Upper-cased record log as a stream, appended to files."""
     stream = map_upper_stream(read_log_stream(spark, log_path(data_dir, RECORD_LOG)))
     return _run_append(spark, stream, "map_upper_stream",
                        ["partition", "offset", "key", "value", "timestamp"], work=work)
 
 
 def branch_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
+    """Streaming exclusive routing by key parity."""
     recs = _dedup(log, dedup).withColumn("int_key", int32_from_bytes("key"))
     routes = parity_branches(F.col("int_key"), R.BRANCH_ODD, R.BRANCH_EVEN)
     return branch(recs, routes, R.BRANCH_DEFAULT)
 
 
 def fan_out_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
+    """Streaming overlapping routing by key parity plus a catch-all."""
     recs = _dedup(log, dedup).withColumn("int_key", int32_from_bytes("key"))
     routes = parity_branches(F.col("int_key"), R.FAN_ODD, R.FAN_EVEN) + [(R.FAN_ALL, None)]
     return fan_out(recs, routes)
@@ -216,10 +225,12 @@ def _run_routed(spark, data_dir, build, name, work=None) -> DataFrame:
 
 
 def run_branch_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Routed record log as a stream, one folder per destination."""
     return _run_routed(spark, data_dir, branch_stream, "branch_stream", work)
 
 
 def run_fan_out_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Fanned-out record log as a stream, one folder per destination."""
     return _run_routed(spark, data_dir, fan_out_stream, "fan_out_stream", work)
 
 
@@ -249,10 +260,12 @@ def _run_ticks(spark, data_dir, grace_s, name, work=None) -> DataFrame:
 
 
 def run_tick_window_count_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Ticks per 10-second window as a stream, no grace."""
     return _run_ticks(spark, data_dir, 0, "tick_window_count_stream", work)
 
 
 def run_tick_window_count_grace_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Ticks per 10-second window as a stream, 10-second grace."""
     return _run_ticks(spark, data_dir, 10, "tick_window_count_grace_stream", work)
 
 
@@ -345,19 +358,23 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
 
 def run_status_join_inner_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                                  finish: bool = True) -> DataFrame:
+    """Streaming inner join of the status logs within 30 seconds."""
     return run_status_join_stream(spark, data_dir, 30, "inner", work=work, finish=finish)
 
 
 def run_status_join_left_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                                 finish: bool = True) -> DataFrame:
+    """Streaming left join of the status logs within 30 seconds."""
     return run_status_join_stream(spark, data_dir, 30, "left", work=work, finish=finish)
 
 
 def run_status_join_outer_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                                  finish: bool = True) -> DataFrame:
+    """Streaming full outer join of the status logs within 20 seconds."""
     return run_status_join_stream(spark, data_dir, 20, "full", work=work, finish=finish)
 
 
 def run_status_join_labelled_stream(spark: SparkSession, data_dir: str, work: str | None = None,
                                     finish: bool = True) -> DataFrame:
+    """Streaming labelled left join of the status logs within 10 seconds."""
     return run_status_join_stream(spark, data_dir, 10, "left", labelled=True, work=work, finish=finish)
