@@ -6,7 +6,8 @@ Decoding follows the rules of the project's JSON records:
 * unknown fields are ignored and missing fields are null;
 * empty text, anything that is not a JSON object, invalid JSON, and a field
   of the wrong type (a quoted number, a fraction or an out-of-range number in
-  an integer field) make the record malformed.
+  an integer field; a number, boolean, object or array in a string field)
+  make the record malformed.
 
 Spark's own parser does the work (``from_json`` in permissive mode with a
 corrupt-record column), so one bad record never fails a job; callers route
@@ -37,25 +38,46 @@ _PARSE_OPTIONS = {
 }
 
 
+def _parse_schema(schema: T.StructType) -> T.StructType:
+    """The schema handed to the parser: string fields are read as VARIANT so
+    their JSON type can be checked, plus the corrupt-record column."""
+    fields = [T.StructField(f.name, T.VariantType(), True) if isinstance(f.dataType, T.StringType) else f
+              for f in schema.fields]
+    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+
+
+def _decoded(text: Column, parsed: Column, schema: T.StructType) -> Column:
+    """``struct<status, data>`` from the text and its parse (see decode_json)."""
+    wrong_type = F.lit(False)
+    fields = []
+    for f in schema.fields:
+        value = parsed.getField(f.name)
+        if isinstance(f.dataType, T.StringType):
+            # a JSON string or null is accepted; a number, boolean, object or array is not
+            kind = F.schema_of_variant(value)
+            wrong_type = wrong_type | F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
+            value = F.variant_get(value, "$", "string")
+        fields.append(value.alias(f.name))
+    is_tombstone = text.isNull() | (F.trim(text) == F.lit("null"))
+    is_malformed = ((F.trim(text) == F.lit("")) | parsed.isNull()
+                    | parsed.getField(_CORRUPT).isNotNull() | wrong_type)
+    status = (F.when(is_tombstone, F.lit(TOMBSTONE)).when(is_malformed, F.lit(MALFORMED))
+              .otherwise(F.lit(DECODED)))
+    return F.struct(status.alias("status"), F.when(status == DECODED, F.struct(*fields)).alias("data"))
+
+
 def decode_json(value: Column | str, schema: T.StructType, binary: bool = True) -> Column:
     """Decode a JSON payload into ``struct<status string, data struct<...>>``.
 
     ``status`` is ``decoded``, ``tombstone`` or ``malformed``; ``data`` holds
     the typed fields when decoded and is null otherwise.  ``value`` is raw
     bytes (decoded as UTF-8 with U+FFFD for bad bytes) unless ``binary`` is
-    false.
+    false.  As a single expression the parse may be repeated where the
+    status and fields are read; :func:`with_decoded` parses once.
     """
     raw = F.col(value) if isinstance(value, str) else value
     text = utf8_text(raw) if binary else raw
-    parse_schema = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
-    parsed = F.from_json(text, parse_schema, _PARSE_OPTIONS)
-    is_tombstone = text.isNull() | (F.trim(text) == F.lit("null"))
-    is_malformed = (F.trim(text) == F.lit("")) | parsed.isNull() | parsed.getField(_CORRUPT).isNotNull()
-    status = (F.when(is_tombstone, F.lit(TOMBSTONE))
-              .when(is_malformed, F.lit(MALFORMED))
-              .otherwise(F.lit(DECODED)))
-    data = F.struct(*[parsed.getField(f.name).alias(f.name) for f in schema.fields])
-    return F.struct(status.alias("status"), F.when(status == DECODED, data).alias("data"))
+    return _decoded(text, F.from_json(text, _parse_schema(schema), _PARSE_OPTIONS), schema)
 
 
 def with_decoded(df: DataFrame, value: str, schema: T.StructType, name: str = "_d",
@@ -67,16 +89,10 @@ def with_decoded(df: DataFrame, value: str, schema: T.StructType, name: str = "_
     it into every place the status and the fields are read.
     """
     text = utf8_text(value) if binary else F.col(value)
-    parse_schema = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
     staged = (df.withColumn("_json_text", text)
-                .withColumn("_json_parsed", F.from_json(F.col("_json_text"), parse_schema, _PARSE_OPTIONS)))
-    t, p = F.col("_json_text"), F.col("_json_parsed")
-    is_tombstone = t.isNull() | (F.trim(t) == F.lit("null"))
-    is_malformed = (F.trim(t) == F.lit("")) | p.isNull() | p.getField(_CORRUPT).isNotNull()
-    status = (F.when(is_tombstone, F.lit(TOMBSTONE)).when(is_malformed, F.lit(MALFORMED))
-              .otherwise(F.lit(DECODED)))
-    data = F.struct(*[p.getField(f.name).alias(f.name) for f in schema.fields])
-    decoded = F.struct(status.alias("status"), F.when(status == DECODED, data).alias("data"))
+                .withColumn("_json_parsed", F.from_json(F.col("_json_text"), _parse_schema(schema),
+                                                        _PARSE_OPTIONS)))
+    decoded = _decoded(F.col("_json_text"), F.col("_json_parsed"), schema)
     # Emitted through a one-element generator: a later filter on the status
     # stays above it instead of being rewritten into a second parse below.
     keep = [F.col(c) for c in df.columns]
