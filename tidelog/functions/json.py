@@ -39,31 +39,34 @@ _PARSE_OPTIONS = {
 
 
 def _parse_schema(schema: T.StructType) -> T.StructType:
-    """The schema handed to the parser: string fields are read as VARIANT so
-    their JSON type can be checked, plus the corrupt-record column."""
-    fields = [T.StructField(f.name, T.VariantType(), True) if isinstance(f.dataType, T.StringType) else f
-              for f in schema.fields]
-    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
 
 
-def _decoded(text: Column, parsed: Column, schema: T.StructType) -> Column:
-    """``struct<status, data>`` from the text and its parse (see decode_json)."""
+# Text a string field has when the JSON held a number, boolean, object or
+# array there (the parser keeps such tokens as text); a real string can look
+# the same, so only these values get the exact type check below.
+_NON_STRING_LOOK = r"^(-?[0-9]|true$|false$|[{\[])"
+
+
+def _status(text: Column, parsed: Column, schema: T.StructType) -> Column:
+    """``decoded``, ``tombstone`` or ``malformed`` for a text and its parse."""
     wrong_type = F.lit(False)
-    fields = []
     for f in schema.fields:
-        value = parsed.getField(f.name)
         if isinstance(f.dataType, T.StringType):
-            # a JSON string or null is accepted; a number, boolean, object or array is not
-            kind = F.schema_of_variant(value)
-            wrong_type = wrong_type | F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
-            value = F.variant_get(value, "$", "string")
-        fields.append(value.alias(f.name))
+            value = parsed.getField(f.name)
+            kind = F.schema_of_variant(F.variant_get(F.try_parse_json(text), f"$.{f.name}", "variant"))
+            exact = F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
+            wrong_type = wrong_type | F.when(value.rlike(_NON_STRING_LOOK), exact).otherwise(F.lit(False))
     is_tombstone = text.isNull() | (F.trim(text) == F.lit("null"))
     is_malformed = ((F.trim(text) == F.lit("")) | parsed.isNull()
                     | parsed.getField(_CORRUPT).isNotNull() | wrong_type)
-    status = (F.when(is_tombstone, F.lit(TOMBSTONE)).when(is_malformed, F.lit(MALFORMED))
-              .otherwise(F.lit(DECODED)))
-    return F.struct(status.alias("status"), F.when(status == DECODED, F.struct(*fields)).alias("data"))
+    return F.when(is_tombstone, F.lit(TOMBSTONE)).when(is_malformed, F.lit(MALFORMED)).otherwise(F.lit(DECODED))
+
+
+def _decoded(status: Column, parsed: Column, schema: T.StructType) -> Column:
+    """``struct<status, data>`` from a status and the parse."""
+    data = F.struct(*[parsed.getField(f.name).alias(f.name) for f in schema.fields])
+    return F.struct(status.alias("status"), F.when(status == DECODED, data).alias("data"))
 
 
 def decode_json(value: Column | str, schema: T.StructType, binary: bool = True) -> Column:
@@ -77,7 +80,8 @@ def decode_json(value: Column | str, schema: T.StructType, binary: bool = True)
     """
     raw = F.col(value) if isinstance(value, str) else value
     text = utf8_text(raw) if binary else raw
-    return _decoded(text, F.from_json(text, _parse_schema(schema), _PARSE_OPTIONS), schema)
+    parsed = F.from_json(text, _parse_schema(schema), _PARSE_OPTIONS)
+    return _decoded(_status(text, parsed, schema), parsed, schema)
 
 
 def with_decoded(df: DataFrame, value: str, schema: T.StructType, name: str = "_d",
@@ -85,14 +89,15 @@ def with_decoded(df: DataFrame, value: str, schema: T.StructType, name: str = "_
     """Add ``name`` = :func:`decode_json` of ``value``, parsing each value once.
 
     The text, the parse and the status are separate projections, so the
-    optimizer keeps one evaluation of the parser per row instead of inlining
-    it into every place the status and the fields are read.
+    optimizer keeps one evaluation of the parser (and of the status) per row
+    instead of inlining them into every place they are read.
     """
     text = utf8_text(value) if binary else F.col(value)
     staged = (df.withColumn("_json_text", text)
                 .withColumn("_json_parsed", F.from_json(F.col("_json_text"), _parse_schema(schema),
                                                         _PARSE_OPTIONS)))
-    decoded = _decoded(F.col("_json_text"), F.col("_json_parsed"), schema)
+    staged = staged.withColumn("_json_status", _status(F.col("_json_text"), F.col("_json_parsed"), schema))
+    decoded = _decoded(F.col("_json_status"), F.col("_json_parsed"), schema)
     # Emitted through a one-element generator: a later filter on the status
     # stays above it instead of being rewritten into a second parse below.
     keep = [F.col(c) for c in df.columns]
