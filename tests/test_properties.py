@@ -71,3 +71,40 @@ def test_decode_status_matches_model(spark, values):
     df = spark.createDataFrame([(v.encode(),) for v in values], "v binary")
     got = [r.d.status for r in df.select(decode_json(F.col("v"), IMPRESSION).alias("d")).collect()]
     assert got == [M.decode(v.encode(), M.IMPRESSION)[0] for v in values]
+
+
+def _band_brute(left, right, d_ms, how):
+    rows, matched = [], set()
+    for lid, lk, lt in left:
+        hit = False
+        for rid, rk, rt in right:
+            if lk is not None and lk == rk and abs(lt - rt) <= d_ms:
+                rows.append((lid, rid))
+                matched.add(rid)
+                hit = True
+        if not hit and how in ("left", "full"):
+            rows.append((lid, None))
+    if how == "full":
+        rows += [(None, rid) for rid, _, _ in right if rid not in matched]
+    return sorted(rows, key=str)
+
+
+side = st.lists(st.tuples(st.sampled_from([1, 2, 3, None]), st.integers(0, 200_000)), max_size=25)
+
+
+@settings(max_examples=25, deadline=None)
+@given(side, side, st.integers(1, 40_000), st.sampled_from(["inner", "left", "full"]))
+def test_band_join_matches_brute_force(spark, lrows, rrows, d_ms, how):
+    import datetime as dt
+
+    from tidelog.operators.joins import band_join
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    left = [(i, k, t) for i, (k, t) in enumerate(lrows)]
+    right = [(100 + i, k, t) for i, (k, t) in enumerate(rrows)]
+    def to_ts(ms):
+        return base + dt.timedelta(milliseconds=ms)
+    ldf = spark.createDataFrame([(i, k, to_ts(t)) for i, k, t in left], "lid int, lk int, lt timestamp")
+    rdf = spark.createDataFrame([(i, k, to_ts(t)) for i, k, t in right], "rid int, rk int, rt timestamp")
+    got = sorted(((r.lid, r.rid) for r in band_join(ldf, rdf, "lk", "rk", "lt", "rt", d_ms / 1000, how)
+                  .select("lid", "rid").collect()), key=str)
+    assert got == _band_brute(left, right, d_ms, how)

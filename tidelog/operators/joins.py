@@ -54,18 +54,15 @@ def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
 
     Column names of the two sides must be disjoint.  ``how`` is ``inner``,
     ``left`` or ``full``.  Rows with a null key never match; outer joins
-    keep them as unmatched rows.
+    keep them as unmatched rows.  For a full join each side feeds two joins;
+    inputs already free of null keys and times let Spark compute each side
+    once for both (otherwise the inferred null filters differ per branch).
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"unsupported join type {how!r}")
     distance_us = int(distance_s * _US)
     width_us = max(distance_us * bucket_factor, 1)
     lb, rb = "_lbucket", "_rbucket"
-    if how == "full":
-        # Each side feeds two joins; null keys and times (which never match)
-        # are removed up front so both uses share one computation of the side.
-        left = left.where(F.col(left_key).isNotNull() & F.col(left_time).isNotNull())
-        right = right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull())
 
     def cond(l: DataFrame, r: DataFrame) -> Column:
         return ((l[left_key] == r[right_key]) & (l[lb] == r[rb])

@@ -72,7 +72,10 @@ def status_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_side(log: DataFrame, prefix: str) -> DataFrame:
     """Records that can join, with columns prefixed for one side."""
     d = with_decoded(by_record(log).withColumn("rkey", int32_from_bytes("key")), "value", STATUS)
-    kept = d.where(F.col("rkey").isNotNull() & (F.col("_d.status") == DECODED))
+    # timestamps are never null in a log; stating it keeps both uses of a
+    # side in a full join identical, so Spark computes the side once
+    kept = d.where(F.col("rkey").isNotNull() & F.col("timestamp").isNotNull()
+                   & (F.col("_d.status") == DECODED))
     recs = distinct_records(kept, "timestamp", "rkey", F.col("_d.data").alias("_p"))
     return recs.select(F.col("rkey").alias(f"{prefix}_rkey"),
                        F.col("_p.key").alias(f"{prefix}_pkey"),
