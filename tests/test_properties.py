@@ -108,3 +108,37 @@ def test_band_join_matches_brute_force(spark, lrows, rrows, d_ms, how):
     got = sorted(((r.lid, r.rid) for r in band_join(ldf, rdf, "lk", "rk", "lt", "rt", d_ms / 1000, how)
                   .select("lid", "rid").collect()), key=str)
     assert got == _band_brute(left, right, d_ms, how)
+
+
+records_strategy = st.lists(
+    st.tuples(st.integers(0, 2), st.integers(0, 60), st.sampled_from(["a", "b", "c"]), st.integers(0, 50)),
+    max_size=60, unique_by=lambda r: (r[0], r[1]))
+
+
+@settings(max_examples=20, deadline=None)
+@given(records_strategy, st.sampled_from([1, 3, 8, 1 << 16]))
+def test_running_count_matches_brute_force(spark, rows, span):
+    from tidelog.operators.aggregates import offset_block, running_count
+    df = spark.createDataFrame(rows, "partition int, offset bigint, grp string, ts int")
+    out = running_count(df, ["grp"], ["partition", "offset"], ["partition", offset_block("offset", span)])
+    got = {(r.partition, r.offset): r["count"] for r in out.collect()}
+    want = {}
+    for p, o, g, _ in rows:
+        want[(p, o)] = sum(1 for p2, o2, g2, _ in rows if g2 == g and (p2, o2) <= (p, o))
+    assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(records_strategy, st.sampled_from([1, 3, 8, 1 << 16]))
+def test_stream_time_matches_brute_force(spark, rows, span):
+    import datetime as dt
+
+    from tidelog.operators.windows import with_stream_time
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(p, o, base + dt.timedelta(seconds=t)) for p, o, _, t in rows],
+                               "partition int, offset bigint, timestamp timestamp")
+    got = {(r.partition, r.offset): r.stream_time.astimezone(dt.timezone.utc)
+           for r in with_stream_time(df, block_span=span).collect()}
+    want = {(p, o): base + dt.timedelta(seconds=max(t2 for p2, o2, _, t2 in rows if p2 == p and o2 <= o))
+            for p, o, _, _ in rows}
+    assert got == want
