@@ -52,3 +52,13 @@ def test_routed_and_keyed_outputs(spark, root, scratch):
     run(spark, "tick_window_count", data, f"{scratch}/tw")
     tw = spark.read.parquet(f"{scratch}/tw")
     assert tw.columns == ["key", "value"] and tw.count() == ticks.tick_window_count(spark, data).count()
+
+
+def test_main_runs_and_resumes_a_stream(spark, root, scratch):
+    data = f"{root}/sf0.001"
+    work = f"{scratch}/wc"
+    assert cli.main(["word_count_stream", "--data", data, "--work", work]) == 0
+    assert cli.main(["word_count_stream", "--data", data, "--work", work]) == 0  # resumes, adds nothing
+    from tidelog.streaming.sinks import read_upsert_table
+    table = read_upsert_table(spark, f"{work}/table", ["word"], ["count"]).select("word", "count")
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, words.word_count(spark, data).collect()))

@@ -142,3 +142,22 @@ def test_stream_time_matches_brute_force(spark, rows, span):
     want = {(p, o): base + dt.timedelta(seconds=max(t2 for p2, o2, _, t2 in rows if p2 == p and o2 <= o))
             for p, o, _, _ in rows}
     assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 1), st.sampled_from([b"a", b"b", b"A", b"a "]), st.integers(0, 40),
+                          st.one_of(st.none(), st.binary(max_size=3))),
+                max_size=40, unique_by=lambda r: (r[0], r[2])))
+def test_compaction_matches_brute_force(spark, rows):
+    import datetime as dt
+
+    from tidelog.plans.entities import compact
+    from tidelog.sources.logs import ENVELOPE
+    ts = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame([(k, v, "t", p, o, ts) for p, k, o, v in rows], ENVELOPE)
+    got = {(r.partition, bytes(r.key)): (r.offset, bytes(r.value)) for r in compact(log).collect()}
+    want = {}
+    for p, k, o, v in rows:
+        if (p, k) not in want or o > want[(p, k)][0]:
+            want[(p, k)] = (o, v)
+    assert got == {pk: (o, v) for pk, (o, v) in want.items() if v is not None}
