@@ -161,3 +161,36 @@ def test_compaction_matches_brute_force(spark, rows):
         if (p, k) not in want or o > want[(p, k)][0]:
             want[(p, k)] = (o, v)
     assert got == {pk: (o, v) for pk, (o, v) in want.items() if v is not None}
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 30), st.integers(0, 100)), max_size=40,
+                unique_by=lambda r: (r[0], r[1])), st.integers(0, 100))
+def test_seek_and_replay_match_brute_force(spark, rows, at_s):
+    import datetime as dt
+
+    from tidelog.operators.replay import offsets_for_time, replay_from
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(p, o, base + dt.timedelta(seconds=t)) for p, o, t in rows],
+                               "partition int, offset bigint, timestamp timestamp")
+    at = F.timestamp_seconds(F.lit(int(base.timestamp()) + at_s))
+    starts = offsets_for_time(df, at)
+    got = {r.partition: r.offset for r in starts.collect()}
+    want = {p: min((o for p2, o, t in rows if p2 == p and t >= at_s), default=None) for p, _, _ in rows}
+    assert got == want
+    replayed = sorted((r.partition, r.offset) for r in replay_from(df, starts).collect())
+    assert replayed == sorted((p, o) for p, o, _ in rows if want[p] is not None and o >= want[p])
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-(2 ** 31), 2 ** 31 - 1)), max_size=30))
+def test_routing_matches_rules(spark, keys):
+    from tidelog.operators.routing import branch, fan_out, parity_branches
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id int, k int")
+    routes = parity_branches(F.col("k"), "odd", "even")
+    got = {r.id: r.destination for r in branch(df, routes, "default").collect()}
+    assert got == {i: ("default" if k is None else "odd" if k % 2 else "even") for i, k in enumerate(keys)}
+    fanned = sorted((r.id, r.destination) for r in fan_out(df, routes + [("all", None)]).collect())
+    want = sorted([(i, "all") for i in range(len(keys))]
+                  + [(i, "odd" if k % 2 else "even") for i, k in enumerate(keys) if k is not None])
+    assert fanned == want
