@@ -43,3 +43,36 @@ def test_word_count_reads_only_needed_columns(spark, root):
 def test_band_join_uses_time_buckets(spark, root):
     text = plan_text(status.status_join_inner(spark, f"{root}/sf0.001"))
     assert "_lbucket" in text and "_rbucket" in text
+
+
+def _nodes(plan):
+    if plan.nodeName() == "AdaptiveSparkPlan":  # the adaptive wrapper hides its plan's children
+        yield from _nodes(plan.inputPlan())
+        return
+    yield plan
+    children = plan.children().iterator()
+    while children.hasNext():
+        yield from _nodes(children.next())
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda f: f.__name__)
+def test_no_single_task_stage(spark, root, job):
+    plan = job(spark, f"{root}/sf0.001")._jdf.queryExecution().executedPlan()
+    assert "SinglePartition" not in plan.toString()
+    for node in _nodes(plan):
+        if node.nodeName() == "Window":
+            assert node.partitionSpec().size() > 0, "window without a partition key"
+
+
+def test_single_task_window_is_detected(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    windows = [n for n in _nodes(df._jdf.queryExecution().executedPlan()) if n.nodeName() == "Window"]
+    assert windows and windows[0].partitionSpec().size() == 0
+
+
+def test_window_jobs_are_inspected(spark, root):
+    from tidelog.plans import ticks
+    plan = ticks.tick_late_records(spark, f"{root}/sf0.001")._jdf.queryExecution().executedPlan()
+    assert sum(n.nodeName() == "Window" for n in _nodes(plan)) == 2
