@@ -369,3 +369,11 @@ PARTITION_SCAN_SQL = """
 SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM entity_log
 WHERE "partition" IN (0, 5, 20)
 """
+
+OFFSETS_FOR_LOCAL_TIME_SQL = """
+WITH t AS (SELECT timezone('Europe/Berlin', TIMESTAMP '2026-03-05 13:30:00') AS t)
+SELECT "partition", t.t AS t,
+       min("offset") FILTER (WHERE "timestamp" >= t.t) AS "offset",
+       arg_min("timestamp", "offset") FILTER (WHERE "timestamp" >= t.t) AS "timestamp"
+FROM entity_log, t GROUP BY "partition", t.t
+"""
