@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm.components import connected_components
-from tidelog.llm.tables import read_table, stored
+from tidelog.llm.tables import read_table, row_key, stored
 
 SEED = 42
 # Reference fingerprints: hashes of their own numbers, so they lie far apart.
@@ -182,3 +182,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id, with its own columns.
+
+    Texts that share an id are told apart; exact repeats of a row stay or go together.
+    """
+    name = F.struct("doc_id", row_key().alias("row"))
+    groups = near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle, max_bits)
+    chosen = stored(groups.where("doc_id = component_id").select("doc_id.row").distinct(), "group_heads")
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), row_key().alias("row"))
+    return own.join(chosen, "row", "left_semi").select("doc.*")
