@@ -2,8 +2,8 @@
 
 The index lists where each benchmark word stands in the documents.  For every
 window of consecutive item words, the rarest word's list gives the places where
-the item could lie; there, the other words' lists, moved by their offsets, say
-which of its words are really in place.  Runs as long as a window are matches.
+the item could lie.  The lists of the next rarest words, moved by their offsets,
+leave few of them; there, all words' lists say which words are really in place.  Runs as long as a window are matches.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z folded to
 a-z.  A null text has none.  Rows that repeat an id and its text count as one.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidelog.llm.tables import read_table, row_key, stored
 
 WINDOW = 10
+RAREST = 3  # lists intersected before whole windows are compared
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -44,6 +45,13 @@ def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return stored(found.join(vocabulary, "word").select("word", "row", "position"), "postings")
 
 
+def moved(at: str, slack: int) -> Column:
+    """The document ``position`` of an item word, and those up to ``slack`` places around it."""
+    exact = F.col("shift") + F.col(at)
+    around = F.transform(F.sequence(F.lit(-slack), F.lit(slack)), lambda off: exact + off)
+    return (F.explode(around) if slack else exact).alias("position")
+
+
 def find_passages(index: DataFrame, items: DataFrame, slack: int = 0) -> DataFrame:
     """Where whole windows of the items (from ``item_words``) occur: ``row``, ``item_id``, ``first``, ``last``.
 
@@ -52,16 +60,26 @@ def find_passages(index: DataFrame, items: DataFrame, slack: int = 0) -> DataFra
     """
     counted = items.join(index.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word", "left")
     ahead = Window.partitionBy("item", "span").orderBy("at").rowsBetween(0, WINDOW - 1)
-    windows = counted.select("*", F.count("n").over(ahead).alias("present"),
-                             F.min(F.struct("n", "at", "word")).over(ahead).alias("rarest"))
-    anchors = windows.where("present = span AND at + span <= size").select("item", "rarest.at", "rarest.word").distinct()
-    places = stored(index.join(stored(anchors, "anchors"), "word")
-                    .select("row", "item", (F.col("position") - F.col("at")).alias("shift"), "at").distinct(), "places")
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("n", "at", "word")).over(ahead)), 1, RAREST)
+    windows = counted.select("*", F.count("n").over(ahead).alias("present"), rarest.alias("rarest"))
+    anchors = stored(windows.where("present = span AND at + span <= size").select(
+        "item", "rarest", F.xxhash64("item", "rarest").alias("anchor")).distinct(), "anchors")
+
+    def term(k: int) -> DataFrame:
+        chosen = F.coalesce(F.get("rarest", F.lit(k)), F.col("rarest")[0])
+        return anchors.select("anchor", chosen.alias("t")).select("anchor", "t.at", "t.word")
+
+    places = index.join(term(0), "word").select("row", "anchor", (F.col("position") - F.col("at")).alias("shift"))
+    for k in range(1, RAREST):
+        there = places.join(term(k), "anchor").select("row", "anchor", "shift", "word", moved("at", slack))
+        listed = index.join(term(k).select("word").distinct(), "word", "left_semi")
+        places = listed.join(there, ["row", "position", "word"]).select("row", "anchor", "shift").distinct()
+    places = stored(places.join(anchors.select("anchor", "item", F.col("rarest")[0]["at"].alias("at")), "anchor")
+                    .select("row", "item", "shift", "at").distinct(), "places")
     near = items.select("item", "item_id", "span", "word", F.col("at").alias("word_at"))
     expected = (places.join(near, "item").where(F.abs(F.col("word_at") - F.col("at")) < F.col("span"))
                 .select("row", "item", "item_id", "span", "shift", "word_at", "word").distinct())
-    expected = expected.select("*", F.explode(F.sequence(F.lit(-slack), F.lit(slack))).alias("off")).withColumn(
-        "position", F.col("shift") + F.col("word_at") + F.col("off"))
+    expected = expected.select("*", moved("word_at", slack))
     nearby = index.join(stored(places.select("row").distinct(), "matched_rows"), "row", "left_semi")
     matched = expected.join(nearby, ["row", "position", "word"]).select(
         "row", "item", "item_id", "span", "shift", "word_at").distinct()
