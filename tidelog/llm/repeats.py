@@ -5,8 +5,8 @@ one length, paired with the rank that many bytes on, gives its rank at twice
 the length.  Ranks here are 64-bit fingerprints, which need no numbering across
 machines.
 
-* Tasks double up to 64 and 128 bytes by themselves.
-* Of the positions whose ``length`` bytes share a smallest 64-byte rank, one row
+* Tasks double up to 128 bytes by themselves.
+* Of the positions whose ``length`` bytes share a smallest 128-byte rank, one row
   speaks for all.  Spark brings equal ranks together; a rank that occurs once
   ends there, unique.
 * Rows with equal ranks double on to the whole stretch they speak for.  Equal
@@ -27,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.tables import read_table, row_key, stored
+from tidelog.llm.tables import discard, read_table, row_key, stored
 
 LENGTH = 200
-SHORT, LONG = 64, 128
+REACH = 128
 BYTES_AT_ONCE = 1 << 20
 
 
@@ -43,12 +43,18 @@ def double(ranks: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def prefix_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ranks of all positions at ``SHORT`` and at ``LONG`` bytes."""
+def prefix_ranks(data: np.ndarray) -> np.ndarray:
+    """The ranks of all positions at ``REACH`` bytes."""
     ranks, length = data.astype(np.uint64) + np.uint64(1), 1
-    while length < SHORT:
+    while length < REACH:
         ranks, length = double(ranks, length), 2 * length
-    return ranks, double(ranks, SHORT)
+    return ranks
+
+
+def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The rank of a pair of ranks."""
+    out = (a ^ (a >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) + b
+    return (out ^ (out >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def smallest_in_window(ranks: np.ndarray, width: int) -> np.ndarray:
@@ -84,23 +90,21 @@ def parts(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, byte
 
 
 def stretches(block: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, ...]:
-    """Text, first and last position, 64-byte rank and whole rank of each group of positions in a block."""
+    """Text, first and last position, smallest rank and whole rank of each group of positions in a block."""
     sizes = np.array([len(p) for _, _, p in block])
     begins = np.cumsum(sizes) - sizes
-    short, long = prefix_ranks(np.frombuffer(b"".join(p for _, _, p in block), np.uint8))
-    lowest = smallest_in_window(short, length - SHORT + 1)
+    ranks = prefix_ranks(np.frombuffer(b"".join(p for _, _, p in block), np.uint8))
+    lowest = smallest_in_window(ranks, length - REACH + 1)
     piece = np.repeat(np.arange(len(block)), sizes)[:len(lowest)]
     whole = np.arange(len(lowest)) + length <= (begins + sizes)[piece]
     first = np.flatnonzero(whole & ((np.diff(lowest, prepend=-1) != 0) | (np.diff(piece, prepend=-1) != 0)))
     last = np.append(first[1:], len(lowest)) - 1
     last = np.minimum(last, (begins + sizes)[piece[first]] - length)
-    anchor, tail = lowest[first], last + length - LONG
-    rank = long[first] * np.uint64(31) + long[np.minimum(first + LONG, tail)]
-    rank = (rank ^ (rank >> np.uint64(31))) * np.uint64(0x94D049BB133111EB) + long[tail]
-    rank = (rank ^ (rank >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + (last - first).astype(np.uint64)
+    tail = last + length - REACH
+    whole = mix(mix(ranks[first], ranks[np.minimum(first + REACH, tail)]), ranks[tail] + (last - first).astype(np.uint64))
     text = np.array([i for i, _, _ in block])[piece[first]]
     shift = (np.array([at for _, at, _ in block]) - begins)[piece[first]]
-    return text, first + shift, last + shift, short[anchor].view(np.int64), rank.view(np.int64)
+    return text, first + shift, last + shift, ranks[lowest[first]].view(np.int64), whole.view(np.int64)
 
 
 def ranked_stretches(docs: DataFrame, length: int) -> DataFrame:
@@ -109,48 +113,56 @@ def ranked_stretches(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             rows, texts = batch.column(0), [(t.as_py() or "").encode() for t in batch.column(1)]
             for block in parts(texts, length):
-                text, first, last, short, whole = stretches(block, length)
+                text, first, last, lowest, whole = stretches(block, length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(short), pa.array(whole), rows.take(pa.array(text)), pa.array(first), pa.array(last)],
+                    [pa.array(lowest), pa.array(whole), rows.take(pa.array(text)), pa.array(first, pa.int32()), pa.array(last, pa.int32())],
                     ["rank", "whole", "row", "first", "last"])
 
     return docs.select(row_key().alias("row"), "text").mapInArrow(
-        rank, "rank bigint, whole bigint, row bigint, first bigint, last bigint")
+        rank, "rank bigint, whole bigint, row bigint, first int, last int")
 
 
 def ranked_positions(docs: DataFrame, open_stretches: DataFrame, length: int) -> DataFrame:
-    """Each position of the given stretches with the two ranks that span its ``length`` bytes."""
+    """Each position of the given stretches with the rank of its ``length`` bytes, from a pair that spans them."""
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text, wanted in zip(*(batch.column(i) for i in range(3))):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 for s in wanted.as_py():
-                    _, long = prefix_ranks(data[s["first"]:s["last"] + length])
+                    ranks = prefix_ranks(data[s["first"]:s["last"] + length])
                     n = s["last"] - s["first"] + 1
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(long[:n].view(np.int64)), pa.array(long[length - LONG:][:n].view(np.int64)),
-                         pa.array(np.full(n, row.as_py())), pa.array(np.arange(n) + s["first"])],
-                        ["head", "tail", "row", "at"])
+                        [pa.array(mix(ranks[:n], ranks[length - REACH:][:n]).view(np.int64)),
+                         pa.array(np.full(n, row.as_py())), pa.array(np.arange(n) + s["first"], pa.int32())],
+                        ["rank", "row", "at"])
 
     wanted = stored(open_stretches.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("wanted")), "open_stretches")
     texts = docs.select(row_key().alias("row"), "text").join(wanted, "row")
-    return texts.mapInArrow(rank, "head bigint, tail bigint, row bigint, at bigint")
+    return texts.mapInArrow(rank, "rank bigint, row bigint, at int")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``row``, ``start`` and ``end``: bytes covered by strings of ``length`` bytes that also start elsewhere."""
+    """Per ``row``: ``spans`` (start, end) of the strings of ``length`` bytes that also start elsewhere."""
     ranked = stored(ranked_stretches(docs, length), "ranked_stretches")
-    repeated = ranked.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
-    alike = stored(ranked.join(repeated, "rank"), "repeated_ranks")
+    repeated = stored(repeated_ranks(ranked), "repeated_ranks")
+    alike = stored(ranked.join(repeated, "rank"), "alike_stretches")
+    discard(ranked, repeated)
     classes = stored(alike.groupBy("rank", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("one")), "rank_classes")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("one")), "stretch_classes")
     settled = alike.join(classes.where("n > 1").select("rank", "whole"), ["rank", "whole"]).select("row", "first", "last")
     # A stretch that differs from all others of its rank may still share part of its strings with one of them.
-    mixed = classes.groupBy("rank").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("rank")
+    mixed = repeated_ranks(classes)
     positions = stored(ranked_positions(docs, classes.join(mixed, "rank").select("one.*"), length), "ranked_positions")
-    twice = positions.groupBy("head", "tail").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("head", "tail")
-    single = positions.join(twice, ["head", "tail"]).select("row", F.col("at").alias("first"), F.col("at").alias("last"))
-    return settled.union(single).select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    twice = stored(repeated_ranks(positions), "repeated_positions")
+    single = positions.join(twice, "rank").select("row", F.col("at").alias("first"), F.col("at").alias("last"))
+    spans = stored(settled.union(single).groupBy("row").agg(
+        F.collect_set(F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end"))).alias("spans")), "repeated_spans")
+    discard(alike, classes, positions, twice)
+    return spans
+
+
+def repeated_ranks(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank")
 
 
 def cut_spans(data: bytes, spans: list[dict]) -> tuple[bytes, int]:
@@ -167,8 +179,7 @@ def cut_spans(data: bytes, spans: list[dict]) -> tuple[bytes, int]:
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left) of every document."""
-    spans = stored(repeated_spans(docs, length).groupBy("row").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans")), "repeated_spans")
+    spans = repeated_spans(docs, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
