@@ -74,7 +74,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     ranges = (repeated_lines(docs, min_words).groupBy("row")
               .agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
     own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), row_key().alias("row"))
-    joined = own.join(stored(ranges, "repeated_lines"), "row", "left")
+    # The ranges grow with the corpus, so they meet the texts by key at every size.
+    joined = own.join(stored(ranges, "repeated_lines").hint("merge"), "row", "left")
     lines = F.split("doc.text", LINE_BREAK)
     kept = F.filter(lines, lambda _, i: ~F.exists("ranges", lambda r: i.between(r["first"], r["last"])))
     text = F.when(F.col("ranges").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, LINE_BREAK))
