@@ -81,7 +81,11 @@ def publish(name: str, spark: SparkSession, data: str, out: str, params: dict) -
         words.publish_changelog(result, out)
     elif name in ("json_decode", "replay_then_decode"):
         result.write.parquet(f"{out}/rows")
-        entities.quarantine(load_log(spark, data, ENTITY_LOG)).write.parquet(f"{out}/quarantine")
+        log = load_log(spark, data, ENTITY_LOG)
+        if name == "replay_then_decode":
+            replayed = entities.replay_from_time(spark, data, **params).select("partition", "offset")
+            log = log.join(replayed, ["partition", "offset"], "left_semi")
+        entities.quarantine(log).write.parquet(f"{out}/quarantine")
     elif name == "map_upper_decoded":
         result.write.parquet(f"{out}/rows")
         records.payload_quarantine(load_log(spark, data, RECORD_LOG)).write.parquet(f"{out}/quarantine")

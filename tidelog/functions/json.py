@@ -58,7 +58,13 @@ def _status(text: Column, parsed: Column, schema: T.StructType) -> Column:
             exact = F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
             wrong_type = wrong_type | F.when(value.rlike(_NON_STRING_LOOK), exact).otherwise(F.lit(False))
     is_tombstone = text.isNull() | (F.trim(text) == F.lit("null"))
-    is_malformed = ((F.trim(text) == F.lit("")) | parsed.isNull()
+    # As an element of an array a single value adds one to its length; text after
+    # the value, which the parser would ignore, breaks the array or adds more.
+    single = F.lit(True)
+    for n in (1, 2):
+        length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0" * n + "]")))
+        single = single & F.coalesce(length == n + 1, F.lit(False))
+    is_malformed = ((F.trim(text) == F.lit("")) | parsed.isNull() | ~single
                     | parsed.getField(_CORRUPT).isNotNull() | wrong_type)
     return F.when(is_tombstone, F.lit(TOMBSTONE)).when(is_malformed, F.lit(MALFORMED)).otherwise(F.lit(DECODED))
 

@@ -14,7 +14,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.operators.bounded import broadcast_if_small
 
 
 def offsets_for_time(log: DataFrame, at: Column, scope: Iterable[str] = ("partition",)) -> DataFrame:
@@ -34,10 +33,8 @@ def replay_from(log: DataFrame, starts: DataFrame, scope: Iterable[str] = ("part
     """Records at or after each partition's start offset.
 
     ``starts`` has one row per partition (the output of
-    :func:`offsets_for_time`), so it is broadcast once its size has been
-    checked; partitions with a null start give nothing.
+    :func:`offsets_for_time`); partitions with a null start give nothing.
     """
     scope = list(scope)
     s = starts.where(F.col("offset").isNotNull()).select(*scope, F.col("offset").alias("_start"))
-    s = broadcast_if_small(s)
     return log.join(s, scope, "inner").where(F.col("offset") >= F.col("_start")).drop("_start")

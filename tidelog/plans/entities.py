@@ -138,20 +138,21 @@ def table_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
                        "key", value.alias("value"), "timestamp")
 
 
+# More partitions than a source topic has; published offsets leave room for them.
+SOURCE_PARTITIONS = 1 << 20
+
+
 def publish_records(records: DataFrame, path: str, topic: str = "impressions_json",
                     partitions: int = 21) -> None:
     """Write keyed records to a log folder; equal keys share a partition.
 
-    Offsets follow the source order within each destination partition.
+    A record's offset comes from its place in the source, so it is the same
+    however much of the source is published, and grows with the source offset.
     """
-    from tidelog.operators.aggregates import assign_offsets
     dest = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-    keyed = records.withColumn("_dest", dest)
-    numbered = assign_offsets(keyed, "_dest", ["source_partition", "source_offset"],
-                              ["source_partition", offset_block("source_offset")])
-    write_log(numbered.select("key", "value", F.lit(topic).alias("topic"),
-                              F.col("_dest").alias("partition"),
-                              F.col("_log_offset").alias("offset"), "timestamp"), path)
+    place = F.col("source_offset") * SOURCE_PARTITIONS + F.col("source_partition")
+    write_log(records.select("key", "value", F.lit(topic).alias("topic"), dest.alias("partition"),
+                             place.alias("offset"), "timestamp"), path)
 
 
 # -- compaction --------------------------------------------------------------
@@ -194,9 +195,9 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, at: str = SNAPSHOT_AT) ->
 
 # -- scanning, sinks ---------------------------------------------------------
 
-def log_scan_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record once, all six columns; copies that disagree fail the job."""
-    return checked_distinct_records(entities(spark, data_dir))
+def log_scan_dedup(spark: SparkSession, data_dir: str, table: str = ENTITY_LOG) -> DataFrame:
+    """Every record of a log once, all six columns; copies that disagree fail the job."""
+    return checked_distinct_records(load_log(spark, data_dir, table))
 
 
 def log_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,10 +240,10 @@ def offsets_for_time(spark: SparkSession, data_dir: str, at: str = SEEK_AT) -> D
     return seek_offsets(log, instant(at))
 
 
-def offsets_for_local_time(spark: SparkSession, data_dir: str, local: str = LOCAL_SEEK_AT,
-                           zone: str = LOCAL_SEEK_ZONE) -> DataFrame:
-    """Start offsets for a wall-clock time in a named zone."""
-    t = local_instant(local, zone)
+def offsets_for_local_time(spark: SparkSession, data_dir: str, local: str | None = None,
+                           zone: str | None = None) -> DataFrame:
+    """Start offsets for a wall-clock time in a named zone; a time given without one is in UTC."""
+    t = local_instant(local, zone or "UTC") if local else local_instant(LOCAL_SEEK_AT, zone or LOCAL_SEEK_ZONE)
     log = entities(spark, data_dir).select("partition", "offset", "timestamp")
     return seek_offsets(log, t).select("partition", t.alias("t"), "offset", "timestamp")
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +29,9 @@ ENVELOPE = T.StructType([
 
 RECORD_ID = ("topic", "partition", "offset")
 
+# Offsets of a log partition that a sink puts in one file at most.
+ROWS_PER_FILE = 1 << 22
+
 
 class LogSchemaError(ValueError):
     """The stored log does not have the declared envelope types."""
@@ -121,47 +123,36 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _existing_ids(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    if not _path_exists(spark, path):
-        return None
-    try:
-        return spark.read.schema(schema).parquet(path).select(*RECORD_ID)
-    except AnalysisException:
-        return None
+class LogConflictError(ValueError):
+    """A record to be written has the id of a stored one but other contents."""
 
 
 def write_log(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("topic", "partition"),
               schema: T.StructType = ENVELOPE) -> None:
     """Append records to a folder sink laid out by topic and partition.
 
-    Writing is idempotent per record: records whose ``(topic, partition,
-    offset)`` is already in the sink are skipped, so re-running a job with the
-    same input adds nothing and no existing file is touched.  Only the sink
-    folders of the topic-partitions being written are checked, and within
-    them only the offset range being written (one small row per partition,
-    broadcast), so a write costs in proportion to its own size rather than
-    the sink's.
+    Writing is idempotent per record: a record that is already in the sink is
+    skipped, so re-running a job with the same input adds nothing and no
+    existing file is touched.  A record whose ``(topic, partition, offset)``
+    is taken by one with another key, value or timestamp fails the write
+    before anything is added.  Only the offset ranges being written are read
+    from the sink.
     """
     spark = df.sparkSession
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    present = _existing_ids(spark, path, schema)
-    if present is not None:
-        ranges = (out.groupBy("topic", "partition")
-                  .agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi")).collect())
-        if ranges:
-            topics = sorted({r["topic"] for r in ranges if r["topic"] is not None})
-            parts = sorted({r["partition"] for r in ranges if r["partition"] is not None})
-            lo = min(r["_lo"] for r in ranges if r["_lo"] is not None)
-            hi = max(r["_hi"] for r in ranges if r["_hi"] is not None)
-            window = spark.createDataFrame([tuple(r) for r in ranges],
-                                           "topic string, partition int, _lo bigint, _hi bigint")
-            present = (present.where(F.col("topic").isin(topics) & F.col("partition").isin(parts)
-                                     & F.col("offset").between(lo, hi))
-                       .join(F.broadcast(window), ["topic", "partition"])
-                       .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
-                       .select(*RECORD_ID))
-            out = out.join(present, list(RECORD_ID), "left_anti")
-    out.write.mode("append").partitionBy(*partition_by).parquet(path)
+    if _path_exists(spark, path):
+        payload = [f.name for f in schema.fields if f.name not in RECORD_ID]
+        ranges = out.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+        stored = (spark.read.schema(schema).parquet(path).join(ranges, ["topic", "partition"])
+                  .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
+                  .select(*RECORD_ID, F.struct(*payload).alias("_stored")))
+        taken = out.join(stored, list(RECORD_ID)).where(~F.struct(*payload).eqNullSafe(F.col("_stored")))
+        conflict = taken.select(*RECORD_ID).first()
+        if conflict:
+            raise LogConflictError(f"{path} holds another record with the id {tuple(conflict)}")
+        out = out.join(stored.select(*RECORD_ID), list(RECORD_ID), "left_anti")
+    # Rows of a log partition come together, so files don't multiply with tasks.
+    out.repartition(*partition_by, F.floor(F.col("offset") / ROWS_PER_FILE)).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def write_log_kafka(df: DataFrame, bootstrap_servers: str, topic: str | None = None,

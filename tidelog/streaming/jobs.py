@@ -170,7 +170,7 @@ def run_tombstone_audit_stream(spark: SparkSession, data_dir: str, work: str | N
 def replay_stream(log: DataFrame, starts: DataFrame, dedup: bool = True) -> DataFrame:
     """Records from each partition's start offset on (a stream-static join)."""
     s = starts.where(F.col("offset").isNotNull()).select("partition", F.col("offset").alias("_start"))
-    recs = _dedup(log, dedup).join(F.broadcast(s), "partition")
+    recs = _dedup(log, dedup).join(s, "partition")
     return recs.where(F.col("offset") >= F.col("_start")).select(
         "key", "value", "partition", "offset", "timestamp")
 
@@ -314,7 +314,7 @@ def status_join_stream(left: DataFrame, right: DataFrame, distance_s: float, how
 def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float, how: str,
                            labelled: bool = False, work: str | None = None,
                            left_source: str | None = None, right_source: str | None = None,
-                           finish: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                           finish: bool | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run a status join over both logs as streams and return the sink's rows.
 
     The query reads each log plus a marker folder.  With ``finish`` an
@@ -322,11 +322,13 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
     every window closes and the last outer rows are emitted; that closes the
     stream for good (later input would be late), so a job that keeps
     running or restarts with more input leaves ``finish`` off until its
-    input has really ended.  When the input
+    input has really ended.  By default only a run without a ``work`` folder,
+    which nothing can resume, is finished.  When the input
     is read in one micro-batch (no ``max_files_per_trigger``) the markers
     join that batch; otherwise the input is processed first and the query
     resumes from its checkpoint to read the markers.
     """
+    finish = work is None if finish is None else finish
     work = work or shared_dir(spark, f"status_join_{how}_stream")
     left_src = left_source or log_path(data_dir, STATUS_LOG_A)
     right_src = right_source or log_path(data_dir, STATUS_LOG_B)
@@ -357,24 +359,24 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
 
 
 def run_status_join_inner_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                 finish: bool = True) -> DataFrame:
+                                 finish: bool | None = None) -> DataFrame:
     """Streaming inner join of the status logs within 30 seconds."""
     return run_status_join_stream(spark, data_dir, 30, "inner", work=work, finish=finish)
 
 
 def run_status_join_left_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                finish: bool = True) -> DataFrame:
+                                finish: bool | None = None) -> DataFrame:
     """Streaming left join of the status logs within 30 seconds."""
     return run_status_join_stream(spark, data_dir, 30, "left", work=work, finish=finish)
 
 
 def run_status_join_outer_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                 finish: bool = True) -> DataFrame:
+                                 finish: bool | None = None) -> DataFrame:
     """Streaming full outer join of the status logs within 20 seconds."""
     return run_status_join_stream(spark, data_dir, 20, "full", work=work, finish=finish)
 
 
 def run_status_join_labelled_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                    finish: bool = True) -> DataFrame:
+                                    finish: bool | None = None) -> DataFrame:
     """Streaming labelled left join of the status logs within 10 seconds."""
     return run_status_join_stream(spark, data_dir, 10, "left", labelled=True, work=work, finish=finish)
