@@ -46,7 +46,7 @@ class TokenIds:
     ``max_cached`` bounds the chunks a worker remembers (about 200 bytes each).
     """
 
-    def __init__(self, vocabulary: str, max_cached: int = 700_000):
+    def __init__(self, vocabulary: str, max_cached: int = 550_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.max_cached = max_cached
