@@ -69,7 +69,7 @@ def test_status_join_stream_over_many_batches(spark, root, scratch):
         split_into_files(spark, f"{data}/{name}.parquet", f"{scratch}/{name}", 4)
     got = J.run_status_join_stream(spark, data, 30, "full", work=f"{scratch}/work",
                                    left_source=f"{scratch}/status_log_a",
-                                   right_source=f"{scratch}/status_log_b", max_files_per_trigger=1)
+                                   right_source=f"{scratch}/status_log_b", max_files_per_trigger=1, finish=True)
     assert spark_bag(got) == spark_bag(status.status_join_outer(spark, data, 30))
 
 
@@ -98,7 +98,7 @@ def test_status_join_stream_restart_with_more_input(spark, root, scratch):
         first.coalesce(1).write.parquet(f"{scratch}/{name}")
         src[name] = (f"{scratch}/{name}", df.where(F.unix_micros("timestamp") > cut))
     work = f"{scratch}/work"
-    J.run_status_join_stream(spark, data, 30, "left", work=work, finish=False,
+    J.run_status_join_stream(spark, data, 30, "left", work=work,
                              left_source=src["status_log_a"][0], right_source=src["status_log_b"][0])
     for path, rest in src.values():  # the rest of the input arrives after a stop
         rest.coalesce(1).write.mode("append").parquet(path)
