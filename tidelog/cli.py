@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelog.plans import entities, records, status, ticks, words
+from tidelog.plans import entities, profile, records, sessions, status, ticks, versions, words
 from tidelog.session import build_session
 from tidelog.sources.logs import write_log
 from tidelog.streaming import jobs
@@ -39,7 +39,10 @@ BATCH: dict[str, Callable[..., DataFrame]] = {
         status.status_join_outer_cross_layout, status.status_join_labelled, status.status_log_decode,
         status.join_pairs_per_window, ticks.tick_window_count, ticks.tick_window_count_grace,
         ticks.tick_window_changelog, ticks.tick_late_records, ticks.window_drop_report,
-        ticks.window_key_projection, ticks.tick_window_count_by_key)
+        ticks.window_key_projection, ticks.tick_window_count_by_key, words.top_words_per_day,
+        entities.log_roundtrip, entities.log_conflicts, records.record_quarantine, status.status_quarantine_report,
+        versions.entity_history, versions.entity_table_publish, versions.latest_by_key_compaction_stats,
+        profile.log_partition_profile, status.join_distance_report, sessions.device_sessions)
 }
 
 STREAMING: dict[str, Callable[..., DataFrame]] = {
@@ -89,6 +92,8 @@ def publish(name: str, spark: SparkSession, data: str, out: str, params: dict) -
     elif name == "map_upper_decoded":
         result.write.parquet(f"{out}/rows")
         records.payload_quarantine(load_log(spark, data, RECORD_LOG)).write.parquet(f"{out}/quarantine")
+    elif name == "entity_table_publish":
+        versions.publish_entity_table(load_log(spark, data, ENTITY_LOG), f"{out}/log", f"{out}/quarantine")
     elif name == "table_to_log":
         entities.publish_records(result, out)
     elif name == "tombstone_audit":

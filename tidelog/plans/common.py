@@ -12,6 +12,7 @@ STATUS_LOG_A = "status_log_a"
 STATUS_LOG_B = "status_log_b"
 TICK_LOG = "tick_log"
 RECORD_LOG = "record_log"
+ALL_LOGS = (ENTITY_LOG, TEXT_LOG, STATUS_LOG_A, STATUS_LOG_B, TICK_LOG, RECORD_LOG)
 
 
 def log_path(data_dir: str, name: str) -> str:

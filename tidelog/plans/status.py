@@ -10,6 +10,8 @@ key, the later of the two timestamps, and each side's partition and offset.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,6 +155,39 @@ def join_pairs_per_window(spark: SparkSession, data_dir: str, distance_s: float
             .select("window_start", window_end(F.col("window_start"), size_ms).alias("window_end"), "pairs"))
 
 
+def compare_distances(left_log: DataFrame, right_log: DataFrame, distances_s: Sequence[int]) -> DataFrame:
+    """Per distance: matching pairs, and the records of each side with and without a match.
+
+    The logs are joined once, at the largest distance; each pair then counts
+    for all distances that reach it.
+    """
+    sides = {"left": join_side(left_log, "l"), "right": join_side(right_log, "r")}
+    gap = F.abs(F.unix_micros("l_ts") - F.unix_micros("r_ts"))
+    pairs = band_join(sides["left"], sides["right"], "l_rkey", "r_rkey", "l_ts", "r_ts", max(distances_s)).withColumn("gap", gap)
+    names = ["pairs", "left_matched", "left_all", "right_matched", "right_all"]
+
+    def report(df: DataFrame, **counts) -> DataFrame:
+        """One row per distance with the given counts, each a function of the distance."""
+        per_distance = [F.struct(F.lit(d).alias("distance_s"), *[
+            F.count_if(counts[n](d * 1_000_000)).alias(n) if n in counts else F.lit(0).cast("bigint").alias(n)
+            for n in names]) for d in distances_s]
+        return df.agg(F.array(*per_distance).alias("rows")).select(F.explode("rows").alias("r")).select("r.*")
+
+    found = report(pairs, pairs=lambda reach: F.col("gap") <= reach)
+    for side, prefix in (("left", "l"), ("right", "r")):
+        nearest = pairs.groupBy(f"{prefix}_partition", f"{prefix}_offset").agg(F.min("gap").alias("gap"))
+        found = found.unionByName(report(nearest, **{f"{side}_matched": lambda reach: F.col("gap") <= reach}))
+        found = found.unionByName(report(sides[side], **{f"{side}_all": lambda reach: F.lit(True)}))
+    total = found.groupBy("distance_s").agg(*[F.sum(n).alias(n) for n in names])
+    return total.select("distance_s", "pairs", "left_matched", F.expr("left_all - left_matched").alias("left_unmatched"),
+                        "right_matched", F.expr("right_all - right_matched").alias("right_unmatched"))
+
+
+def join_distance_report(spark: SparkSession, data_dir: str, distances_s: Sequence[int] = (10, 20, 30)) -> DataFrame:
+    """How many status records join at distances of 10, 20 and 30 seconds, to choose one."""
+    return compare_distances(*status_logs(spark, data_dir), distances_s)
+
+
 def joined_records(joined: DataFrame) -> DataFrame:
     """Joined rows as output records: 4-byte key, JSON value, row timestamp."""
     value = encode_json(F.struct("key1", "key2", "statusA", "statusB"))

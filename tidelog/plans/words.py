@@ -7,7 +7,7 @@ trailing ones are dropped).  Copies of a record count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.codec import utf8_text
@@ -21,19 +21,20 @@ from tidelog.plans.common import TEXT_LOG, load_log
 from tidelog.sources.logs import write_log
 
 REPLAY_AT = "2026-03-05T00:00:00Z"
+TOP_WORDS = 20
 
 
-def tokens(log: DataFrame) -> DataFrame:
-    """One row per token occurrence: partition, offset, position, word.
+def tokens(log: DataFrame, *columns: str) -> DataFrame:
+    """One row per token occurrence: partition, offset, position, word, and any other record ``columns``.
 
     Only id columns and the value cross the one shuffle by record id; the
     de-duplication, split and explode run after it, in the same stage as the
     partial count.
     """
-    text = distinct_records(by_record(log.where(F.col("value").isNotNull())), "value")
+    text = distinct_records(by_record(log.where(F.col("value").isNotNull())), "value", *columns)
     lowered = text.transform(map_values, lambda v: lower_text(utf8_text(v)))  # once per line
     split = lowered.transform(flat_map_values, java_split)
-    return split.select("partition", "offset", "position", F.col("value").alias("word"))
+    return split.select("partition", "offset", "position", F.col("value").alias("word"), *columns)
 
 
 def count_words(tok: DataFrame) -> DataFrame:
@@ -69,6 +70,20 @@ def word_count_from_time(spark: SparkSession, data_dir: str, at: str = REPLAY_AT
     return count_words(tokens(replay_from(log, starts)))
 
 
+def top_words_per_day(spark: SparkSession, data_dir: str, top: int = TOP_WORDS) -> DataFrame:
+    """Each day's (UTC) ``top`` most frequent words, ties included, with their counts on the day before."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86_400).cast("int"))
+    said = tokens(load_log(spark, data_dir, TEXT_LOG), "timestamp").select(day.alias("day"), "word")
+    counts = said.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
+    before = F.lag(F.struct("day", "count")).over(Window.partitionBy("word").orderBy("day"))
+    known = counts.withColumn("_before", before)
+    previous = F.when(F.col("_before.day") == F.date_sub("day", 1), F.col("_before.count"))
+    # Spark keeps only rows that can still make the top before it brings a day together.
+    ranked = known.withColumn("rank", F.rank().over(Window.partitionBy("day").orderBy(F.desc("count"))))
+    return ranked.where(F.col("rank") <= top).select(
+        "day", "word", "rank", "count", F.coalesce(previous, F.lit(0)).alias("previous_count"))
+
+
 def changelog_table(log: DataFrame) -> DataFrame:
     """Current count per word from a count changelog log.
 

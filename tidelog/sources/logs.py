@@ -114,7 +114,8 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load().select(*[F.col(f.name) for f in ENVELOPE.fields])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def log_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
     jvm = getattr(spark, "_jvm", None)
     if jvm is None:
         import os
@@ -140,7 +141,7 @@ def write_log(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("topic"
     """
     spark = df.sparkSession
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    if _path_exists(spark, path):
+    if log_exists(spark, path):
         payload = [f.name for f in schema.fields if f.name not in RECORD_ID]
         ranges = out.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
         stored = (spark.read.schema(schema).parquet(path).join(ranges, ["topic", "partition"])
