@@ -1,13 +1,20 @@
 """Streaming jobs: any split into micro-batches, repeated copies, restarts."""
 
+import datetime as dt
+import threading
+import time
+from functools import reduce
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.rows import spark_bag
-from tidelog.plans import entities, status, words
-from tidelog.sources.logs import ENVELOPE
+from tidelog.plans import entities, records, status, words
+from tidelog.plans.common import ALL_LOGS
+from tidelog.sources.logs import ENVELOPE, read_log_stream
 from tidelog.streaming import jobs as J
-from tidelog.streaming.sinks import merge_batch, read_upsert_table
+from tidelog.streaming.sinks import new_records
 
 
 def split_into_files(spark, source, folder, parts):
@@ -22,45 +29,102 @@ def split_into_files(spark, source, folder, parts):
     tagged.unpersist()
 
 
-def test_word_count_stream_batches_and_restart(spark, root, scratch):
-    src = f"{scratch}/in"
-    table = f"{root}/sf0.001/text_lines.parquet"
-    df = spark.read.schema(ENVELOPE).parquet(table)
-    first, second = df.where("partition = 0"), df.where("partition <> 0")
-    first.write.parquet(src)
-    work = f"{scratch}/work"
-    stream = J.word_count_stream(spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(src))
-    from tidelog.streaming.sinks import run, upsert_table
-    run(upsert_table(stream, f"{work}/table", f"{work}/checkpoint"))
-    # more input, including copies of records already counted, then a restart
-    second.write.mode("append").parquet(src)
-    first.limit(30).write.mode("append").parquet(src)
-    stream = J.word_count_stream(spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(src))
-    run(upsert_table(stream, f"{work}/table", f"{work}/checkpoint"))
-    got = read_upsert_table(spark, f"{work}/table", ["word"], ["count"]).select("word", "count")
-    assert spark_bag(got) == spark_bag(words.word_count(spark, f"{root}/sf0.001"))
-
-
-def test_upsert_batch_rerun_is_idempotent(spark, root, scratch):
-    log = spark.read.schema(ENVELOPE).parquet(f"{root}/odd/entity_log.parquet")
-    path = f"{scratch}/table"
-    batch = entities.compact_batch(log)
-    merge_batch(batch, path, 0)
-    merge_batch(batch, path, 0)  # the same batch again after a failure
-    table = read_upsert_table(spark, path, ["partition", "key"], ["timestamp", "value"], order="offset")
-    live = table.where(F.col("value").isNotNull()).select("partition", "key", "offset", "timestamp", "value")
-    assert spark_bag(live) == spark_bag(entities.latest_by_key(spark, f"{root}/odd"))
-
-
-def test_latest_by_key_upsert_in_any_batch_order(spark, root, scratch):
+# Each streaming job that has no watermark, with its batch job and the log it reads.
+JOBS = [
+    (J.run_word_count_stream, words.word_count, "text_lines"),
+    (J.run_count_by_key_stream, entities.count_by_key, "entity_log"),
+    (J.run_latest_by_key_upsert_stream, entities.latest_by_key, "entity_log"),
+    (J.run_json_decode_stream, entities.json_decode, "entity_log"),
+    (J.run_tombstone_audit_stream, entities.tombstone_audit, "entity_log"),
+    (J.run_replay_stream, entities.replay_from_time, "entity_log"),
+    (J.run_map_upper_stream, records.map_upper_values, "record_log"),
+    (J.run_branch_stream, records.branch_by_parity, "record_log"),
+    (J.run_fan_out_stream, records.fan_out_by_parity, "record_log"),
+]
+
+
+@pytest.mark.parametrize("stream_job, batch_job, name", JOBS, ids=lambda f: getattr(f, "__name__", ""))
+def test_restart_with_more_input_and_copies(spark, root, scratch, stream_job, batch_job, name):
+    log = spark.read.schema(ENVELOPE).parquet(f"{root}/odd/{name}.parquet")
+    source = f"{scratch}/{name}.parquet"
+    later = F.col("offset") % 3 == 0  # what comes after the restart includes lower offsets
+    log.where(~later).coalesce(1).write.parquet(source)
+    stream_job(spark, scratch, work=f"{scratch}/work")
+    log.where(later).coalesce(1).write.mode("append").parquet(source)
+    log.where("offset % 5 = 0").coalesce(1).write.mode("append").parquet(source)
+    got = stream_job(spark, scratch, work=f"{scratch}/work", max_files=1)
+    want = batch_job(spark, f"{root}/odd").select(*got.columns)
+    assert spark_bag(got) == spark_bag(want)
+
+
+def test_replay_starts_earlier_when_a_late_record_says_so(spark, scratch):
+    noon = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
+    source = f"{scratch}/entity_log.parquet"
+
+    def arrive(*offsets):
+        rows = [(b"k", b"v", "t", 0, o, noon + dt.timedelta(seconds=0 if o != 6 else -5)) for o in offsets]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(source)
+
+    arrive(6, 7, 10)
+    assert sorted(r.offset for r in J.run_replay_stream(spark, scratch, work=f"{scratch}/work").collect()) == [7, 10]
+    arrive(5)
+    assert sorted(r.offset for r in J.run_replay_stream(spark, scratch, work=f"{scratch}/work").collect()) == [5, 6, 7, 10]
+
+
+def test_entity_table_takes_batches_in_any_order_and_twice(spark, root, scratch):
     log = spark.read.schema(ENVELOPE).parquet(f"{root}/odd/entity_log.parquet")
     path = f"{scratch}/table"
-    halves = [log.where("offset % 2 = 1"), log.where("offset % 2 = 0")]  # later offsets may come first
-    for i, part in enumerate(halves):
-        merge_batch(entities.compact_batch(part), path, i)
-    table = read_upsert_table(spark, path, ["partition", "key"], ["timestamp", "value"], order="offset")
-    live = table.where(F.col("value").isNotNull()).select("partition", "key", "offset", "timestamp", "value")
-    assert spark_bag(live) == spark_bag(entities.latest_by_key(spark, f"{root}/odd"))
+    for batch_id, part in enumerate(["offset % 2 = 1", "offset % 2 = 0"]):
+        for _ in range(2):  # the same batch again after a failure
+            J.merge_latest(log.where(part), batch_id, path)
+    assert spark_bag(J.read_latest(spark, path)) == spark_bag(entities.latest_by_key(spark, f"{root}/odd"))
+
+
+def test_counts_stay_right_when_a_batch_runs_again(spark, scratch):
+    rows = [(b"k", b"v", "t", 0, o, dt.datetime(2026, 3, 5)) for o in range(4)]
+    log = spark.createDataFrame(rows, ENVELOPE)
+    for _ in range(2):
+        assert new_records(log.where("offset < 3"), f"{scratch}/seen", 0).count() == 3
+    assert [r.offset for r in new_records(log, f"{scratch}/seen", 1).collect()] == [3]
+
+
+def test_a_job_runs_from_a_given_stream_until_stopped(spark, root, scratch):
+    source = read_log_stream(spark, f"{root}/sf0.001/text_lines.parquet")
+    table = {}
+    job = threading.Thread(target=lambda: table.update(rows=J.run_word_count_stream(
+        spark, "", work=f"{scratch}/work", source=source, trigger={"processingTime": "1 second"})))
+    job.start()
+    while not spark.streams.active:
+        time.sleep(0.1)
+    query = spark.streams.active[0]
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    job.join()
+    assert spark_bag(table["rows"]) == spark_bag(words.word_count(spark, f"{root}/sf0.001"))
+
+
+def test_archive_holds_every_record_of_every_log_once(spark, root, scratch):
+    data = f"{root}/odd"
+    for _ in range(2):
+        got = J.run_topic_archive_stream(spark, data, work=f"{scratch}/work")
+    logs = [entities.log_scan_dedup(spark, data, name) for name in ALL_LOGS]
+    want = reduce(lambda a, b: a.unionByName(b), logs).withColumn("day", F.expr("to_date(timestamp)"))
+    assert spark_bag(got) == spark_bag(want.select(*got.columns))
+
+
+def test_join_of_late_feeds(spark, root, scratch):
+    data = f"{root}/odd"
+    near = "abs(unix_micros(arrived) - unix_micros(timestamp)) <= 1200000000"
+    feeds = [spark.read.parquet(f"{data}/status_feed_{side}.parquet") for side in "ab"]
+    for side, feed in zip("ab", feeds):  # in order of arrival, over several files
+        parts = feed.withColumn("part", F.ntile(3).over(Window.orderBy("arrived")))
+        for i in (1, 2, 3):
+            parts.where(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(
+                f"{scratch}/status_feed_{side}.parquet")
+    got = J.run_status_join_stream_late_arrival(spark, scratch, work=f"{scratch}/work", max_files=1, finish=True)
+    want = status.status_join(*[feed.where(near).drop("arrived") for feed in feeds], 20, "full")
+    assert spark_bag(got) == spark_bag(want)
 
 
 def test_status_join_stream_over_many_batches(spark, root, scratch):
@@ -69,25 +133,10 @@ def test_status_join_stream_over_many_batches(spark, root, scratch):
         split_into_files(spark, f"{data}/{name}.parquet", f"{scratch}/{name}", 4)
     got = J.run_status_join_stream(spark, data, 30, "full", work=f"{scratch}/work",
                                    left_source=f"{scratch}/status_log_a",
-                                   right_source=f"{scratch}/status_log_b", max_files_per_trigger=1, finish=True)
+                                   right_source=f"{scratch}/status_log_b", max_files=1, finish=True)
     assert spark_bag(got) == spark_bag(status.status_join_outer(spark, data, 30))
 
 
-def test_append_stream_restart_no_duplicates(spark, root, scratch):
-    table = f"{root}/sf0.001/entity_log.parquet"
-    src = f"{scratch}/in"
-    df = spark.read.schema(ENVELOPE).parquet(table)
-    df.where("partition < 10").write.parquet(src)
-    from tidelog.streaming.sinks import append_files, run
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    run(append_files(J.tombstone_audit_stream(spark.readStream.schema(ENVELOPE).parquet(src)), out, ck))
-    df.where("partition >= 10").write.mode("append").parquet(src)
-    df.where("partition < 3").write.mode("append").parquet(src)  # copies arrive again
-    run(append_files(J.tombstone_audit_stream(spark.readStream.schema(ENVELOPE).parquet(src)), out, ck))
-    got = spark.read.parquet(out).select("partition", "offset", "key_text", "is_tombstone", "value")
-    assert spark_bag(got) == spark_bag(entities.tombstone_audit(spark, f"{root}/sf0.001"))
-
-
 def test_status_join_stream_restart_with_more_input(spark, root, scratch):
     data = f"{root}/sf0.001"
     src = {}

@@ -5,6 +5,7 @@
         --param zone=Europe/Berlin --param partitions=0,5,20
     python -m tidelog word_count_stream --data /logs --work /shared/wc   # restartable
     python -m tidelog status_join_outer_stream --data /logs --work /shared/j --param finish=true
+    python -m tidelog topic_archive_stream --data /logs --work /shared/a --param every="1 minute" --param max_files=100
 
 Batch jobs write their result table (Parquet) under ``--out``; jobs whose
 output is a log write it in the envelope layout (``topic=/partition=``
@@ -58,6 +59,8 @@ STREAMING: dict[str, Callable[..., DataFrame]] = {
     "fan_out_stream": jobs.run_fan_out_stream,
     "tick_window_count_stream": jobs.run_tick_window_count_stream,
     "tick_window_count_grace_stream": jobs.run_tick_window_count_grace_stream,
+    "topic_archive_stream": jobs.run_topic_archive_stream,
+    "status_join_stream_late_arrival": jobs.run_status_join_stream_late_arrival,
     "status_join_inner_stream": jobs.run_status_join_inner_stream,
     "status_join_left_stream": jobs.run_status_join_left_stream,
     "status_join_outer_stream": jobs.run_status_join_outer_stream,
@@ -122,6 +125,10 @@ def _params(pairs: list[str]) -> dict:
         k, _, v = p.partition("=")
         if k == "partitions":
             out[k] = [int(x) for x in v.split(",")]
+        elif k in ("max_files", "state_partitions"):
+            out[k] = int(v)
+        elif k == "every":  # keep running, one micro-batch per interval
+            out["trigger"] = {"processingTime": v}
         elif k == "finish":
             out[k] = v.lower() in ("1", "true", "yes")
         else:

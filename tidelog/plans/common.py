@@ -11,6 +11,9 @@ TEXT_LOG = "text_lines"
 STATUS_LOG_A = "status_log_a"
 STATUS_LOG_B = "status_log_b"
 TICK_LOG = "tick_log"
+# The status logs with the time at which each record arrived.
+STATUS_FEED_A = "status_feed_a"
+STATUS_FEED_B = "status_feed_b"
 RECORD_LOG = "record_log"
 ALL_LOGS = (ENTITY_LOG, TEXT_LOG, STATUS_LOG_A, STATUS_LOG_B, TICK_LOG, RECORD_LOG)
 

@@ -1,277 +1,263 @@
 """Streaming jobs over the project's logs.
 
-Each ``*_stream`` function builds the streaming DataFrame from a streaming
-log; each ``run_*`` function runs it from a log folder into a sink with a
-checkpoint, until the input available now is processed, and returns the
-sink's current contents as a batch DataFrame.  Started again with the same
-checkpoint and more input, a job picks up where it stopped: offsets and state
-come from the checkpoint and the sinks are exactly-once or idempotent.
-
-Copies of a record (same topic, partition and offset) arriving in a later
-micro-batch are dropped with a de-duplicating stateful operator.  Where the
-job has an event-time watermark the timestamp is part of the de-duplication
-key, so that state is evicted with the watermark; otherwise one id per record
-is kept (in RocksDB, see ``tidelog.session``).  A Kafka source never repeats
-an offset, so ``dedup=False`` skips this state there.
+Each ``run_*`` function runs a job from a log into a sink with a checkpoint and
+returns the sink's current contents as a batch DataFrame.  Started again with
+the same ``work`` folder and more input, a job picks up where it stopped.
+
+Jobs take these options by name (the joins read two logs, so no ``source``):
+
+* ``source``: a stream with the six log columns to read instead of the log in
+  the data folder, for example ``read_kafka(..., stream=True)``;
+* ``max_files``: how many files a micro-batch may take;
+* ``trigger``: for example ``{"processingTime": "1 minute"}`` to keep running
+  until stopped, instead of ending with the input available now;
+* ``state_partitions``, for windows and joins: see ``stream_conf``.
+
+Records are told apart by topic, partition and offset, and copies count once,
+whatever batch brings them.  Jobs that store records compare a batch with what
+is stored; jobs that store totals note the ids they have seen in a table of
+their own.  Windows and joins, which have a watermark, leave it to Spark.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidelog.functions.codec import int32_from_bytes, utf8_text
-from tidelog.functions.json import DECODED, MALFORMED, decode_json
-from tidelog.functions.text import java_split, lower_text, upper_text
+from tidelog.functions.json import DECODED, MALFORMED, decode_json, with_decoded
 from tidelog.functions.time import instant
+from tidelog.operators.aggregates import latest_per_key, offset_block
 from tidelog.operators.joins import STREAM_FULL_JOIN_CONF, stream_band_join
 from tidelog.operators.records import distinct_stream_records
-from tidelog.operators.replay import offsets_for_time
-from tidelog.operators.routing import branch, fan_out, parity_branches
 from tidelog.plans import entities as E
 from tidelog.plans import records as R
 from tidelog.plans import status as S
-from tidelog.plans.common import ENTITY_LOG, RECORD_LOG, STATUS_LOG_A, STATUS_LOG_B, TEXT_LOG, TICK_LOG, log_path
+from tidelog.plans import words as W
+from tidelog.plans.common import (ALL_LOGS, ENTITY_LOG, RECORD_LOG, STATUS_FEED_A, STATUS_FEED_B, STATUS_LOG_A,
+                                  STATUS_LOG_B, TEXT_LOG, TICK_LOG, log_path)
 from tidelog.session import session_conf, shared_dir
-from tidelog.sources.logs import ENVELOPE, read_log, read_log_stream
-from tidelog.streaming.sinks import append_files, read_upsert_table, run, upsert_table
+from tidelog.sources.logs import ENVELOPE, ROWS_PER_FILE, read_log, read_log_stream
+from tidelog.streaming.sinks import (append_files, append_new, each_batch, hashed_part, merge_batch, new_records,
+                                     read_keyed_table, run)
 
+STATE_PARTITIONS = 16
 
-def stream_conf(spark: SparkSession, state_partitions: int | None = None,
-                extra: dict[str, str] | None = None):
+
+def stream_conf(spark: SparkSession, state_partitions: int | None = None, extra: dict[str, str] | None = None):
     """Settings a streaming run starts with.
 
-    The number of state partitions is fixed by a query's first run (a restart
-    reuses the number in its checkpoint).  It defaults to the cluster's
-    default parallelism -- one state partition per core -- rather than the
-    batch shuffle setting, which is often sized for much larger stages.
+    A query's first run fixes its number of state partitions for good, so it is
+    a setting of the job and doesn't follow the executors that happen to be
+    there.  Large joins want more than the default.
     """
-    n = state_partitions or spark.sparkContext.defaultParallelism
-    return session_conf(spark, {"spark.sql.shuffle.partitions": str(n), **(extra or {})})
+    return session_conf(spark, {"spark.sql.shuffle.partitions": str(state_partitions or STATE_PARTITIONS), **(extra or {})})
 
 
-def _dedup(log: DataFrame, dedup: bool, with_event_time: bool = False) -> DataFrame:
-    return distinct_stream_records(log, with_event_time) if dedup else log
+def _run_batches(spark: SparkSession, log: str, work: str, handle: Callable[[DataFrame, int], None],
+                 source: DataFrame | None = None, max_files: int | None = None, trigger: dict | None = None) -> None:
+    """Hand a log's micro-batches to ``handle``."""
+    stream = source if source is not None else read_log_stream(spark, log, max_files_per_trigger=max_files)
+    run(each_batch(stream, handle, f"{work}/checkpoint", trigger=trigger))
 
 
 # -- counts ------------------------------------------------------------------
 
-def word_count_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
-    """Running word counts (update mode emits the changed words per batch)."""
-    recs = _dedup(log, dedup).where(F.col("value").isNotNull())
-    lowered = recs.select(lower_text(utf8_text("value")).alias("line"))  # once per line
-    words = lowered.select(F.explode(java_split(F.col("line"))).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-
-
-def count_by_key_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
-    """Running record counts per key (update mode emits the changed keys)."""
-    recs = _dedup(log, dedup).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return recs.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
-
+def _run_counts(spark: SparkSession, log: str, count: Callable[[DataFrame], DataFrame], key: str, kind: str,
+                work: str, **options) -> DataFrame:
+    """Add the counts of each batch's new records to a table keyed by ``key``."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = count(new_records(batch, f"{work}/seen", batch_id))
+        merge_batch(counts, f"{work}/table", batch_id, lambda rows: rows.groupBy(key).agg(F.sum("count").alias("count")),
+                    hashed_part(key))
 
-def _run_counts(spark, source, build, keys, name, work=None) -> DataFrame:
-    work = work or shared_dir(spark, name)
-    with stream_conf(spark):
-        stream = build(read_log_stream(spark, source))
-        run(upsert_table(stream, f"{work}/table", f"{work}/checkpoint", name=None))
-    return read_upsert_table(spark, f"{work}/table", keys, ["count"]).select(*keys, "count")
+    _run_batches(spark, log, work, add, **options)
+    return read_keyed_table(spark, f"{work}/table", f"{key} {kind}, count bigint")
 
 
-def run_word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Word counts over the text log as a stream, kept in an upsert table."""
-    return _run_counts(spark, log_path(data_dir, TEXT_LOG), word_count_stream, ["word"],
-                       "word_count_stream", work)
+def run_word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
+    """Word counts over the text log, kept current batch by batch."""
+    return _run_counts(spark, log_path(data_dir, TEXT_LOG), lambda log: W.count_words(W.tokens(log)), "word", "string",
+                       work or shared_dir(spark, "word_count_stream"), **options)
 
 
-def run_word_count_upsert_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def run_word_count_upsert_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
     """Word counts merged per micro-batch into a table keyed by word."""
-    return _run_counts(spark, log_path(data_dir, TEXT_LOG), word_count_stream, ["word"],
-                       "word_count_upsert", work)
+    return run_word_count_stream(spark, data_dir, work or shared_dir(spark, "word_count_upsert"), **options)
 
 
-def run_count_by_key_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Per-key counts over the entity log as a stream, kept in an upsert table."""
-    return _run_counts(spark, log_path(data_dir, ENTITY_LOG), count_by_key_stream, ["key"],
-                       "count_by_key_stream", work)
+def run_count_by_key_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
+    """Per-key counts over the entity log, kept current batch by batch."""
+    return _run_counts(spark, log_path(data_dir, ENTITY_LOG), lambda log: E.count_by(E.live_records(log), "key"), "key",
+                       "binary", work or shared_dir(spark, "count_by_key_stream"), **options)
 
 
 # -- compaction ---------------------------------------------------------------
 
-def newest_per_key(batch: DataFrame) -> DataFrame:
-    """Within one micro-batch, the highest-offset record per (partition, key)."""
-    return E.compact_batch(batch)
+def merge_latest(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Merge a batch into the entity table: the highest offset wins, a tombstone deletes its key.
 
-
-def run_latest_by_key_upsert_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """The current entity table, merged batch by batch from the log stream.
-
-    No streaming state is needed: each batch contributes its newest record per
-    key, and the table keeps, per key, the highest offset over all batches.
+    Deleted keys lie in folders of their own with the offset of their
+    tombstone, so an older record that comes later doesn't bring them back.
     """
-    work = work or shared_dir(spark, "latest_by_key_upsert")
-    with stream_conf(spark):
-        stream = read_log_stream(spark, log_path(data_dir, ENTITY_LOG)).where(F.col("key").isNotNull())
-        run(upsert_table(stream, f"{work}/table", f"{work}/checkpoint", output_mode="append",
-                         transform=newest_per_key))
-    table = read_upsert_table(spark, f"{work}/table", ["partition", "key"], ["timestamp", "value"],
-                              order="offset")
-    return table.where(F.col("value").isNotNull()).select("partition", "key", "offset", "timestamp", "value")
+    def newest(rows: DataFrame) -> DataFrame:
+        latest = latest_per_key(rows, ["partition", "key"], "offset", ["timestamp", "value"])
+        return latest.withColumn("deleted", F.col("value").isNull())
 
+    merge_batch(newest(E.compact_batch(batch)), path, batch_id, newest, hashed_part("partition", "key"), ["deleted"])
 
-# -- per-record maps -----------------------------------------------------------
-
-def _run_append(spark, stream: DataFrame, name: str, columns, partition_by=(), work=None) -> DataFrame:
-    work = work or shared_dir(spark, name)
-    with stream_conf(spark):
-        run(append_files(stream, f"{work}/out", f"{work}/checkpoint", partition_by))
-    return spark.read.parquet(f"{work}/out").select(*columns)
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The entity table that ``merge_latest`` keeps."""
+    rows = read_keyed_table(spark, path, "partition int, key binary, offset bigint, timestamp timestamp, value binary, deleted boolean")
+    return rows.where(~F.col("deleted")).drop("deleted")
 
-def json_decode_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
-    """Decoded rows and quarantined records in one stream, told apart by ``kind``."""
-    recs = _dedup(log, dedup)
-    d = recs.withColumn("_d", decode_json(F.col("value"), E.IMPRESSION))
-    kept = d.where(F.col("_d.status").isin(DECODED, MALFORMED))
-    return kept.select(
-        F.when(F.col("_d.status") == DECODED, F.lit("decoded")).otherwise(F.lit("quarantine")).alias("kind"),
-        "partition", "offset", *[F.col(f"_d.data.{c}").alias(c) for c in E.IMPRESSION_FIELDS],
-        "key", F.when(F.col("_d.status") == MALFORMED, utf8_text("value")).alias("raw"))
 
-
-def run_json_decode_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                           part: str = "decoded") -> DataFrame:
-    """Typed rows (``part='decoded'``) or quarantined records (``'quarantine'``)."""
-    work = work or shared_dir(spark, "json_decode_stream")
-    with stream_conf(spark):
-        run(append_files(json_decode_stream(read_log_stream(spark, log_path(data_dir, ENTITY_LOG))),
-                         f"{work}/out", f"{work}/checkpoint", ["kind"]))
-    rows = spark.read.parquet(f"{work}/out").where(F.col("kind") == part)
-    if part == "decoded":
-        return rows.select("partition", "offset", *E.IMPRESSION_FIELDS)
-    return rows.select("partition", "offset", "key", "raw")
+def run_latest_by_key_upsert_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
+    """The current entity table, merged batch by batch from the log stream."""
+    work = work or shared_dir(spark, "latest_by_key_upsert")
+    _run_batches(spark, log_path(data_dir, ENTITY_LOG), work, partial(merge_latest, path=f"{work}/table"), **options)
+    return read_latest(spark, f"{work}/table")
 
 
-def tombstone_audit_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
-    """Streaming tombstone audit: key text, tombstone flag, value."""
-    return _dedup(log, dedup).select("partition", "offset", utf8_text("key").alias("key_text"),
-                                     F.col("value").isNull().alias("is_tombstone"), "value")
+# -- per-record maps -----------------------------------------------------------
 
+def _run_append(spark: SparkSession, log: str, build: Callable[[DataFrame], DataFrame], work: str, **options) -> DataFrame:
+    """Store what ``build`` makes of each record, once per record."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = build(batch).withColumn("block", offset_block("offset", ROWS_PER_FILE))
+        append_new(rows, f"{work}/out", ["partition", "offset"], ["block"])
 
-def run_tombstone_audit_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Tombstone audit of the entity log as a stream, appended to files."""
-    stream = tombstone_audit_stream(read_log_stream(spark, log_path(data_dir, ENTITY_LOG)))
-    return _run_append(spark, stream, "tombstone_audit_stream",
-                       ["partition", "offset", "key_text", "is_tombstone", "value"], work=work)
+    _run_batches(spark, log, work, append, **options)
+    return spark.read.parquet(f"{work}/out").drop("block")
 
 
-def replay_stream(log: DataFrame, starts: DataFrame, dedup: bool = True) -> DataFrame:
-    """Records from each partition's start offset on (a stream-static join)."""
-    s = starts.where(F.col("offset").isNotNull()).select("partition", F.col("offset").alias("_start"))
-    recs = _dedup(log, dedup).join(s, "partition")
-    return recs.where(F.col("offset") >= F.col("_start")).select(
-        "key", "value", "partition", "offset", "timestamp")
+def decode_records(log: DataFrame) -> DataFrame:
+    """Typed rows and quarantined records together, told apart by ``kind``; tombstones go."""
+    d = with_decoded(log, "value", E.IMPRESSION).where(F.col("_d.status").isin(DECODED, MALFORMED))
+    malformed = F.col("_d.status") == MALFORMED
+    return d.select(F.when(malformed, "quarantine").otherwise("decoded").alias("kind"), "partition", "offset",
+                    *[F.col(f"_d.data.{c}").alias(c) for c in E.IMPRESSION_FIELDS],
+                    "key", F.when(malformed, utf8_text("value")).alias("raw"))
 
 
-def run_replay_stream(spark: SparkSession, data_dir: str, at: str = E.SEEK_AT,
-                      work: str | None = None) -> DataFrame:
-    """Replay as a stream; start offsets come from a seek over the stored log.
+def run_json_decode_stream(spark: SparkSession, data_dir: str, work: str | None = None, part: str = "decoded",
+                           **options) -> DataFrame:
+    """Typed rows (``part='decoded'``) or quarantined records (``'quarantine'``)."""
+    rows = _run_append(spark, log_path(data_dir, ENTITY_LOG), decode_records,
+                       work or shared_dir(spark, "json_decode_stream"), **options).where(F.col("kind") == part)
+    return rows.select("partition", "offset", *(E.IMPRESSION_FIELDS if part == "decoded" else ["key", "raw"]))
 
-    The start table has one row per partition; on Kafka the same seek is the
-    source's ``startingOffsetsByTimestamp`` option.
-    """
-    path = log_path(data_dir, ENTITY_LOG)
-    starts = offsets_for_time(read_log(spark, path).select("partition", "offset", "timestamp"), instant(at))
-    stream = replay_stream(read_log_stream(spark, path), starts)
-    return _run_append(spark, stream, "replay_stream",
-                       ["key", "value", "partition", "offset", "timestamp"], work=work)
 
+def run_tombstone_audit_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
+    """Tombstone audit of the entity log as a stream."""
+    return _run_append(spark, log_path(data_dir, ENTITY_LOG), E.audit_tombstones,
+                       work or shared_dir(spark, "tombstone_audit_stream"), **options)
 
-def map_upper_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
-    """Streaming upper-casing of every value, key and time kept."""
-    return _dedup(log, dedup).select("partition", "offset", "key",
-                                     upper_text(utf8_text("value")).alias("value"), "timestamp")
 
+def run_replay_stream(spark: SparkSession, data_dir: str, at: str = E.SEEK_AT, work: str | None = None,
+                      **options) -> DataFrame:
+    """Replay as a stream: each partition's records from its first one stamped at or after ``at``.
 
-def run_map_upper_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Upper-cased record log as a stream, appended to files."""
-    stream = map_upper_stream(read_log_stream(spark, log_path(data_dir, RECORD_LOG)))
-    return _run_append(spark, stream, "map_upper_stream",
-                       ["partition", "offset", "key", "value", "timestamp"], work=work)
+    A record that comes late can move that start back, so earlier records are
+    stored as well and the start is found on reading.
+    """
+    stored = _run_append(spark, log_path(data_dir, ENTITY_LOG), lambda log: log.select(*[f.name for f in ENVELOPE]),
+                         work or shared_dir(spark, "replay_stream"), **options)
+    return E.replay(stored, instant(at))
 
 
-def branch_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
-    """Streaming exclusive routing by key parity."""
-    recs = _dedup(log, dedup).withColumn("int_key", int32_from_bytes("key"))
-    routes = parity_branches(F.col("int_key"), R.BRANCH_ODD, R.BRANCH_EVEN)
-    return branch(recs, routes, R.BRANCH_DEFAULT)
+def run_map_upper_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
+    """The record log upper-cased as a stream, appended to an output log."""
+    work = work or shared_dir(spark, "map_upper_stream")
+    _run_batches(spark, log_path(data_dir, RECORD_LOG), work,
+                 lambda batch, _: R.publish_mapped(R.upper_values(batch), f"{work}/out"), **options)
+    return read_log(spark, f"{work}/out", verify=False).select("partition", "offset", "key", utf8_text("value").alias("value"), "timestamp")
 
 
-def fan_out_stream(log: DataFrame, dedup: bool = True) -> DataFrame:
-    """Streaming overlapping routing by key parity plus a catch-all."""
-    recs = _dedup(log, dedup).withColumn("int_key", int32_from_bytes("key"))
-    routes = parity_branches(F.col("int_key"), R.FAN_ODD, R.FAN_EVEN) + [(R.FAN_ALL, None)]
-    return fan_out(recs, routes)
+def _run_routed(spark: SparkSession, data_dir: str, exclusive: bool, work: str, **options) -> DataFrame:
+    """Append each record, unchanged, to the logs of its destinations."""
+    _run_batches(spark, log_path(data_dir, RECORD_LOG), work,
+                 lambda batch, _: R.publish_routed(batch, f"{work}/out", exclusive), **options)
+    return read_log(spark, f"{work}/out", verify=False).select(
+        "partition", "offset", int32_from_bytes("key").alias("key"), F.col("topic").alias("destination"))
 
 
-def _run_routed(spark, data_dir, build, name, work=None) -> DataFrame:
-    """Records, unchanged, appended to one folder per destination."""
-    stream = build(read_log_stream(spark, log_path(data_dir, RECORD_LOG)))
-    out = _run_append(spark, stream, name,
-                      ["partition", "offset", "int_key", "destination"], partition_by=["destination"], work=work)
-    return out.select("partition", "offset", F.col("int_key").alias("key"), "destination")
+def run_branch_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
+    """The record log routed by key parity, to one destination log each."""
+    return _run_routed(spark, data_dir, True, work or shared_dir(spark, "branch_stream"), **options)
 
 
-def run_branch_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Routed record log as a stream, one folder per destination."""
-    return _run_routed(spark, data_dir, branch_stream, "branch_stream", work)
+def run_fan_out_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
+    """The record log sent to every matching destination log."""
+    return _run_routed(spark, data_dir, False, work or shared_dir(spark, "fan_out_stream"), **options)
 
 
-def run_fan_out_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Fanned-out record log as a stream, one folder per destination."""
-    return _run_routed(spark, data_dir, fan_out_stream, "fan_out_stream", work)
+def run_topic_archive_stream(spark: SparkSession, data_dir: str, work: str | None = None, source: DataFrame | None = None,
+                             max_files: int | None = None, **options) -> DataFrame:
+    """All logs in one archive laid out by topic and day (UTC) of the record's own time."""
+    work = work or shared_dir(spark, "topic_archive")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86_400).cast("int"))
+    if source is None:
+        source = reduce(DataFrame.unionByName, (
+            read_log_stream(spark, log_path(data_dir, log), max_files_per_trigger=max_files) for log in ALL_LOGS))
+    _run_batches(spark, "", work, lambda batch, _: append_new(
+        batch.withColumn("day", day), f"{work}/archive", ["partition", "offset"], ["topic", "day"]), source=source, **options)
+    return spark.read.schema(T.StructType([*ENVELOPE, T.StructField("day", T.DateType())])).parquet(f"{work}/archive")
 
 
 # -- windows -------------------------------------------------------------------
 
-def tick_window_count_stream(log: DataFrame, grace_s: float = 0, size: str = "10 seconds",
-                             dedup: bool = True) -> DataFrame:
+def tick_window_count_stream(log: DataFrame, grace_s: float = 0, size: str = "10 seconds") -> DataFrame:
     """Ticks per tumbling window; windows close when the watermark passes end + grace.
 
     The watermark is Spark's: the highest event time seen in earlier batches
     minus the grace, across all partitions.
     """
     watermarked = log.withWatermark("timestamp", f"{int(grace_s * 1000)} milliseconds")
-    recs = _dedup(watermarked, dedup, with_event_time=True).where(F.col("value").isNotNull())
+    recs = distinct_stream_records(watermarked, with_event_time=True).where(F.col("value").isNotNull())
     return (recs.groupBy(F.window("timestamp", size).alias("window"))
             .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "count"))
 
 
-def _run_ticks(spark, data_dir, grace_s, name, work=None) -> DataFrame:
-    work = work or shared_dir(spark, name)
-    with stream_conf(spark):
-        stream = tick_window_count_stream(read_log_stream(spark, log_path(data_dir, TICK_LOG)), grace_s)
-        run(upsert_table(stream, f"{work}/table", f"{work}/checkpoint"))
-    return read_upsert_table(spark, f"{work}/table", ["window_start"], ["window_end", "count"]).select(
-        "window_start", "window_end", "count")
+def _run_ticks(spark: SparkSession, data_dir: str, grace_s: float, work: str, source: DataFrame | None = None,
+               max_files: int | None = None, trigger: dict | None = None, state_partitions: int | None = None) -> DataFrame:
+    """Keep a table of window counts in which a batch rewrites only the days it touches."""
+    day = F.floor(F.unix_seconds("window_start") / 86_400)
+
+    def highest(rows: DataFrame) -> DataFrame:  # a window's count only grows
+        return rows.groupBy("window_start", "window_end").agg(F.max("count").alias("count"))
+
+    if source is None:
+        source = read_log_stream(spark, log_path(data_dir, TICK_LOG), max_files_per_trigger=max_files)
+    with stream_conf(spark, state_partitions):
+        run(each_batch(tick_window_count_stream(source, grace_s),
+                       lambda batch, batch_id: merge_batch(batch, f"{work}/table", batch_id, highest, day),
+                       f"{work}/checkpoint", "update", trigger))
+    return read_keyed_table(spark, f"{work}/table", "window_start timestamp, window_end timestamp, count bigint")
 
 
-def run_tick_window_count_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def run_tick_window_count_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
     """Ticks per 10-second window as a stream, no grace."""
-    return _run_ticks(spark, data_dir, 0, "tick_window_count_stream", work)
+    return _run_ticks(spark, data_dir, 0, work or shared_dir(spark, "tick_window_count_stream"), **options)
 
 
-def run_tick_window_count_grace_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def run_tick_window_count_grace_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
     """Ticks per 10-second window as a stream, 10-second grace."""
-    return _run_ticks(spark, data_dir, 10, "tick_window_count_grace_stream", work)
+    return _run_ticks(spark, data_dir, 10, work or shared_dir(spark, "tick_window_count_grace_stream"), **options)
 
 
 # -- joins ---------------------------------------------------------------------
 
 END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
+MAX_LATENESS_S = 20 * 60
+FEED = T.StructType([*ENVELOPE, T.StructField("arrived", T.TimestampType())])
 
 
 def end_of_input_marker(spark: SparkSession, path: str, topic: str, offset_day: int = 0) -> None:
@@ -289,13 +275,13 @@ def end_of_input_marker(spark: SparkSession, path: str, topic: str, offset_day:
 
 
 def status_join_stream(left: DataFrame, right: DataFrame, distance_s: float, how: str,
-                       max_lateness_s: float = 20 * 60, dedup: bool = True) -> DataFrame:
+                       max_lateness_s: float = MAX_LATENESS_S) -> DataFrame:
     """Status logs joined on record key within ``distance_s``, with bounded state."""
     delay = f"{int((max_lateness_s + 2 * distance_s) * 1000)} milliseconds"
 
     def side(log: DataFrame, prefix: str) -> DataFrame:
         w = log.withWatermark("timestamp", delay)
-        recs = _dedup(w, dedup, with_event_time=True)
+        recs = distinct_stream_records(w, with_event_time=True)
         d = recs.select("partition", "offset", "timestamp", int32_from_bytes("key").alias("rkey"),
                         decode_json(F.col("value"), S.STATUS).alias("_d"))
         kept = d.where(F.col("rkey").isNotNull() & (F.col("_d.status") == DECODED))
@@ -314,7 +300,8 @@ def status_join_stream(left: DataFrame, right: DataFrame, distance_s: float, how
 def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float, how: str,
                            labelled: bool = False, work: str | None = None,
                            left_source: str | None = None, right_source: str | None = None,
-                           finish: bool | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                           finish: bool | None = None, max_files: int | None = None, trigger: dict | None = None,
+                           state_partitions: int | None = None, arrivals: bool = False) -> DataFrame:
     """Run a status join over both logs as streams and return the sink's rows.
 
     The query reads each log plus a marker folder.  With ``finish`` an
@@ -324,9 +311,12 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
     running or restarts with more input leaves ``finish`` off until its
     input has really ended.  By default only a run without a ``work`` folder,
     which nothing can resume, is finished.  When the input
-    is read in one micro-batch (no ``max_files_per_trigger``) the markers
+    is read in one micro-batch (no ``max_files``) the markers
     join that batch; otherwise the input is processed first and the query
     resumes from its checkpoint to read the markers.
+
+    With ``arrivals`` the logs say when each record arrived; those that did
+    so over 20 minutes from their own time are left out.
     """
     finish = work is None if finish is None else finish
     work = work or shared_dir(spark, f"status_join_{how}_stream")
@@ -336,19 +326,22 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
     for path in ends.values():
         spark.createDataFrame([], ENVELOPE).coalesce(1).write.mode("append").parquet(path)
 
+    def read(source: str, end: str) -> DataFrame:
+        log = read_log_stream(spark, source, FEED if arrivals else ENVELOPE, max_files)
+        log = log.where(~_too_late()).drop("arrived") if arrivals else log
+        return log.unionByName(read_log_stream(spark, end))
+
     def start():
-        left = read_log_stream(spark, left_src, max_files_per_trigger=max_files_per_trigger).unionByName(
-            read_log_stream(spark, ends["left"]))
-        right = read_log_stream(spark, right_src, max_files_per_trigger=max_files_per_trigger).unionByName(
-            read_log_stream(spark, ends["right"]))
-        joined = status_join_stream(left, right, distance_s, how)
-        return append_files(joined, f"{work}/out", f"{work}/checkpoint")
-
-    one_batch = max_files_per_trigger is None
+        # A record that is up to 20 minutes early moves the watermark ahead by as much.
+        lateness = MAX_LATENESS_S * (2 if arrivals else 1)
+        joined = status_join_stream(read(left_src, ends["left"]), read(right_src, ends["right"]), distance_s, how, lateness)
+        return append_files(joined, f"{work}/out", f"{work}/checkpoint", trigger)
+
+    one_batch = max_files is None
     if finish and one_batch:
         end_of_input_marker(spark, ends["left"], "status_a", 0)
         end_of_input_marker(spark, ends["right"], "status_b", 1)
-    with stream_conf(spark, extra=STREAM_FULL_JOIN_CONF if how == "full" else {}):
+    with stream_conf(spark, state_partitions, STREAM_FULL_JOIN_CONF if how == "full" else {}):
         run(start())
         if finish and not one_batch:
             end_of_input_marker(spark, ends["left"], "status_a", 0)
@@ -358,25 +351,49 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
     return S.label_join(out) if labelled else out
 
 
+def _too_late():
+    """Whether a record arrived over 20 minutes before or after its own time."""
+    return F.abs(F.unix_micros("arrived") - F.unix_micros("timestamp")) > MAX_LATENESS_S * 1_000_000
+
+
+def run_status_join_stream_late_arrival(spark: SparkSession, data_dir: str, work: str | None = None,
+                                        finish: bool | None = None, max_files: int | None = None,
+                                        trigger: dict | None = None, state_partitions: int | None = None) -> DataFrame:
+    """Streaming full outer join within 20 seconds of two feeds whose records come up to 20 minutes late.
+
+    Records that come later still are stored under ``too_late``.
+    """
+    finish = work is None if finish is None else finish
+    work = work or shared_dir(spark, "status_join_late_arrival")
+    for feed in (STATUS_FEED_A, STATUS_FEED_B):
+        late = read_log_stream(spark, log_path(data_dir, feed), FEED, max_files).where(_too_late())
+        _run_batches(spark, "", f"{work}/late_{feed}", lambda batch, _: append_new(
+            batch, f"{work}/too_late", ["partition", "offset"], ["topic", "partition"]), source=late)
+    return run_status_join_stream(
+        spark, data_dir, 20, "full", work=work, finish=finish, max_files=max_files, trigger=trigger,
+        state_partitions=state_partitions, arrivals=True,
+        left_source=log_path(data_dir, STATUS_FEED_A), right_source=log_path(data_dir, STATUS_FEED_B))
+
+
 def run_status_join_inner_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                 finish: bool | None = None) -> DataFrame:
+                                 finish: bool | None = None, **options) -> DataFrame:
     """Streaming inner join of the status logs within 30 seconds."""
-    return run_status_join_stream(spark, data_dir, 30, "inner", work=work, finish=finish)
+    return run_status_join_stream(spark, data_dir, 30, "inner", work=work, finish=finish, **options)
 
 
 def run_status_join_left_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                finish: bool | None = None) -> DataFrame:
+                                finish: bool | None = None, **options) -> DataFrame:
     """Streaming left join of the status logs within 30 seconds."""
-    return run_status_join_stream(spark, data_dir, 30, "left", work=work, finish=finish)
+    return run_status_join_stream(spark, data_dir, 30, "left", work=work, finish=finish, **options)
 
 
 def run_status_join_outer_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                 finish: bool | None = None) -> DataFrame:
+                                 finish: bool | None = None, **options) -> DataFrame:
     """Streaming full outer join of the status logs within 20 seconds."""
-    return run_status_join_stream(spark, data_dir, 20, "full", work=work, finish=finish)
+    return run_status_join_stream(spark, data_dir, 20, "full", work=work, finish=finish, **options)
 
 
 def run_status_join_labelled_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                    finish: bool | None = None) -> DataFrame:
+                                    finish: bool | None = None, **options) -> DataFrame:
     """Streaming labelled left join of the status logs within 10 seconds."""
-    return run_status_join_stream(spark, data_dir, 10, "left", labelled=True, work=work, finish=finish)
+    return run_status_join_stream(spark, data_dir, 10, "left", labelled=True, work=work, finish=finish, **options)
