@@ -79,16 +79,14 @@ def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- decoding ----------------------------------------------------------------
 
-def decoded(log: DataFrame, raw: bool = False) -> DataFrame:
+def decoded(log: DataFrame) -> DataFrame:
     """Distinct records with their decode status and typed payload.
 
     Records are shuffled once by id; each value is then parsed once, on
-    every core, and copies are dropped locally (``raw`` adds the text of
-    malformed values).
+    every core, and copies are dropped locally.
     """
     d = with_decoded(by_record(log), "value", IMPRESSION)
-    extra = [F.when(F.col("_d.status") == MALFORMED, utf8_text("value")).alias("raw")] if raw else []
-    return distinct_records(d, "key", "timestamp", "_d", *extra)
+    return distinct_records(d, "key", "timestamp", "_d")
 
 
 def impressions(log: DataFrame) -> DataFrame:
@@ -100,9 +98,9 @@ def impressions(log: DataFrame) -> DataFrame:
 
 
 def quarantine(log: DataFrame) -> DataFrame:
-    """Records whose value cannot be decoded, with the raw text."""
-    d = decoded(log, raw=True)
-    return d.where(F.col("_d.status") == MALFORMED).select("partition", "offset", "key", "raw")
+    """Records whose value cannot be decoded, with the raw text; only these are shuffled."""
+    bad = with_decoded(log, "value", IMPRESSION).where(F.col("_d.status") == MALFORMED)
+    return distinct_records(bad, "key", utf8_text("value").alias("raw")).select("partition", "offset", "key", "raw")
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,11 +53,10 @@ def publish_mapped(mapped: DataFrame, path: str, topic: str = "records_upper") -
                             F.lit(topic).alias("topic"), "partition", "offset", "timestamp"), path)
 
 
-def decoded_payloads(log: DataFrame, raw: bool = False) -> DataFrame:
+def decoded_payloads(log: DataFrame) -> DataFrame:
     """Distinct records with decoded payloads (parsed once, map-side)."""
     d = with_decoded(by_record(log), "value", PAYLOAD)
-    extra = [F.when(F.col("_d.status") == MALFORMED, utf8_text("value")).alias("raw")] if raw else []
-    return distinct_records(d, "key", "_d", *extra)
+    return distinct_records(d, "key", "_d")
 
 
 def upper_decoded(log: DataFrame) -> DataFrame:
@@ -71,8 +70,8 @@ def upper_decoded(log: DataFrame) -> DataFrame:
 
 def payload_quarantine(log: DataFrame) -> DataFrame:
     """Record-log values that do not decode, with their raw text."""
-    d = decoded_payloads(log, raw=True)
-    return d.where(F.col("_d.status") == MALFORMED).select("partition", "offset", "key", "raw")
+    bad = with_decoded(log, "value", PAYLOAD).where(F.col("_d.status") == MALFORMED)
+    return distinct_records(bad, "key", utf8_text("value").alias("raw")).select("partition", "offset", "key", "raw")
 
 
 def map_upper_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
