@@ -51,8 +51,8 @@ def test_routed_and_keyed_outputs(spark, root, scratch):
     assert tl.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.countDistinct("partition").alias("n")).where("n > 1").count() == 0
     run(spark, "tick_window_count", data, f"{scratch}/tw")
-    tw = spark.read.parquet(f"{scratch}/tw")
-    assert tw.columns == ["key", "value"] and tw.count() == ticks.tick_window_count(spark, data).count()
+    tw = read_log(spark, f"{scratch}/tw").select(F.decode("key", "UTF-8"), F.decode("value", "UTF-8"))
+    assert sorted(map(tuple, tw.collect())) == sorted(map(tuple, ticks.window_key_projection(spark, data).collect()))
 
 
 def test_main_runs_and_resumes_a_stream(spark, root, scratch):

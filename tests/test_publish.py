@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelog.functions.json import decode_json
-from tidelog.plans import entities
+from tidelog.plans import entities, status, words
+from tidelog.plans.common import TEXT_LOG, load_log
+from tidelog.operators.publishing import append_records
 from tidelog.sources.logs import LogConflictError, read_log, write_log
 
 
@@ -28,6 +30,27 @@ def test_another_record_under_a_taken_id_fails(spark, root, scratch):
     assert read_log(spark, f"{scratch}/log", verify=False).count() == 20
 
 
+def test_a_changelog_published_again_goes_on_counting(spark, root, scratch):
+    log, out = load_log(spark, f"{root}/sf0.001", TEXT_LOG), f"{scratch}/log"
+    for part in (log.where("offset % 2 = 0"), log, log):
+        words.publish_changelog(words.changelog(words.tokens(part)), out)
+    stored = read_log(spark, out, verify=False)
+    expected = {r["word"]: r["count"] for r in words.word_count(spark, f"{root}/sf0.001").collect()}
+    assert {r["word"]: r["count"] for r in words.changelog_table(stored).collect()} == expected
+    assert stored.count() == sum(expected.values())
+    assert stored.select("key", "value").distinct().count() == stored.select("partition", "offset").distinct().count() == stored.count()
+
+
+def test_a_join_published_again_adds_new_pairs_only(spark, root, scratch):
+    joined, out = status.status_join_outer(spark, f"{root}/sf0.001"), f"{scratch}/log"
+    for part in (joined.where("key % 2 = 0"), joined, joined):
+        append_records(status.joined_records(part), out, "joined")
+    stored, expected = read_log(spark, out, verify=False), status.joined_records(joined)
+    assert stored.select("partition", "offset").distinct().count() == expected.count() == stored.count()
+    columns = ["key", "value", "timestamp"]
+    assert stored.select(*columns).exceptAll(expected.select(*columns)).isEmpty()
+
+
 @pytest.mark.parametrize("text, status", [
     ('{"id":1}', "decoded"), (' {"id":1} ', "decoded"), ('{"id":1} xyz', "malformed"),
     ('{"id":1}{"id":2}', "malformed"), ('{"id":1}]', "malformed"), ('{"id":1},{"id":2}', "malformed")])

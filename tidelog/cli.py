@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelog.operators.publishing import append_records
 from tidelog.plans import entities, profile, records, sessions, status, ticks, versions, words
 from tidelog.session import build_session
 from tidelog.sources.logs import write_log
@@ -68,17 +69,6 @@ STREAMING: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def _join_log(df: DataFrame, out: str, topic: str, labelled: bool = False) -> None:
-    recs = status.labelled_records(df) if labelled else status.joined_records(df)
-    from tidelog.operators.aggregates import assign_offsets, offset_block
-    from pyspark.sql import functions as F
-    keyed = recs.withColumn("_dest", F.pmod(F.xxhash64("key"), F.lit(6)).cast("int"))
-    numbered = assign_offsets(keyed.withColumn("_ms", F.unix_millis("timestamp")), "_dest", ["_ms"],
-                              [offset_block("_ms", 60_000)])
-    write_log(numbered.select("key", "value", F.lit(topic).alias("topic"), F.col("_dest").alias("partition"),
-                              F.col("_log_offset").alias("offset"), "timestamp"), out)
-
-
 def publish(name: str, spark: SparkSession, data: str, out: str, params: dict) -> None:
     """Write a job's outputs in the form the job promises."""
     from tidelog.plans.common import ENTITY_LOG, RECORD_LOG, STATUS_LOG_A, STATUS_LOG_B, load_log
@@ -106,15 +96,16 @@ def publish(name: str, spark: SparkSession, data: str, out: str, params: dict) -
     elif name in ("branch_by_parity", "fan_out_by_parity"):
         records.publish_routed(load_log(spark, data, RECORD_LOG), out, exclusive=name == "branch_by_parity")
     elif name.startswith("status_join"):
-        _join_log(result, f"{out}/log", name, labelled=name == "status_join_labelled")
+        as_records = status.labelled_records if name == "status_join_labelled" else status.joined_records
+        append_records(as_records(result), f"{out}/log", name)
         for side in (STATUS_LOG_A, STATUS_LOG_B):
-            status.status_quarantine(load_log(spark, data, side)).write.parquet(f"{out}/quarantine/{side}")
+            write_log(status.status_quarantine(load_log(spark, data, side)), f"{out}/quarantine/{side}")
     elif name == "status_log_decode":
         result.write.parquet(f"{out}/rows")
         for side in (STATUS_LOG_A, STATUS_LOG_B):
             status.status_quarantine(load_log(spark, data, side)).write.parquet(f"{out}/quarantine/{side}")
     elif name in ("tick_window_count", "tick_window_count_grace"):
-        ticks.project_window_keys(result).write.parquet(out)
+        ticks.publish_windows(result, out, name)
     else:
         result.write.parquet(out)
 

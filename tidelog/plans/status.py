@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,13 +189,16 @@ def join_distance_report(spark: SparkSession, data_dir: str, distances_s: Sequen
 
 
 def joined_records(joined: DataFrame) -> DataFrame:
-    """Joined rows as output records: 4-byte key, JSON value, row timestamp."""
+    """Joined rows as output records: 4-byte key, JSON value, row timestamp, and the row itself as ``source``."""
     value = encode_json(F.struct("key1", "key2", "statusA", "statusB"))
-    return joined.select(int32_to_bytes("key").alias("key"),
-                         F.encode(value, "UTF-8").alias("value"), "timestamp")
+    return _records(joined, value)
 
 
 def labelled_records(labelled: DataFrame) -> DataFrame:
-    """Labelled rows as output records: 4-byte key, label text, timestamp."""
-    return labelled.select(int32_to_bytes("key").alias("key"),
-                           F.encode("label", "UTF-8").alias("value"), "timestamp")
+    """Labelled rows as output records: 4-byte key, label text, timestamp, and the row itself as ``source``."""
+    return _records(labelled, F.col("label"))
+
+
+def _records(rows: DataFrame, value: Column) -> DataFrame:
+    return rows.select(int32_to_bytes("key").alias("key"), F.encode(value, "UTF-8").alias("value"), "timestamp",
+                       F.struct(*rows.columns).alias("source"))

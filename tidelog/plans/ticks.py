@@ -8,11 +8,12 @@ highest timestamp its log partition had delivered up to and including it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.codec import utf8_text
 from tidelog.operators.aggregates import offset_block, running_count
+from tidelog.operators.publishing import append_records
 from tidelog.operators.records import distinct_records_clustered
 from tidelog.operators.windows import classify_late, window_counts
 from tidelog.plans.common import TICK_LOG, load_log
@@ -73,10 +74,22 @@ def window_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("total")))
 
 
+def window_record() -> dict[str, Column]:
+    """A windowed count as text: epoch-ms start as key, count as value."""
+    return {"key": F.unix_millis("window_start").cast("string"), "value": F.col("count").cast("string")}
+
+
 def project_window_keys(counts: DataFrame) -> DataFrame:
-    """Windowed counts as output records: epoch-ms start as key, count as value."""
-    return counts.select(F.unix_millis("window_start").cast("string").alias("key"),
-                         F.col("count").cast("string").alias("value"))
+    """Windowed counts in output record form."""
+    return counts.select(*[c.alias(n) for n, c in window_record().items()])
+
+
+def publish_windows(counts: DataFrame, path: str, topic: str) -> None:
+    """Add windowed counts to an output log; a window whose count has changed gets another record."""
+    source = F.struct("window_start", "count").alias("source")
+    records = counts.select(*[F.encode(c, "UTF-8").alias(n) for n, c in window_record().items()],
+                            F.col("window_start").alias("timestamp"), source)
+    append_records(records, path, topic, blocks=[F.floor(F.unix_seconds("timestamp") / 86_400)])
 
 
 def window_key_projection(spark: SparkSession, data_dir: str) -> DataFrame:

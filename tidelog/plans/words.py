@@ -7,18 +7,18 @@ trailing ones are dropped).  Copies of a record count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.codec import utf8_text
 from tidelog.functions.text import java_split, lower_text
 from tidelog.functions.time import instant
-from tidelog.operators.aggregates import assign_offsets, latest_per_key, offset_block, running_count
+from tidelog.operators.aggregates import latest_per_key, offset_block, running_count
+from tidelog.operators.publishing import append_records, number_records, read_derived, unpublished
 from tidelog.operators.records import by_record, distinct_records
 from tidelog.operators.transforms import flat_map_values, map_values
 from tidelog.operators.replay import offsets_for_time, replay_from
 from tidelog.plans.common import TEXT_LOG, load_log
-from tidelog.sources.logs import write_log
 
 REPLAY_AT = "2026-03-05T00:00:00Z"
 TOP_WORDS = 20
@@ -98,22 +98,25 @@ def changelog_table(log: DataFrame) -> DataFrame:
                     utf8_text("value").cast("bigint").alias("count")))
 
 
+def changelog_records(updates: DataFrame) -> DataFrame:
+    """Changelog updates as records: the word as key, its count as decimal text."""
+    return updates.select(
+        F.encode("word", "UTF-8").alias("key"), F.encode(F.col("count").cast("string"), "UTF-8").alias("value"),
+        F.timestamp_millis(F.lit(0)).alias("timestamp"), F.struct("partition", "offset", "position").alias("source"))
+
+
+def changelog_blocks() -> list[Column]:
+    """How the numbering of changelog records is split: by the source's partitions and offsets."""
+    return [F.col("source.partition"), offset_block(F.col("source.offset"))]
+
+
 def changelog_log(updates: DataFrame, partitions: int = 3, topic: str = "words_counted") -> DataFrame:
-    """The changelog as log records: key = word, value = count as decimal text.
+    """The changelog as a log.
 
-    Words are hashed to partitions, so all updates of a word share one, and
-    offsets are numbered per partition in source order, so a word's offsets
-    grow with its count -- the layout of a compacted count topic.
+    All updates of a word share a partition, and their offsets grow with the
+    count -- the layout of a compacted count topic.
     """
-    keyed = updates.withColumn("_dest", F.pmod(F.xxhash64("word"), F.lit(partitions)).cast("int"))
-    numbered = assign_offsets(keyed, "_dest", ["partition", "offset", "position"],
-                              ["partition", offset_block("offset")])
-    return numbered.select(
-        F.encode("word", "UTF-8").alias("key"),
-        F.encode(F.col("count").cast("string"), "UTF-8").alias("value"),
-        F.lit(topic).alias("topic"), F.col("_dest").alias("partition"),
-        F.col("_log_offset").alias("offset"),
-        F.timestamp_millis(F.lit(0)).alias("timestamp"))
+    return number_records(changelog_records(updates), topic, partitions, changelog_blocks())
 
 
 def changelog_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +125,17 @@ def changelog_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog_table(changelog_log(updates))
 
 
-def publish_changelog(updates: DataFrame, path: str, partitions: int = 3) -> None:
-    """Write the changelog to a log folder (idempotent per record)."""
-    write_log(changelog_log(updates, partitions), path)
+def publish_changelog(updates: DataFrame, path: str, partitions: int = 3, topic: str = "words_counted") -> None:
+    """Add the changelog's new updates to a log; a word's count goes on from the one it has there."""
+    records = changelog_records(updates)
+    stored = read_derived(records, path)
+    if stored is not None:
+        known = stored.groupBy(utf8_text("key").alias("word")).agg(F.count(F.lit(1)).alias("_known"))
+        place = F.struct("partition", "offset", "position").alias("source")
+        new = unpublished(updates.select(place, "word"), path).select("source.*", "word")
+        counted = changelog(new).join(known, "word", "left")
+        records = changelog_records(counted.withColumn("count", F.col("count") + F.coalesce("_known", F.lit(0))))
+    append_records(records, path, topic, partitions, changelog_blocks())
 
 
 def publish_word_counts(counts: DataFrame, path: str) -> None:
