@@ -132,12 +132,13 @@ def test_range_coder_round_trip(size):
             rangecoder.decode(blocks, [checksums[0] ^ 1, *checksums[1:]], size, ranges)
 
 
-def test_passages_match_a_plain_search(spark):
+@pytest.mark.parametrize("window", [4, 10, 12])
+def test_passages_match_a_plain_search(spark, window):
     texts = [prose(i, 200) for i in range(20)]
     items = [" ".join(texts[3].split()[40:70]), texts[5][:200], "not there at all " * 5, "song"]
     texts[7] += " " + items[0].upper()
     found = contamination.contamination(documents(spark, texts), spark.createDataFrame(
-        list(enumerate(items)), "item_id int, text string"))
+        list(enumerate(items)), "item_id int, text string"), window)
     got = {r["row"]: (r["n_hit"], list(r["items"])) for r in found.collect()}
 
     def cut(text):
@@ -148,7 +149,7 @@ def test_passages_match_a_plain_search(spark):
     for i, text in enumerate(texts):
         words, hit, which = cut(text), set(), set()
         for item_id, item in enumerate(map(cut, items)):
-            n = min(10, len(item))
+            n = min(window, len(item))
             windows = {tuple(item[k:k + n]) for k in range(len(item) - n + 1)}
             for at in range(len(words) - n + 1):
                 if tuple(words[at:at + n]) in windows:

@@ -52,14 +52,14 @@ def moved(at: str, slack: int) -> Column:
     return (F.explode(around) if slack else exact).alias("position")
 
 
-def find_passages(index: DataFrame, items: DataFrame, slack: int = 0) -> DataFrame:
-    """Where whole windows of the items (from ``item_words``) occur: ``row``, ``item_id``, ``first``, ``last``.
+def find_passages(index: DataFrame, items: DataFrame, slack: int = 0, window: int = WINDOW) -> DataFrame:
+    """Where whole windows of the items (from ``item_words``, same ``window``) occur: ``row``, ``item_id``, ``first``, ``last``.
 
     With ``slack`` above 0 a word may stand that many places before or after
     its exact one, which finds near quotes as well.
     """
     counted = items.join(index.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word", "left")
-    ahead = Window.partitionBy("item", "span").orderBy("at").rowsBetween(0, WINDOW - 1)
+    ahead = Window.partitionBy("item", "span").orderBy("at").rowsBetween(0, window - 1)
     rarest = F.slice(F.array_sort(F.collect_list(F.struct("n", "at", "word")).over(ahead)), 1, RAREST)
     windows = counted.select("*", F.count("n").over(ahead).alias("present"), rarest.alias("rarest"))
     anchors = stored(windows.where("present = span AND at + span <= size").select(
@@ -94,7 +94,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     """``row``, ``n_hit`` and ``items`` (sorted ids) of the documents that hold benchmark passages."""
     items = stored(item_words(benchmark, window), "item_words")
     index = build_index(docs, stored(items.select("word").distinct(), "vocabulary"))
-    found = stored(find_passages(index, items), "passages")
+    found = stored(find_passages(index, items, window=window), "passages")
     order = Window.partitionBy("row").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.col("last") - F.greatest(F.col("first") - 1, F.max("last").over(order))
     return found.withColumn("fresh", F.greatest(fresh, F.lit(0))).groupBy("row").agg(
