@@ -14,7 +14,7 @@ from tidelog.plans import entities, records, status, words
 from tidelog.plans.common import ALL_LOGS
 from tidelog.sources.logs import ENVELOPE, read_log_stream
 from tidelog.streaming import jobs as J
-from tidelog.streaming.sinks import new_records
+from tidelog.streaming.tables import new_records
 
 
 def split_into_files(spark, source, folder, parts):

@@ -27,9 +27,6 @@ from pyspark.sql import functions as F
 
 _US = 1_000_000
 
-# Settings a streaming full outer band join must run with (see stream_band_join).
-STREAM_FULL_JOIN_CONF = {"spark.sql.exchange.reuse": "false"}
-
 
 def _band(lt: Column, rt: Column, distance_s: float) -> Column:
     d = F.expr(f"INTERVAL {int(distance_s * _US)} MICROSECONDS")
@@ -99,11 +96,9 @@ def stream_band_join(left: DataFrame, right: DataFrame, left_key: str, right_key
     As in batch, the equi-join key is (key, time bucket), so a new record
     only probes buffered records of its key that are close in time, however
     hot the key is.  Unmatched rows are emitted once the watermark passes
-    their band.  For a full outer join the unmatched right rows come from a
-    second join with the roles of home and copied buckets reversed, so each
-    is emitted once.  Run a full outer join with ``spark.sql.exchange.reuse``
-    off (see ``STREAM_FULL_JOIN_CONF``): Spark does not carry the watermark
-    into a branch whose input exchange is reused from the other branch.
+    their band.  A full outer join emits a right record for each of its
+    buckets in which it has no match, with their number in ``copies``; pass
+    what it gives through :func:`settle_unmatched`.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -121,16 +116,21 @@ def stream_band_join(left: DataFrame, right: DataFrame, left_key: str, right_key
 
     l_home = lw.withColumn(lb, _home_bucket(F.col(left_time), width_us))
     r_copies = rw.withColumn(rb, _band_buckets(F.col(right_time), distance_us, width_us))
-    kind = "inner" if how == "inner" else "left_outer"
-    joined = l_home.join(r_copies, cond(l_home, r_copies), kind).drop(lb, rb)
-    if how != "full":
-        return joined
-    # this join only finds right records without a partner: the left side
-    # needs just its key and time, which keeps that join's state small
-    l_copies = lw.select(left_key, left_time).withColumn(
-        lb, _band_buckets(F.col(left_time), distance_us, width_us))
-    r_home = rw.withColumn(rb, _home_bucket(F.col(right_time), width_us))
-    right_only = (l_copies.join(r_home, cond(l_copies, r_home), "right_outer")
-                  .where(l_copies[left_time].isNull())
-                  .select(*[F.col(c) for c in right.columns]))
-    return joined.unionByName(right_only, allowMissingColumns=True)
+    if how == "full":
+        bounds = [F.floor((F.unix_micros(right_time) + d) / width_us) for d in (-distance_us, distance_us)]
+        r_copies = r_copies.withColumn("copies", (bounds[1] - bounds[0] + 1).cast("int"))
+    kind = {"inner": "inner", "left": "left_outer", "full": "full_outer"}[how]
+    return l_home.join(r_copies, cond(l_home, r_copies), kind).drop(lb, rb)
+
+
+def settle_unmatched(joined: DataFrame, left_id: str) -> DataFrame:
+    """Rows of a streaming full outer join, with each unmatched right record once.
+
+    A right record has no match if it has none in any of its buckets.  State
+    for all its buckets ends with the same watermark, so what they emit comes
+    together; ``joined`` must hold whole micro-batches.
+    """
+    matched = F.col(left_id).isNotNull()
+    alone = joined.where(~matched)
+    alone = alone.groupBy(*joined.columns).agg(F.count(F.lit(1)).alias("_found")).where(F.col("_found") == F.col("copies"))
+    return joined.where(matched).unionByName(alone.drop("_found")).drop("copies")

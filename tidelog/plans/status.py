@@ -87,15 +87,15 @@ def join_side(log: DataFrame, prefix: str) -> DataFrame:
                        F.col("offset").alias(f"{prefix}_offset"))
 
 
-def shape_join(joined: DataFrame) -> DataFrame:
-    """The joined record: key, payload keys and statuses, later timestamp, ids."""
+def shape_join(joined: DataFrame, *extra: str) -> DataFrame:
+    """The joined record: key, payload keys and statuses, later timestamp, ids, and any ``extra`` columns."""
     return joined.select(
         F.coalesce("l_rkey", "r_rkey").alias("key"),
         F.col("l_pkey").alias("key1"), F.col("r_pkey").alias("key2"),
         F.col("l_status").alias("statusA"), F.col("r_status").alias("statusB"),
         F.greatest("l_ts", "r_ts").alias("timestamp"),
         F.col("l_partition").alias("left_partition"), F.col("l_offset").alias("left_offset"),
-        F.col("r_partition").alias("right_partition"), F.col("r_offset").alias("right_offset"))
+        F.col("r_partition").alias("right_partition"), F.col("r_offset").alias("right_offset"), *extra)
 
 
 def status_join(left_log: DataFrame, right_log: DataFrame, distance_s: float, how: str) -> DataFrame:

@@ -15,36 +15,41 @@ Jobs take these options by name (the joins read two logs, so no ``source``):
 
 Records are told apart by topic, partition and offset, and copies count once,
 whatever batch brings them.  Jobs that store records compare a batch with what
-is stored; jobs that store totals note the ids they have seen in a table of
-their own.  Windows and joins, which have a watermark, leave it to Spark.
+is stored; jobs that store totals mark the offsets they have seen in a table of
+their own.  Joins, which have a watermark, leave it to Spark.
+
+Counting jobs keep a table (``table``), whose changes can be read batch by
+batch, and publish each batch's changed counts to a log (``changed``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.functions.codec import int32_from_bytes, utf8_text
-from tidelog.functions.json import DECODED, MALFORMED, decode_json, with_decoded
+from tidelog.functions.codec import int32_from_bytes, int64_to_bytes, utf8_text
+from tidelog.functions.json import DECODED, encode_json, with_decoded
 from tidelog.functions.time import instant
 from tidelog.operators.aggregates import latest_per_key, offset_block
-from tidelog.operators.joins import STREAM_FULL_JOIN_CONF, stream_band_join
-from tidelog.operators.records import distinct_stream_records
+from tidelog.operators.joins import settle_unmatched, stream_band_join
+from tidelog.operators.records import distinct_records, distinct_stream_records
+from tidelog.operators.windows import is_late, tag_windows, window_counts, with_stream_time
 from tidelog.plans import entities as E
 from tidelog.plans import records as R
 from tidelog.plans import status as S
+from tidelog.plans import ticks as K
 from tidelog.plans import words as W
 from tidelog.plans.common import (ALL_LOGS, ENTITY_LOG, RECORD_LOG, STATUS_FEED_A, STATUS_FEED_B, STATUS_LOG_A,
                                   STATUS_LOG_B, TEXT_LOG, TICK_LOG, log_path)
 from tidelog.session import session_conf, shared_dir
-from tidelog.sources.logs import ENVELOPE, ROWS_PER_FILE, read_log, read_log_stream
-from tidelog.streaming.sinks import (append_files, append_new, each_batch, hashed_part, merge_batch, new_records,
-                                     read_keyed_table, run)
+from tidelog.sources.logs import ENVELOPE, ROWS_PER_FILE, log_exists, read_log, read_log_stream
+from tidelog.streaming.sinks import append_files, append_new, append_records, each_batch, run
+from tidelog.streaming.tables import merge_batch, new_records, read_table
 
 STATE_PARTITIONS = 16
 
@@ -68,22 +73,31 @@ def _run_batches(spark: SparkSession, log: str, work: str, handle: Callable[[Dat
 
 # -- counts ------------------------------------------------------------------
 
-def _run_counts(spark: SparkSession, log: str, count: Callable[[DataFrame], DataFrame], key: str, kind: str,
-                work: str, **options) -> DataFrame:
-    """Add the counts of each batch's new records to a table keyed by ``key``."""
-    def add(batch: DataFrame, batch_id: int) -> None:
-        counts = count(new_records(batch, f"{work}/seen", batch_id))
-        merge_batch(counts, f"{work}/table", batch_id, lambda rows: rows.groupBy(key).agg(F.sum("count").alias("count")),
-                    hashed_part(key))
+def add_counts(counts: DataFrame, work: str, batch_id: int, topic: str, key: Column, timestamp: Column | None = None) -> None:
+    """Add a batch's ``counts`` to the table under ``work`` and publish the new totals.
 
-    _run_batches(spark, log, work, add, **options)
-    return read_keyed_table(spark, f"{work}/table", f"{key} {kind}, count bigint")
+    A total's record has ``key`` as its key, the count as an 8-byte big-endian
+    integer and, unless it is given, the epoch as its ``timestamp``.
+    """
+    keys = [c for c in counts.columns if c != "count"]
+    changed = merge_batch(counts, f"{work}/table", batch_id, keys, lambda rows: rows.groupBy(*keys).agg(F.sum("count").alias("count")))
+    append_records(changed.select(key.cast("binary").alias("key"), int64_to_bytes("count").alias("value"),
+                                  (F.timestamp_millis(F.lit(0)) if timestamp is None else timestamp).alias("timestamp"),
+                                  F.struct(*changed.columns).alias("source")), f"{work}/changed", batch_id, topic)
+
+
+def _run_counts(spark: SparkSession, log: str, count: Callable[[DataFrame], DataFrame], key: str, kind: str, topic: str,
+                work: str, **options) -> DataFrame:
+    """Keep counts by ``key`` current, counting each batch's new records."""
+    _run_batches(spark, log, work, lambda batch, batch_id: add_counts(
+        count(new_records(batch, f"{work}/seen", batch_id)), work, batch_id, topic, F.col(key)), **options)
+    return read_table(spark, f"{work}/table", f"{key} {kind}, count bigint", [key])
 
 
 def run_word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
     """Word counts over the text log, kept current batch by batch."""
     return _run_counts(spark, log_path(data_dir, TEXT_LOG), lambda log: W.count_words(W.tokens(log)), "word", "string",
-                       work or shared_dir(spark, "word_count_stream"), **options)
+                       "words_counted", work or shared_dir(spark, "word_count_stream"), **options)
 
 
 def run_word_count_upsert_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
@@ -94,82 +108,106 @@ def run_word_count_upsert_stream(spark: SparkSession, data_dir: str, work: str |
 def run_count_by_key_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
     """Per-key counts over the entity log, kept current batch by batch."""
     return _run_counts(spark, log_path(data_dir, ENTITY_LOG), lambda log: E.count_by(E.live_records(log), "key"), "key",
-                       "binary", work or shared_dir(spark, "count_by_key_stream"), **options)
+                       "binary", "entities_counted", work or shared_dir(spark, "count_by_key_stream"), **options)
 
 
 # -- compaction ---------------------------------------------------------------
 
+LATEST = "partition int, key binary, offset bigint, timestamp timestamp, value binary"
+
+
 def merge_latest(batch: DataFrame, batch_id: int, path: str) -> None:
     """Merge a batch into the entity table: the highest offset wins, a tombstone deletes its key.
 
-    Deleted keys lie in folders of their own with the offset of their
-    tombstone, so an older record that comes later doesn't bring them back.
+    The table keeps tombstones, so an older record that comes later doesn't
+    bring a deleted key back.
     """
-    def newest(rows: DataFrame) -> DataFrame:
-        latest = latest_per_key(rows, ["partition", "key"], "offset", ["timestamp", "value"])
-        return latest.withColumn("deleted", F.col("value").isNull())
-
-    merge_batch(newest(E.compact_batch(batch)), path, batch_id, newest, hashed_part("partition", "key"), ["deleted"])
+    merge_batch(E.compact_batch(batch), path, batch_id, ["partition", "key"],
+                lambda rows: latest_per_key(rows, ["partition", "key"], "offset", ["timestamp", "value"]))
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """The entity table that ``merge_latest`` keeps."""
-    rows = read_keyed_table(spark, path, "partition int, key binary, offset bigint, timestamp timestamp, value binary, deleted boolean")
-    return rows.where(~F.col("deleted")).drop("deleted")
+    return read_table(spark, path, LATEST, ["partition", "key"]).where(F.col("value").isNotNull())
 
 
 def run_latest_by_key_upsert_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
     """The current entity table, merged batch by batch from the log stream."""
     work = work or shared_dir(spark, "latest_by_key_upsert")
-    _run_batches(spark, log_path(data_dir, ENTITY_LOG), work, partial(merge_latest, path=f"{work}/table"), **options)
+    _run_batches(spark, log_path(data_dir, ENTITY_LOG), work,
+                 lambda batch, batch_id: merge_latest(batch, batch_id, f"{work}/table"), **options)
     return read_latest(spark, f"{work}/table")
 
 
 # -- per-record maps -----------------------------------------------------------
 
-def _run_append(spark: SparkSession, log: str, build: Callable[[DataFrame], DataFrame], work: str, **options) -> DataFrame:
-    """Store what ``build`` makes of each record, once per record."""
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = build(batch).withColumn("block", offset_block("offset", ROWS_PER_FILE))
-        append_new(rows, f"{work}/out", ["partition", "offset"], ["block"])
-
-    _run_batches(spark, log, work, append, **options)
-    return spark.read.parquet(f"{work}/out").drop("block")
+def _append(rows: DataFrame, path: str) -> None:
+    """Store rows that come from one record each, once per record."""
+    append_new(rows.withColumn("block", offset_block("offset", ROWS_PER_FILE)), path, ["partition", "offset"], ["block"])
 
 
-def decode_records(log: DataFrame) -> DataFrame:
-    """Typed rows and quarantined records together, told apart by ``kind``; tombstones go."""
-    d = with_decoded(log, "value", E.IMPRESSION).where(F.col("_d.status").isin(DECODED, MALFORMED))
-    malformed = F.col("_d.status") == MALFORMED
-    return d.select(F.when(malformed, "quarantine").otherwise("decoded").alias("kind"), "partition", "offset",
-                    *[F.col(f"_d.data.{c}").alias(c) for c in E.IMPRESSION_FIELDS],
-                    "key", F.when(malformed, utf8_text("value")).alias("raw"))
+def _appended(spark: SparkSession, path: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``_append`` has stored at ``path`` of the rows that ``build`` makes; none before the first."""
+    empty = build(spark.createDataFrame([], ENVELOPE))
+    if not log_exists(spark, path):
+        return spark.createDataFrame([], empty.schema)
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
 
 
 def run_json_decode_stream(spark: SparkSession, data_dir: str, work: str | None = None, part: str = "decoded",
                            **options) -> DataFrame:
-    """Typed rows (``part='decoded'``) or quarantined records (``'quarantine'``)."""
-    rows = _run_append(spark, log_path(data_dir, ENTITY_LOG), decode_records,
-                       work or shared_dir(spark, "json_decode_stream"), **options).where(F.col("kind") == part)
-    return rows.select("partition", "offset", *(E.IMPRESSION_FIELDS if part == "decoded" else ["key", "raw"]))
+    """Typed rows (``part='decoded'``) or quarantined records (``'quarantine'``), each in a table of its own."""
+    work = work or shared_dir(spark, "json_decode_stream")
+    tables = {"decoded": lambda log: E.impressions(log).select("partition", "offset", *E.IMPRESSION_FIELDS), "quarantine": E.quarantine}
+
+    def decode(batch: DataFrame, batch_id: int) -> None:
+        for name, build in tables.items():
+            _append(build(batch), f"{work}/{name}")
+
+    _run_batches(spark, log_path(data_dir, ENTITY_LOG), work, decode, **options)
+    return _appended(spark, f"{work}/{part}", tables[part])
 
 
 def run_tombstone_audit_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
     """Tombstone audit of the entity log as a stream."""
-    return _run_append(spark, log_path(data_dir, ENTITY_LOG), E.audit_tombstones,
-                       work or shared_dir(spark, "tombstone_audit_stream"), **options)
+    work = work or shared_dir(spark, "tombstone_audit_stream")
+    _run_batches(spark, log_path(data_dir, ENTITY_LOG), work,
+                 lambda batch, _: _append(E.audit_tombstones(batch), f"{work}/out"), **options)
+    return _appended(spark, f"{work}/out", E.audit_tombstones)
 
 
 def run_replay_stream(spark: SparkSession, data_dir: str, at: str = E.SEEK_AT, work: str | None = None,
-                      **options) -> DataFrame:
+                      source: DataFrame | None = None, **options) -> DataFrame:
     """Replay as a stream: each partition's records from its first one stamped at or after ``at``.
 
-    A record that comes late can move that start back, so earlier records are
-    stored as well and the start is found on reading.
+    Only records from that start on are stored.  In a log whose files come out
+    of order a later file can move a start back; what earlier batches left out
+    is then read from the log again.  A given ``source`` must bring the
+    records of a partition in order.
     """
-    stored = _run_append(spark, log_path(data_dir, ENTITY_LOG), lambda log: log.select(*[f.name for f in ENVELOPE]),
-                         work or shared_dir(spark, "replay_stream"), **options)
-    return E.replay(stored, instant(at))
+    work, log = work or shared_dir(spark, "replay_stream"), log_path(data_dir, ENTITY_LOG)
+    places = "partition int, start bigint, end bigint"
+
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        known = read_table(spark, f"{work}/starts", places, ["partition"], batch_id).alias("k")
+        found = batch.groupBy("partition").agg(F.min(F.when(F.col("timestamp") >= instant(at), F.col("offset"))).alias("start"),
+                                               F.max("offset").alias("end")).alias("f")
+        starts = found.join(known, "partition", "left").select(
+            "partition", F.least("k.start", "f.start").alias("start"), F.greatest("k.end", "f.end").alias("end"),
+            # Records from the new start up to the old one, or to the last one seen, were left out so far.
+            F.least(F.col("k.start") - 1, "k.end").alias("left_out")).where("start IS NOT NULL OR end IS NOT NULL").persist()
+        rows = batch.join(starts, "partition").where(F.col("offset") >= F.col("start"))
+        back = starts.where(F.col("start") <= F.col("left_out"))
+        if source is None and not back.isEmpty():
+            missed = read_log(spark, log, verify=False).join(back, "partition").where(F.col("offset").between(F.col("start"), F.col("left_out")))
+            rows = rows.unionByName(missed)
+        _append(rows.select(*ENVELOPE.names), f"{work}/out")
+        merge_batch(starts.drop("left_out"), f"{work}/starts", batch_id, ["partition"],
+                    lambda rows: rows.groupBy("partition").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+        starts.unpersist()
+
+    _run_batches(spark, log, work, replay, source=source, **options)
+    return _appended(spark, f"{work}/out", lambda rows: rows.select("key", "value", "partition", "offset", "timestamp"))
 
 
 def run_map_upper_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
@@ -213,44 +251,41 @@ def run_topic_archive_stream(spark: SparkSession, data_dir: str, work: str | Non
 
 # -- windows -------------------------------------------------------------------
 
-def tick_window_count_stream(log: DataFrame, grace_s: float = 0, size: str = "10 seconds") -> DataFrame:
-    """Ticks per tumbling window; windows close when the watermark passes end + grace.
+def accepted_ticks(records: DataFrame, clock: DataFrame, grace_s: float) -> DataFrame:
+    """Counts per window of a batch's ticks that are not late.
 
-    The watermark is Spark's: the highest event time seen in earlier batches
-    minus the grace, across all partitions.
+    ``clock`` has the stream time of every partition before the batch, so each
+    tick is judged by all that its partition had delivered up to it.
     """
-    watermarked = log.withWatermark("timestamp", f"{int(grace_s * 1000)} milliseconds")
-    recs = distinct_stream_records(watermarked, with_event_time=True).where(F.col("value").isNotNull())
-    return (recs.groupBy(F.window("timestamp", size).alias("window"))
-            .agg(F.count(F.lit(1)).alias("count"))
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "count"))
+    timed = with_stream_time(distinct_records(records.where(F.col("value").isNotNull()), "timestamp"))
+    timed = timed.join(clock.withColumnRenamed("time", "before"), "partition", "left").withColumn("stream_time", F.greatest("stream_time", "before"))
+    return window_counts(tag_windows(timed, K.WINDOW_MS).withColumn("late", is_late(grace_ms=int(grace_s * 1000))), "late")
 
 
-def _run_ticks(spark: SparkSession, data_dir: str, grace_s: float, work: str, source: DataFrame | None = None,
-               max_files: int | None = None, trigger: dict | None = None, state_partitions: int | None = None) -> DataFrame:
-    """Keep a table of window counts in which a batch rewrites only the days it touches."""
-    day = F.floor(F.unix_seconds("window_start") / 86_400)
+def _run_ticks(spark: SparkSession, data_dir: str, grace_s: float, work: str, topic: str, **options) -> DataFrame:
+    """Keep window counts current; batches must bring a partition's records in order of their offsets."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = new_records(batch, f"{work}/seen", batch_id)
+        clock = read_table(spark, f"{work}/clock", "partition int, time timestamp", ["partition"], batch_id)
+        add_counts(accepted_ticks(new, clock, grace_s), work, batch_id, topic, F.unix_millis("window_start").cast("string"), F.col("window_start"))
+        latest = new.where(F.col("value").isNotNull()).groupBy("partition").agg(F.max("timestamp").alias("time"))
+        merge_batch(latest, f"{work}/clock", batch_id, ["partition"], lambda rows: rows.groupBy("partition").agg(F.max("time").alias("time")),
+                    keep_changes=False)
 
-    def highest(rows: DataFrame) -> DataFrame:  # a window's count only grows
-        return rows.groupBy("window_start", "window_end").agg(F.max("count").alias("count"))
-
-    if source is None:
-        source = read_log_stream(spark, log_path(data_dir, TICK_LOG), max_files_per_trigger=max_files)
-    with stream_conf(spark, state_partitions):
-        run(each_batch(tick_window_count_stream(source, grace_s),
-                       lambda batch, batch_id: merge_batch(batch, f"{work}/table", batch_id, highest, day),
-                       f"{work}/checkpoint", "update", trigger))
-    return read_keyed_table(spark, f"{work}/table", "window_start timestamp, window_end timestamp, count bigint")
+    _run_batches(spark, log_path(data_dir, TICK_LOG), work, add, **options)
+    return read_table(spark, f"{work}/table", "window_start timestamp, window_end timestamp, count bigint", ["window_start", "window_end"])
 
 
 def run_tick_window_count_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
     """Ticks per 10-second window as a stream, no grace."""
-    return _run_ticks(spark, data_dir, 0, work or shared_dir(spark, "tick_window_count_stream"), **options)
+    return _run_ticks(spark, data_dir, 0, work or shared_dir(spark, "tick_window_count_stream"),
+                      "ticks_counted", **options)
 
 
 def run_tick_window_count_grace_stream(spark: SparkSession, data_dir: str, work: str | None = None, **options) -> DataFrame:
     """Ticks per 10-second window as a stream, 10-second grace."""
-    return _run_ticks(spark, data_dir, 10, work or shared_dir(spark, "tick_window_count_grace_stream"), **options)
+    return _run_ticks(spark, data_dir, 10, work or shared_dir(spark, "tick_window_count_grace_stream"),
+                      "ticks_counted", **options)
 
 
 # -- joins ---------------------------------------------------------------------
@@ -276,33 +311,40 @@ def end_of_input_marker(spark: SparkSession, path: str, topic: str, offset_day:
 
 def status_join_stream(left: DataFrame, right: DataFrame, distance_s: float, how: str,
                        max_lateness_s: float = MAX_LATENESS_S) -> DataFrame:
-    """Status logs joined on record key within ``distance_s``, with bounded state."""
+    """Status logs joined on record key within ``distance_s``, with bounded state.
+
+    The rows of a full join still need ``settle_unmatched``.
+    """
     delay = f"{int((max_lateness_s + 2 * distance_s) * 1000)} milliseconds"
 
     def side(log: DataFrame, prefix: str) -> DataFrame:
-        w = log.withWatermark("timestamp", delay)
-        recs = distinct_stream_records(w, with_event_time=True)
-        d = recs.select("partition", "offset", "timestamp", int32_from_bytes("key").alias("rkey"),
-                        decode_json(F.col("value"), S.STATUS).alias("_d"))
-        kept = d.where(F.col("rkey").isNotNull() & (F.col("_d.status") == DECODED))
-        return kept.select(F.col("rkey").alias(f"{prefix}_rkey"),
-                           F.col("_d.data.key").alias(f"{prefix}_pkey"),
-                           F.col("_d.data.status").alias(f"{prefix}_status"),
+        d = with_decoded(log.withWatermark("timestamp", delay).withColumn("rkey", int32_from_bytes("key")), "value", S.STATUS)
+        kept = d.where(F.col("rkey").isNotNull() & (F.col("_d.status") == DECODED)).select(
+            "topic", "partition", "offset", "timestamp", "rkey", "_d.data")
+        recs = distinct_stream_records(kept, with_event_time=True)
+        return recs.select(F.col("rkey").alias(f"{prefix}_rkey"),
+                           F.col("data.key").alias(f"{prefix}_pkey"),
+                           F.col("data.status").alias(f"{prefix}_status"),
                            F.col("timestamp").alias(f"{prefix}_ts"),
                            F.col("partition").alias(f"{prefix}_partition"),
                            F.col("offset").alias(f"{prefix}_offset"))
 
     joined = stream_band_join(side(left, "l"), side(right, "r"), "l_rkey", "r_rkey", "l_ts", "r_ts",
                               distance_s, how, set_watermarks=False)
-    return S.shape_join(joined)
+    return S.shape_join(joined, *(["copies"] if how == "full" else []))
 
 
 def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float, how: str,
                            labelled: bool = False, work: str | None = None,
                            left_source: str | None = None, right_source: str | None = None,
                            finish: bool | None = None, max_files: int | None = None, trigger: dict | None = None,
-                           state_partitions: int | None = None, arrivals: bool = False) -> DataFrame:
-    """Run a status join over both logs as streams and return the sink's rows.
+                           state_partitions: int | None = None, arrivals: bool = False,
+                           also: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Run a status join over both logs as streams and return the joined rows.
+
+    The join writes its rows to files.  A second stream reads them and appends
+    them to the output log (``log``), whose records keep their row as
+    ``source``.  ``also`` gets each of its batches of joined rows, too.
 
     The query reads each log plus a marker folder.  With ``finish`` an
     end-of-input marker goes to both marker folders after all input, so
@@ -335,20 +377,54 @@ def run_status_join_stream(spark: SparkSession, data_dir: str, distance_s: float
         # A record that is up to 20 minutes early moves the watermark ahead by as much.
         lateness = MAX_LATENESS_S * (2 if arrivals else 1)
         joined = status_join_stream(read(left_src, ends["left"]), read(right_src, ends["right"]), distance_s, how, lateness)
-        return append_files(joined, f"{work}/out", f"{work}/checkpoint", trigger)
+        return append_files(joined, f"{work}/joined", f"{work}/checkpoint", trigger)
+
+    def publish():
+        found = joined_schema(spark, how)
+        stream = read_log_stream(spark, f"{work}/joined", found)
+        return each_batch(stream, append, f"{work}/log_checkpoint", trigger=trigger)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = settle_unmatched(batch, "left_offset") if how == "full" else batch
+        records = S.labelled_records(S.label_join(rows)) if labelled else S.joined_records(rows)
+        append_records(records, f"{work}/log", batch_id, "status_labelled" if labelled else "status_joined")
+        if also:
+            also(rows, batch_id)
+
+    def run_both():
+        join = start()
+        if trigger and "availableNow" not in trigger and "once" not in trigger:  # both run until stopped
+            run(join, publish())
+        else:
+            run(join)
+            run(publish())
 
     one_batch = max_files is None
     if finish and one_batch:
         end_of_input_marker(spark, ends["left"], "status_a", 0)
         end_of_input_marker(spark, ends["right"], "status_b", 1)
-    with stream_conf(spark, state_partitions, STREAM_FULL_JOIN_CONF if how == "full" else {}):
-        run(start())
+    with stream_conf(spark, state_partitions):
+        run_both()
         if finish and not one_batch:
             end_of_input_marker(spark, ends["left"], "status_a", 0)
             end_of_input_marker(spark, ends["right"], "status_b", 1)
-            run(start())
-    out = spark.read.parquet(f"{work}/out").select(*S.JOIN_COLUMNS)
-    return S.label_join(out) if labelled else out
+            run_both()
+    source = T.StructType([f for f in joined_schema(spark, "inner")])
+    empty = spark.createDataFrame([], source)
+    source = (S.label_join(empty) if labelled else empty).schema
+    if not log_exists(spark, f"{work}/log"):
+        return spark.createDataFrame([], source)
+    log = T.StructType([*ENVELOPE, T.StructField("source", source)])
+    return read_log(spark, f"{work}/log", log, verify=False).select("source.*")
+
+
+def joined_schema(spark: SparkSession, how: str) -> T.StructType:
+    """Columns of the files that the streaming join writes."""
+    names = {"key": "int", "key1": "int", "key2": "int", "statusA": "string", "statusB": "string", "timestamp": "timestamp",
+             "left_partition": "int", "left_offset": "bigint", "right_partition": "int", "right_offset": "bigint"}
+    if how == "full":
+        names["copies"] = "int"
+    return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in names.items())).schema
 
 
 def _too_late():
@@ -397,3 +473,17 @@ def run_status_join_labelled_stream(spark: SparkSession, data_dir: str, work: st
                                     finish: bool | None = None, **options) -> DataFrame:
     """Streaming labelled left join of the status logs within 10 seconds."""
     return run_status_join_stream(spark, data_dir, 10, "left", labelled=True, work=work, finish=finish, **options)
+
+
+def run_status_pair_count_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                                 finish: bool | None = None, **options) -> DataFrame:
+    """Joined records within 30 seconds per combination of statuses, counted as they are published."""
+    finish = work is None if finish is None else finish
+    work = work or shared_dir(spark, "status_pair_count_stream")
+
+    def count(rows: DataFrame, batch_id: int) -> None:
+        pair = encode_json(F.struct("statusA", "statusB"), pretty=False)
+        add_counts(rows.groupBy("statusA", "statusB").agg(F.count(F.lit(1)).alias("count")), f"{work}/pairs", batch_id, "status_pairs", pair)
+
+    run_status_join_stream(spark, data_dir, 30, "inner", work=work, finish=finish, also=count, **options)
+    return read_table(spark, f"{work}/pairs/table", "statusA string, statusB string, count bigint", ["statusA", "statusB"])

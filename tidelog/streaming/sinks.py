@@ -1,34 +1,31 @@
 """Streaming sinks, written one micro-batch at a time.
 
-Each sink is safe to run again with the same batch after a failure, and none
-keeps record ids in Spark's state store:
+Each is safe to run again with the same batch after a failure, and none keeps
+record ids in Spark's state store:
 
 * ``append_new``: rows with an id, each stored once.  A batch is compared with
-  the stored rows of the folders it touches only.
-* ``merge_batch``: a table with one row per key.  A batch rewrites the parts of
-  the table that its keys fall into, as a new version; readers take the newest
-  version of every part.
-* ``new_records``: the records of a batch that no earlier batch brought, for
-  jobs that store totals instead of records.
-
-``append_files`` is Spark's own file sink, for streams that need no ids.
+  the stored rows of its own range only.
+* ``append_records``: derived records, which get their offsets here.
+
+Tables with a row per key are in ``tables``.  ``append_files`` is Spark's own
+file sink, for streams that need no ids.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidelog.operators.aggregates import offset_block
-from tidelog.sources.logs import RECORD_ID, ROWS_PER_FILE, log_exists
+from tidelog.operators.aggregates import assign_offsets
+from tidelog.operators.publishing import PARTITIONS
+from tidelog.sources.logs import ENVELOPE, log_exists, write_log
 
-# Parts of a keyed table.  It stays the same for a table's life.
-TABLE_PARTS = 16
+BATCH_OFFSETS = 1 << 32  # more than a micro-batch has records
+SPREAD = 64              # tasks that may number the records of one second
 
 
 def _trigger(writer, trigger: dict | None):
@@ -45,7 +42,8 @@ def each_batch(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoi
                output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
     """Hand each micro-batch and its number to ``handle``."""
     def stored_once(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # handlers read it more than once
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")  # handlers run batch jobs
+        batch.persist()  # and read it more than once
         try:
             handle(batch, batch_id)
         finally:
@@ -58,93 +56,43 @@ def each_batch(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoi
 def append_new(rows: DataFrame, path: str, ids: Sequence[str], folders: Sequence[str]) -> None:
     """Store the rows whose ``ids`` are not at ``path`` yet, in a folder per value of ``folders``.
 
-    ``folders`` are columns that equal ids share.  The last one should follow
-    the data's order (a day, a block of offsets): only its range in ``rows`` is
-    read back.
+    ``folders`` are columns that equal ids share.  The last ones of ``folders``
+    and ``ids`` should follow the data's order (a day, an offset): only their
+    range in ``rows`` is read back.
     """
     keys = list(dict.fromkeys([*folders, *ids]))
     fresh = rows.dropDuplicates(keys)
     if log_exists(rows.sparkSession, path):
-        low, high = rows.agg(F.min(folders[-1]), F.max(folders[-1])).first()
-        if low is None:
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        ordered = (folders[-1], ids[-1])
+        ends = rows.agg(*[end(c) for c in ordered for end in (F.min, F.max)]).first()
+        if ends[0] is None:
             return
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col(folders[-1]).between(low, high))
+        for c, low, high in zip(ordered, ends[::2], ends[1::2]):
+            stored = stored.where(F.col(c).between(low, high))
         fresh = fresh.join(stored.select(*keys), keys, "left_anti")
     fresh.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).parquet(path)
 
 
-def new_records(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """A batch's records without those of earlier batches; their ids are noted at ``path``.
+def append_records(records: DataFrame, path: str, batch_id: int, topic: str, partitions: int = PARTITIONS) -> None:
+    """Add a micro-batch's ``records`` (key, value, timestamp, ``source``) to the log at ``path``.
 
-    Ids noted by the same batch don't count, so a batch that is run again
-    gives the same records.
-    """
-    block = offset_block("offset", ROWS_PER_FILE)
-    seen = batch.select(*RECORD_ID, F.lit(batch_id).cast("bigint").alias("batch"), block.alias("block")).distinct()
-    fresh = batch
-    if log_exists(batch.sparkSession, path):
-        low, high = seen.agg(F.min("block"), F.max("block")).first()
-        earlier = (batch.sparkSession.read.schema(seen.schema).parquet(path)
-                   .where((F.col("batch") < batch_id) & F.col("block").between(low, high)))
-        fresh = batch.join(earlier.select(*RECORD_ID), list(RECORD_ID), "left_anti")
-    seen.hint("rebalance", "block").write.mode("append").partitionBy("block").parquet(path)
-    return fresh
-
-
-def merge_batch(rows: DataFrame, path: str, batch_id: int, combine: Callable[[DataFrame], DataFrame],
-                part: Column, folders: Sequence[str] = ()) -> None:
-    """Merge a micro-batch's rows into the keyed table at ``path``.
-
-    ``part`` tells which part of the table a row belongs to, from its key.
-    ``combine`` gets the touched parts and the new rows together and returns
-    one row per key, with the same columns.  Rows that differ in ``folders``
-    lie in folders of their own.
+    A key always has the same partition.  Offsets start anew with every batch,
+    above all earlier ones, so a batch that runs again gives the same records,
+    of which none is stored twice.
     """
-    spark = rows.sparkSession
-    new = rows.withColumn("part", part.cast("string"))
-    touched = {r["part"] for r in new.select("part").distinct().collect()}  # bounded by the table's parts
-    if not touched:
-        return
-    old = [folder for p, folder in _newest_parts(spark, path, batch_id).items() if p in touched]
-    if old:
-        rows = rows.unionByName(_read_parts(spark, path, old, rows.schema))
-    merged = combine(rows).withColumn("part", part.cast("string"))
-    merged.hint("rebalance", "part").write.partitionBy("part", *folders).parquet(
-        f"{path}/version={batch_id:012d}-{uuid.uuid4().hex[:8]}")
-
-
-def hashed_part(*keys: str, parts: int = TABLE_PARTS) -> Column:
-    """The part of a table for a key, by hash."""
-    return F.pmod(F.xxhash64(*keys), F.lit(parts))
-
-
-def read_keyed_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The current rows of a keyed table."""
-    parts = list(_newest_parts(spark, path).values())
-    return _read_parts(spark, path, parts, schema) if parts else spark.createDataFrame([], schema)
-
-
-def _read_parts(spark: SparkSession, path: str, parts: list[str], schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).option("basePath", path).parquet(*parts).drop("version", "part")
-
-
-def _newest_parts(spark: SparkSession, path: str, before: int | None = None) -> dict[str, str]:
-    """The folder of every part's newest complete version, of those older than batch ``before``."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    fs = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def found(pattern: str) -> list[tuple[str, str]]:
-        files = [s.getPath() for s in fs.globStatus(hadoop.Path(f"{path}/{pattern}")) or []]
-        return sorted((f.getParent().getName(), f.getName()) for f in files)
-
-    complete = {version for version, _ in found("version=*/_SUCCESS")}
-    return {name.removeprefix("part="): f"{path}/{version}/{name}" for version, name in found("version=*/part=*")
-            if version in complete and (before is None or int(version[8:20]) < before)}
-
-
-def run(query: StreamingQuery) -> None:
-    """Wait until a query has processed what is available or, with a repeating trigger, is stopped."""
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise err
+    spread = F.pmod(F.xxhash64("source"), F.lit(SPREAD))
+    placed = records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")).withColumn(
+        "_second", F.unix_seconds("timestamp")).withColumn("_spread", spread)
+    numbered = assign_offsets(placed, "partition", ["_second", "_spread", "timestamp", "source"], ["_second", "_spread"], "offset")
+    log = numbered.withColumns({"topic": F.lit(topic), "offset": F.col("offset") + batch_id * BATCH_OFFSETS})
+    write_log(log, path, schema=StructType([*ENVELOPE, records.schema["source"]]))
+
+
+def run(*queries: StreamingQuery) -> None:
+    """Wait until queries have processed what is available or, with a repeating trigger, are stopped."""
+    for query in queries:
+        query.awaitTermination()
+        err = query.exception()
+        if err is not None:
+            raise err
