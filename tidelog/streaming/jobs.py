@@ -11,7 +11,7 @@ Jobs take these options by name (the joins read two logs, so no ``source``):
 * ``max_files``: how many files a micro-batch may take;
 * ``trigger``: for example ``{"processingTime": "1 minute"}`` to keep running
   until stopped, instead of ending with the input available now;
-* ``state_partitions``, for windows and joins: see ``stream_conf``.
+* ``state_partitions``, for joins: see ``stream_conf``.
 
 Records are told apart by topic, partition and offset, and copies count once,
 whatever batch brings them.  Jobs that store records compare a batch with what
@@ -54,14 +54,22 @@ from tidelog.streaming.tables import merge_batch, new_records, read_table
 STATE_PARTITIONS = 16
 
 
-def stream_conf(spark: SparkSession, state_partitions: int | None = None, extra: dict[str, str] | None = None):
-    """Settings a streaming run starts with.
+# Join state on disk, in one store per partition for both sides.
+JOIN_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+
+def stream_conf(spark: SparkSession, state_partitions: int | None = None):
+    """Settings a streaming join starts with.
 
     A query's first run fixes its number of state partitions for good, so it is
     a setting of the job and doesn't follow the executors that happen to be
     there.  Large joins want more than the default.
     """
-    return session_conf(spark, {"spark.sql.shuffle.partitions": str(state_partitions or STATE_PARTITIONS), **(extra or {})})
+    return session_conf(spark, {"spark.sql.shuffle.partitions": str(state_partitions or STATE_PARTITIONS), **JOIN_STATE})
 
 
 def _run_batches(spark: SparkSession, log: str, work: str, handle: Callable[[DataFrame, int], None],
