@@ -20,6 +20,7 @@ import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelog.operators.publishing import append_records
 from tidelog.plans import entities, profile, records, sessions, status, ticks, versions, words
@@ -44,7 +45,8 @@ BATCH: dict[str, Callable[..., DataFrame]] = {
         ticks.window_key_projection, ticks.tick_window_count_by_key, words.top_words_per_day,
         entities.log_roundtrip, entities.log_conflicts, records.record_quarantine, status.status_quarantine_report,
         versions.entity_history, versions.entity_table_publish, versions.latest_by_key_compaction_stats,
-        profile.log_partition_profile, status.join_distance_report, sessions.device_sessions)
+        profile.log_partition_profile, status.join_distance_report, sessions.device_sessions,
+        profile.log_time_index, status.status_current_table, status.log_repartition, versions.entity_changes_between)
 }
 
 STREAMING: dict[str, Callable[..., DataFrame]] = {
@@ -66,6 +68,7 @@ STREAMING: dict[str, Callable[..., DataFrame]] = {
     "status_join_left_stream": jobs.run_status_join_left_stream,
     "status_join_outer_stream": jobs.run_status_join_outer_stream,
     "status_join_labelled_stream": jobs.run_status_join_labelled_stream,
+    "status_pair_count_stream": jobs.run_status_pair_count_stream,
 }
 
 
@@ -100,7 +103,9 @@ def publish(name: str, spark: SparkSession, data: str, out: str, params: dict) -
         append_records(as_records(result), f"{out}/log", name)
         for side in (STATUS_LOG_A, STATUS_LOG_B):
             write_log(status.status_quarantine(load_log(spark, data, side)), f"{out}/quarantine/{side}")
-    elif name == "status_log_decode":
+    elif name == "log_repartition":
+        write_log(result.withColumn("topic", F.lit(name)), out)
+    elif name in ("status_log_decode", "status_current_table"):
         result.write.parquet(f"{out}/rows")
         for side in (STATUS_LOG_A, STATUS_LOG_B):
             status.status_quarantine(load_log(spark, data, side)).write.parquet(f"{out}/quarantine/{side}")
@@ -142,7 +147,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job in STREAMING:
         if not args.work:
             parser.error("streaming jobs need --work")
-        if args.job.startswith("status_join"):
+        if args.job.startswith("status_"):
             params.setdefault("finish", False)  # a running join stays open unless told its input ended
         STREAMING[args.job](spark, args.data, work=args.work, **params)
     else:

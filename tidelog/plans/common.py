@@ -16,6 +16,7 @@ STATUS_FEED_A = "status_feed_a"
 STATUS_FEED_B = "status_feed_b"
 RECORD_LOG = "record_log"
 ALL_LOGS = (ENTITY_LOG, TEXT_LOG, STATUS_LOG_A, STATUS_LOG_B, TICK_LOG, RECORD_LOG)
+ALL_FEEDS = (STATUS_FEED_A, STATUS_FEED_B)
 
 
 def log_path(data_dir: str, name: str) -> str:

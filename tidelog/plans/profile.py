@@ -1,4 +1,4 @@
-"""What a replay should know beforehand about the partitions of every log."""
+"""What a replay should know beforehand about the partitions of every log, and where it starts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.plans.common import ALL_LOGS, load_log
+from tidelog.operators.replay import time_index
+from tidelog.plans.common import ALL_FEEDS, ALL_LOGS, load_log
 from tidelog.sources.logs import RECORD_ID
 
 
@@ -31,6 +32,31 @@ def log_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_partitions(reduce(DataFrame.unionByName, (load_log(spark, data_dir, t) for t in ALL_LOGS)))
 
 
+def log_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to start reading every partition of every log for a replay from any hour."""
+    logs = (load_log(spark, data_dir, t).select("topic", "partition", "offset", "timestamp") for t in ALL_LOGS + ALL_FEEDS)
+    return time_index(reduce(DataFrame.unionByName, logs))
+
+
+LOG_TIME_INDEX_SQL = """
+WITH logs AS (
+  SELECT topic, "partition", "offset", "timestamp" FROM entity_log
+  UNION ALL BY NAME SELECT topic, "partition", "offset", "timestamp" FROM text_lines
+  UNION ALL BY NAME SELECT topic, "partition", "offset", "timestamp" FROM status_log_a
+  UNION ALL BY NAME SELECT topic, "partition", "offset", "timestamp" FROM status_log_b
+  UNION ALL BY NAME SELECT topic, "partition", "offset", "timestamp" FROM tick_log
+  UNION ALL BY NAME SELECT topic, "partition", "offset", "timestamp" FROM record_log
+  UNION ALL BY NAME SELECT topic, "partition", "offset", "timestamp" FROM status_feed_a
+  UNION ALL BY NAME SELECT topic, "partition", "offset", "timestamp" FROM status_feed_b),
+firsts AS (
+  SELECT topic, "partition", date_trunc('hour', "timestamp") AS hour, min("offset") AS first
+  FROM logs GROUP BY ALL),
+found AS (
+  SELECT topic, "partition", hour, min(first) OVER (PARTITION BY topic, "partition" ORDER BY hour DESC) AS "offset" FROM firsts)
+SELECT DISTINCT f.topic, f."partition", f.hour, f."offset", l."timestamp"
+FROM found f JOIN logs l USING (topic, "partition", "offset")
+"""
+
 LOG_PARTITION_PROFILE_SQL = """
 WITH logs AS (
   SELECT * FROM entity_log UNION ALL BY NAME SELECT * FROM text_lines

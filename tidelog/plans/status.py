@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tidelog.functions.codec import int32_from_bytes, int32_to_bytes
 from tidelog.functions.json import DECODED, MALFORMED, TOMBSTONE, encode_json, with_decoded
 from tidelog.functions.time import window_end, window_start
+from tidelog.operators.aggregates import assign_offsets, offset_block
 from tidelog.operators.joins import band_join
 from tidelog.operators.records import by_record, distinct_records
 from tidelog.plans.common import STATUS_LOG_A, STATUS_LOG_B, load_log
@@ -188,6 +189,51 @@ def join_distance_report(spark: SparkSession, data_dir: str, distances_s: Sequen
     return compare_distances(*status_logs(spark, data_dir), distances_s)
 
 
+def current_statuses(left_log: DataFrame, right_log: DataFrame) -> DataFrame:
+    """Each key's latest status in both logs, side by side; null where a log has none or its latest is a tombstone.
+
+    The greatest timestamp, then partition, then offset is the latest.  Both
+    sides fold in one aggregation, and copies change nothing in it.
+    """
+    def latest(log: DataFrame, side: str) -> DataFrame:
+        d = with_decoded(log.withColumn("rkey", int32_from_bytes("key")), "value", STATUS)
+        kept = d.where(F.col("rkey").isNotNull() & F.col("_d.status").isin(DECODED, TOMBSTONE))
+        return kept.select(F.lit(side).alias("side"), F.col("rkey").alias("key"), F.struct(
+            "timestamp", "partition", "offset", (F.col("_d.status") == TOMBSTONE).alias("gone"), "_d.data.status").alias("record"))
+
+    rows = latest(left_log, "A").unionByName(latest(right_log, "B"))
+    newest = rows.groupBy("key").agg(*[F.max(F.when(F.col("side") == side, F.col("record"))).alias(side) for side in "AB"])
+    shown = {f"{name}{side}": F.when(~F.col(f"{side}.gone"), F.col(f"{side}.{field}"))
+             for side in "AB" for name, field in (("status", "status"), ("time", "timestamp"))}
+    table = newest.select("key", *[c.alias(name) for name, c in shown.items()])
+    return table.where(F.col("timeA").isNotNull() | F.col("timeB").isNotNull())
+
+
+def status_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current status of every key in both status logs."""
+    return current_statuses(*status_logs(spark, data_dir))
+
+
+def repartitioned(log: DataFrame, partitions: int) -> DataFrame:
+    """The log's records dealt anew into ``partitions`` by key, each with its old place.
+
+    Logs dealt into as many partitions line up by key.  Offsets follow the old
+    partition and offset, so records of a key keep their order; records
+    without a key are spread evenly.
+    """
+    moved = distinct_records(log, "key", "value", "timestamp").withColumnsRenamed({"partition": "source_partition", "offset": "source_offset"})
+    spread = F.coalesce(F.col("key"), F.encode(F.concat_ws("/", "source_partition", "source_offset"), "UTF-8"))
+    placed = moved.withColumn("partition", F.pmod(F.xxhash64(spread), F.lit(partitions)).cast("int"))
+    order = ["source_partition", "source_offset"]
+    numbered = assign_offsets(placed, "partition", order, ["source_partition", offset_block("source_offset")], "offset")
+    return numbered.select(*order, "partition", "offset", "key", "value", "timestamp")
+
+
+def log_repartition(spark: SparkSession, data_dir: str, partitions: int = 6) -> DataFrame:
+    """The first status log with as many partitions as the second has."""
+    return repartitioned(status_logs(spark, data_dir)[0], partitions)
+
+
 def joined_records(joined: DataFrame) -> DataFrame:
     """Joined rows as output records: 4-byte key, JSON value, row timestamp, and the row itself as ``source``."""
     value = encode_json(F.struct("key1", "key2", "statusA", "statusB"))
