@@ -3,6 +3,8 @@
 import os
 import random
 import re
+from datetime import datetime, timezone
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -109,14 +111,18 @@ def test_packing_is_gapless_and_tight():
     ends = (offset + lengths)[order]
     assert (offset[order][1:][same] == ends[:-1][same]).all() and (offset[order][1:][~same] == 0).all()
     assert ends.max() <= 2048 and sequence.max() + 1 <= 1.05 * lengths.sum() / 2048
+    before = sequence.max() + 1
+    packing.refill_emptiest(lengths, sequence, offset, 2048)
+    order = np.lexsort((offset, sequence))
+    ends, same = (offset + lengths)[order], np.diff(sequence[order]) == 0
+    assert (offset[order][1:][same] == ends[:-1][same]).all() and ends.max() <= 2048 and len(set(sequence)) <= before
     pieces = packing.cut(b"\1\0\0\0" * 5000, 2048)
     assert [(p, s, n) for p, s, n, _ in pieces] == [(0, 0, 904), (1, 904, 2048), (2, 2952, 2048)]
 
 
 def test_token_ids_equal_the_tokenizer(spark):
     plain = Tokenizer.from_str(read_vocabulary())
-    plain.encode_special_tokens = True
-    encoder = TokenIds(read_vocabulary(), max_cached=50)
+    encoder = TokenIds(read_vocabulary(), max_bytes=9000)
     for text in [*(prose(i, 100) for i in range(20)), "a  b\n\n c \t\x1c!\x1c! d'really  ", " x<|endoftext|> y²½3 é", "\n a", ""]:
         assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -167,20 +173,55 @@ def test_slack_finds_a_quote_with_an_extra_word(spark):
     assert not contamination.find_passages(index, items, slack=1).isEmpty()
 
 
-def test_audit_finds_exactly_the_damage(spark):
-    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://x/"), "id").alias("url"),
-                                     F.repeat(F.lit("body "), 50).alias("html"))
-    ours = warc.archive(pages).cache()
-    a, b, c = ours.select("file", "offset").orderBy("file", "offset").limit(3).collect()
+def capture_report(archive, replica):
+    """Counts of sound and damaged copies, and whether the contents agree, of every capture worth a look."""
+    def held(rows, i):
+        rows = [r for r in rows if r[0] == i]
+        sound = [r for r in rows if r[4] is not None and r[3] and r[3].lower() == sha256(r[4]).hexdigest()]
+        return len(sound), len(rows) - len(sound), {(r[1], r[2], bytes(r[4])) for r in sound}
+
+    for i in {r[0] for r in archive + replica}:
+        (a, b, ours), (c, d, theirs) = held(archive, i), held(replica, i)
+        if b or d or ours != theirs:
+            yield i, a, b, c, d, bool(ours) and ours == theirs
+
+
+@pytest.fixture(scope="module")
+def archives():
+    """Two archives with all kinds of damage, made up for the tests."""
+    noon = datetime(2026, 3, 5, 12, 0, 0, 123000, timezone.utc)
+
+    def copy(i, body=b"<p>%d</p>", url="http://x/", digest=None, time=noon):
+        body = body and body.replace(b"%d", b"%d" % i)
+        return i, url and f"{url}{i}", time, digest or sha256(body or b"").hexdigest(), body
+
+    ours = [copy(i) for i in range(0, 900, 3)] + [copy(3), copy(10**9), copy(7, b"\xff\r\n\r\n"), copy(8, b""), copy(9, url=None), copy(9, time=None)]
+    theirs = [copy(i) for i in range(0, 900, 3) if i != 30] + [copy(10**9), copy(7, b"\xff\r\n\r\n"), copy(8, b""), copy(9, url=None), copy(9, time=None)]
+    theirs[5], theirs[6] = copy(15, b"lost bytes"), copy(18, digest="0" * 64)
+    for side in (ours, theirs):  # two versions of one capture in both archives
+        side += [copy(600, b"other"), copy(601, None), (602, None, None, None, b"x"), copy(603, digest=sha256(b"<p>603</p>").hexdigest().upper())]
+    return ours, theirs
+
+
+CAPTURES = "record_id bigint, url string, captured timestamp, digest string, body binary"
+
+
+def test_audit_finds_exactly_the_damage(spark, archives):
+    ours, theirs = (spark.createDataFrame(rows, CAPTURES) for rows in archives)
+    found = {tuple(r) for r in warc.audit_replica(ours, theirs).collect()}
+    assert found == set(capture_report(*archives)) and len(found) > 4
+    assert {(r[0], *r[3:5], *r[1:3], r[5]) for r in map(tuple, warc.audit_replica(theirs, ours).collect())} == found
+    assert {r.record_id for r in warc.audit_replica(ours, ours).collect()} == {601, 602}
+    assert warc.audit_replica(ours.limit(0), ours.limit(0)).isEmpty()
 
-    def at(r):
-        return (F.col("file") == r["file"]) & (F.col("offset") == r["offset"])
 
-    theirs = ours.where(~at(a)).withColumn("data", F.when(at(b), F.lit(b"?")).otherwise(F.col("data")))
-    found = {(r["file"], r["offset"]): r["state"] for r in warc.audit_replica(ours, theirs).collect()}
-    assert found == {tuple(a): "missing", tuple(b): "changed"}
-    assert warc.audit_replica(theirs, ours).where("state = 'extra'").count() == 1
-    assert warc.audit_replica(ours, ours).isEmpty()
+def test_archives_as_warc_files(spark, archives, scratch):
+    for rows, name in zip(archives, ("a.warc", "b.parquet")):
+        table = spark.createDataFrame(rows, CAPTURES)
+        warc.write_warc(table, f"{scratch}/{name}") if name.endswith("warc") else table.write.parquet(f"{scratch}/{name}")
+    assert set(map(tuple, warc.read_warc(spark, f"{scratch}/a.warc").collect())) == set(map(tuple, spark.createDataFrame(archives[0], CAPTURES).collect()))
+    found = warc.replica_audit(spark, scratch, "a.warc", "b.parquet").collect()
+    assert {tuple(r) for r in found} == set(capture_report(*archives))
 
 
 def test_repeated_strings_match_a_plain_search(spark):
@@ -213,11 +254,36 @@ def test_piece_counts_match_greedy_search():
         assert counter.count_word(word) == n
 
 
-def test_later_runs_of_lines_go(spark):
+def without_repeated_runs(texts, length):
+    """Texts without runs of non-blank lines that an equal run precedes, by looking at every run."""
+    first = {}
+    for d, text in enumerate(texts):
+        if text is None:
+            yield d, None, 0
+            continue
+        parts = text.split("\n")
+        full = [i for i, line in enumerate(parts) if line.strip(" \t\r")]
+        gone, kept, last = set(), [], -1
+        for at in range(len(full) - length + 1):
+            place = first.setdefault(tuple(parts[i] for i in full[at:at + length]), (d, at))
+            if place[0] != d or place[1] + length <= at:
+                gone.update(range(at, at + length))
+        for i, line in enumerate(parts):
+            last += i in full
+            if last not in gone:
+                kept.append(line)
+        yield d, "\n".join(kept), len(parts) - len(kept)
+
+
+@pytest.mark.parametrize("length", [1, 3])
+def test_later_runs_of_lines_go(spark, length):
+    draw = random.Random(length)
+    texts = ["\n".join(draw.choice(["a", "b", "c", "A", "", " \t", "é", "long line"]) for _ in range(draw.randint(0, 25))) for _ in range(60)]
     run = "\n".join(f"line {i} " + prose(i, 8).replace("\n", " ") for i in range(8))
-    texts = ["first\n" + run + "\nend", "second\n" + run + "\ntail", "line 1 alone\nshort", run + "\n" + run]
-    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(documents(spark, texts)).collect()}
-    assert got == {0: texts[0], 1: "second\ntail", 2: texts[2], 3: ""}
+    texts += ["first\n" + run + "\nend", "second\n" + run + "\ntail", None, "", run + "\n\n" + run, "x\n" * 10]
+    docs = documents(spark, texts).withColumn("removed_lines", F.lit("mine"))
+    got = {tuple(r) for r in lines.drop_repeated_lines(docs, length, "gone").select("doc_id", "text", "gone").collect()}
+    assert got == set(without_repeated_runs(texts, length))
 
 
 def test_simhash_groups_match_all_pairs(spark):

@@ -3,7 +3,8 @@
 Sum-of-squares packing keeps, for every gap size, the number of open sequences
 with that gap, and puts each piece where the sum of the squared counts becomes
 smallest.  That keeps gaps of all sizes in stock, so later pieces find one that
-they fill exactly.
+they fill exactly.  The emptiest sequences of a group are packed once more at
+the end, by best fit.
 
 A document longer than a sequence is cut into full ones, the remainder first.
 A null text is an empty one and packs as its end id alone.
@@ -11,6 +12,7 @@ A null text is an empty one and packs as its end id alone.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from zlib import crc32
@@ -55,6 +57,24 @@ def sum_of_squares_pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
+def refill_emptiest(lengths: np.ndarray, sequence: np.ndarray, offset: np.ndarray, capacity: int, n: int = 400) -> None:
+    """Pack the ``n`` emptiest sequences again, each piece where it leaves the smallest gap, if that takes fewer."""
+    emptiest = np.argsort(np.bincount(sequence, weights=lengths), kind="stable")[:n]
+    pieces = np.flatnonzero(np.isin(sequence, emptiest))
+    gaps: list[tuple[int, int]] = []  # sorted, with the sequence
+    places, used = [], 0
+    for size in np.sort(-lengths[pieces]).tolist():
+        at = bisect_left(gaps, (-size, -1))
+        gap, chosen = gaps.pop(at) if at < len(gaps) else (capacity, used)
+        used += chosen == used
+        places.append((chosen, capacity - gap))
+        insort(gaps, (gap + size, chosen))
+    if used < len(emptiest):
+        order = pieces[np.argsort(-lengths[pieces], kind="stable")]
+        sequence[order] = emptiest[[chosen for chosen, _ in places]]
+        offset[order] = [at for _, at in places]
+
+
 def cut(ids: bytes, length: int) -> list[tuple[int, int, int, int]]:
     """``piece``, ``start``, ``length`` and ``ids_crc32`` for a document's packed ids."""
     n = len(ids) // 4
@@ -92,7 +112,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, group_pieces: int =
     dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
 
     def place(table: pa.Table) -> pa.Table:
-        sequence, offset = sum_of_squares_pack(table["length"].to_numpy(), capacity)
+        lengths = table["length"].to_numpy()
+        sequence, offset = sum_of_squares_pack(lengths, capacity)
+        refill_emptiest(lengths, sequence, offset, capacity)
         ids = table["pack_group"].to_numpy() * (1 << 32) + sequence
         return table.drop_columns("pack_group").append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offset))
 

@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = b"\0\0\0\0"
+PART = 1 << 16     # chunks of a long text that are looked up together
+ENTRY_BYTES = 180  # what a remembered chunk takes besides its characters and ids
 
 # Unicode's White_Space characters, as byte-level BPE splits on them.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -41,45 +43,57 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
 
 
 class TokenIds:
-    """Encodes texts with one tokenizer; strings of special tokens are plain text.
+    """Encodes texts with one tokenizer, as its own ``encode`` without special tokens added does.
 
-    ``max_cached`` bounds the chunks a worker remembers (about 200 bytes each).
+    A worker remembers chunks in two generations: a chunk that is met again
+    moves to the new one, and when that holds ``max_bytes`` the old one goes.
+    So frequent words stay.
     """
 
-    def __init__(self, vocabulary: str, max_cached: int = 550_000):
+    def __init__(self, vocabulary: str, max_bytes: int = 60 << 20):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.max_cached = max_cached
-        self.ids: dict[str, bytes] = {}
+        # Texts that hold a special token's string get that token, wherever it stands.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.max_bytes, self.size = max_bytes, 0
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text without an end id; none for null."""
-        chunks = CHUNK.findall(text or "")
-        return b"".join(self._encode(chunks[at:at + self.max_cached])
-                        for at in range(0, len(chunks), self.max_cached))
+        text = text or ""
+        if any(s in text for s in self.special):
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        chunks = CHUNK.findall(text)
+        return b"".join(self._encode(chunks[at:at + PART]) for at in range(0, len(chunks), PART))
 
     def _encode(self, chunks: list[str]) -> bytes:
-        found = list(map(self.ids.get, chunks))
+        found = list(map(self.new.get, chunks))
         if None in found:
-            self._learn({c for c, ids in zip(chunks, found) if ids is None}, chunks)
-            found = map(self.ids.__getitem__, chunks)
+            missing = self._remember({c for c, ids in zip(chunks, found) if ids is None})
+            found = [missing[c] if ids is None else ids for c, ids in zip(chunks, found)]
         return b"".join(found)
 
-    def _learn(self, new: set[str], chunks: list[str]) -> None:
-        known = self.ids
-        if len(known) + len(new) > self.max_cached:
-            known.clear()
-            new = set(chunks)
+    def _remember(self, chunks: set[str]) -> dict[str, bytes]:
+        """Ids of chunks that the new generation lacks."""
+        known = {c: self.old[c] for c in chunks if c in self.old}
         mixed = []
-        for chunk in new:
+        for chunk in chunks - known.keys():
             if (chunk[1:] if chunk[0] == " " else chunk).isalpha():  # one word: no splitting needed
-                pieces = self.tokenizer.model.tokenize(chunk.encode().decode("latin-1").translate(BYTE_SYMBOLS))
-                known[chunk] = pack(f"<{len(pieces)}I", *[p.id for p in pieces])
+                known[chunk] = _packed([p.id for p in self.tokenizer.model.tokenize(
+                    chunk.encode().decode("latin-1").translate(BYTE_SYMBOLS))])
             else:
                 mixed.append(chunk)
         for chunk, e in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
-            ids = e.ids
-            known[chunk] = pack(f"<{len(ids)}I", *ids)
+            known[chunk] = _packed(e.ids)
+        self.size += sum(ENTRY_BYTES + len(chunk) + len(ids) for chunk, ids in known.items())
+        if self.size > self.max_bytes:
+            self.old, self.new, self.size = self.new, {}, 0
+        self.new |= known
+        return known
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
