@@ -2,6 +2,12 @@
 
 Each stage takes what the one before it kept, from files, so a failed stage can
 be run again by itself.
+
+Documents need ``doc_id`` and ``text``; other columns, whatever their names, stay
+with them up to the last stage.  A null or blank text fails the quality rules.
+Documents that share an id or a text are documents of their own; of repeated
+rows, near dedup keeps all or none.  Ties go to the smaller id.  A table without
+rows gives one without rows.
 """
 
 from __future__ import annotations
@@ -25,9 +31,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that came before; documents with nothing left go."""
-    cut = drop_repeated_lines(docs).where(F.col("text").rlike(r"[^\t-\r ]"))
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, length).otherwise(F.col("n_chars"))).select(*docs.columns)
+    cut = drop_repeated_lines(docs, count=None).where(F.col("text").rlike(r"[^\t-\r ]"))
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
