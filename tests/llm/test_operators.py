@@ -173,6 +173,14 @@ def test_slack_finds_a_quote_with_an_extra_word(spark):
     assert not contamination.find_passages(index, items, slack=1).isEmpty()
 
 
+def test_more_languages_than_a_byte_counts(spark):
+    """Invented languages, each with words of its own."""
+    words = [[f"{a}{b}{c}{b}{a}" for c in "aeiou"] for a in "bcdfghjklmnpqrst" for b in "vwxyzaeiou"]
+    rows = [(" ".join(w * 4), f"l{i:03}") for i, w in enumerate(words)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.languages) == 160 and [lang for lang, _, _ in model.spans([t for t, _ in rows])] == [name for _, name in rows]
+
+
 def capture_report(archive, replica):
     """Counts of sound and damaged copies, and whether the contents agree, of every capture worth a look."""
     def held(rows, i):

@@ -127,8 +127,8 @@ class LanguageModel:
         sizes, start = sizes[order], (np.cumsum(sizes) - sizes)[order]
         steps = int(sizes[0]) if len(sizes) else 0
         active = np.searchsorted(-sizes, -np.arange(steps), "left")  # texts with more words than that
-        labels = np.zeros(len(scores), np.int8)
-        came_from = np.zeros(len(scores), np.int8)
+        labels = np.zeros(len(scores), np.int32)
+        came_from = np.zeros(len(scores), np.int32)
         stayed = np.ones(scores.shape, bool)
         best = np.zeros((n_texts, len(self.languages)), np.float32)
         for step in range(steps):
@@ -169,16 +169,15 @@ class LanguageModel:
                 for i, b in enumerate(best)]
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1500,
-          max_languages: int = 200) -> LanguageModel:
-    """Learn from about ``per_language`` labelled texts of each of the commonest languages.
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1500) -> LanguageModel:
+    """Learn from about ``per_language`` labelled texts of every language.
 
     The sample is drawn by a hash of the text.  Counts come back as at most one
     row per cell and language, whatever the size of the corpus.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     known = (labelled.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count()
-             .orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+             .collect())  # a row per language
     languages = sorted(r["lang"] for r in known)
     if not languages:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)))
