@@ -38,8 +38,23 @@ _PARSE_OPTIONS = {
 }
 
 
-def _parse_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
+# The value is parsed as an array's middle element, between two marks made from
+# its hash.  Text after the value, which the parser would ignore, then breaks the
+# array, makes it longer or parts it from a mark.
+_MARK = "_mark"
+
+
+def _parse(text: Column, schema: T.StructType) -> Column:
+    """``struct<items array, _corrupt_record>``: the value between its marks, in one parse."""
+    mark = F.concat(F.lit(f'{{"{_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    item = T.StructType([*schema.fields, T.StructField(_MARK, T.LongType())])
+    framed = T.StructType([T.StructField("items", T.ArrayType(item)), T.StructField(_CORRUPT, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}")),
+                       framed, _PARSE_OPTIONS)
+
+
+def _value(parsed: Column) -> Column:
+    return F.get(parsed.getField("items"), F.lit(1))
 
 
 # Text a string field has when the JSON held a number, boolean, object or
@@ -53,25 +68,22 @@ def _status(text: Column, parsed: Column, schema: T.StructType) -> Column:
     wrong_type = F.lit(False)
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
-            value = parsed.getField(f.name)
+            value = _value(parsed).getField(f.name)
             kind = F.schema_of_variant(F.variant_get(F.try_parse_json(text), f"$.{f.name}", "variant"))
             exact = F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
             wrong_type = wrong_type | F.when(value.rlike(_NON_STRING_LOOK), exact).otherwise(F.lit(False))
     is_tombstone = text.isNull() | (F.trim(text) == F.lit("null"))
-    # As an element of an array a single value adds one to its length; text after
-    # the value, which the parser would ignore, breaks the array or adds more.
-    single = F.lit(True)
-    for n in (1, 2):
-        length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0" * n + "]")))
-        single = single & F.coalesce(length == n + 1, F.lit(False))
-    is_malformed = ((F.trim(text) == F.lit("")) | parsed.isNull() | ~single
-                    | parsed.getField(_CORRUPT).isNotNull() | wrong_type)
+    items = parsed.getField("items")
+    framed = F.size(items) == 3
+    for end in (0, 2):
+        framed = framed & F.coalesce(F.get(items, F.lit(end)).getField(_MARK) == F.xxhash64(text), F.lit(False))
+    is_malformed = parsed.getField(_CORRUPT).isNotNull() | ~F.coalesce(framed, F.lit(False)) | wrong_type
     return F.when(is_tombstone, F.lit(TOMBSTONE)).when(is_malformed, F.lit(MALFORMED)).otherwise(F.lit(DECODED))
 
 
 def _decoded(status: Column, parsed: Column, schema: T.StructType) -> Column:
     """``struct<status, data>`` from a status and the parse."""
-    data = F.struct(*[parsed.getField(f.name).alias(f.name) for f in schema.fields])
+    data = F.struct(*[_value(parsed).getField(f.name).alias(f.name) for f in schema.fields])
     return F.struct(status.alias("status"), F.when(status == DECODED, data).alias("data"))
 
 
@@ -86,7 +98,7 @@ def decode_json(value: Column | str, schema: T.StructType, binary: bool = True)
     """
     raw = F.col(value) if isinstance(value, str) else value
     text = utf8_text(raw) if binary else raw
-    parsed = F.from_json(text, _parse_schema(schema), _PARSE_OPTIONS)
+    parsed = _parse(text, schema)
     return _decoded(_status(text, parsed, schema), parsed, schema)
 
 
@@ -100,8 +112,7 @@ def with_decoded(df: DataFrame, value: str, schema: T.StructType, name: str = "_
     """
     text = utf8_text(value) if binary else F.col(value)
     staged = (df.withColumn("_json_text", text)
-                .withColumn("_json_parsed", F.from_json(F.col("_json_text"), _parse_schema(schema),
-                                                        _PARSE_OPTIONS)))
+                .withColumn("_json_parsed", _parse(F.col("_json_text"), schema)))
     staged = staged.withColumn("_json_status", _status(F.col("_json_text"), F.col("_json_parsed"), schema))
     decoded = _decoded(F.col("_json_status"), F.col("_json_parsed"), schema)
     # Emitted through a one-element generator: a later filter on the status
