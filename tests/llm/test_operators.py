@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 from datetime import datetime, timezone
 from hashlib import sha256
 from itertools import combinations
@@ -103,6 +104,35 @@ def test_rule_ablation_counts_lone_failures(spark):
     assert quality.keep_good_documents(docs).columns == docs.columns
 
 
+def test_rule_effects_count_what_the_verdicts_say(spark, scratch):
+    texts = [prose(i, 20 + 5 * i) for i in range(12)] + ["too short", "a # b # c # d # e # f # g", "# # #", "SO LOUD " * 20, None]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    verdicts = quality.quality_verdicts(spark, scratch).collect()
+    effects = {(r["policy"], r["rule"]): r for r in quality.rule_effects(spark, scratch).collect()}
+    assert set(effects) == {(p, rule) for p, rules in quality.POLICIES.items() for rule in rules}
+    for (policy, rule), effect in effects.items():
+        failed = [r["failed_rules"] & quality.policy_mask(policy) for r in verdicts]
+        bit = 1 << list(quality.RULES).index(rule)
+        assert effect["n_failed"] == sum(f & bit > 0 for f in failed)
+        assert effect["n_failed_alone"] == sum(f == bit for f in failed)
+        assert effect["n_kept"] == failed.count(0)
+
+
+def test_quality_verdicts_match_a_plain_count(spark, scratch):
+    draw = random.Random(5)
+    texts = ["\n".join(draw.choice(["a b c d e f", "one # two", " \t", "", prose(draw.randrange(9), 12)])
+                       for _ in range(draw.randrange(9))) for _ in range(80)] + [None]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    for row in quality.quality_verdicts(spark, scratch).collect():
+        text = texts[row["doc_id"]] or ""
+        lines_with_words = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        n = len(re.findall(r"[^\x20\x09-\x0D]+", text))
+        assert row["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text))
+        assert row["n_dup_lines"] == len(lines_with_words) - len(set(lines_with_words))
+        assert row["base_failed"] == (n < 10 or 100 * row["n_repeat_words"] > 20 * n)
+        assert not (row["base_failed"] and row["kept"])
+
+
 def test_packing_is_gapless_and_tight():
     lengths = np.random.default_rng(0).integers(1, 2049, 5000)
     sequence, offset = packing.sum_of_squares_pack(lengths, 2048)
@@ -130,12 +160,33 @@ def test_token_ids_equal_the_tokenizer(spark):
 @pytest.mark.parametrize("size", [0, 1, 2047, 2048, 5000])
 def test_range_coder_round_trip(size):
     ids = np.minimum(np.random.default_rng(size).zipf(1.3, size), 50_000).astype("<u4")
-    blocks, checksums = rangecoder.encode(ids)
-    ranges = (int(ids.max(initial=0)) >> rangecoder.RANGE_BITS) + 1
-    assert (rangecoder.decode(blocks, checksums, size, ranges) == ids).all()
+    model, blocks, checksums = rangecoder.encode(ids)
+    assert (rangecoder.decode(model, blocks, checksums, size) == ids).all()
     if size:
         with pytest.raises(rangecoder.BlockChecksumError):
-            rangecoder.decode(blocks, [checksums[0] ^ 1, *checksums[1:]], size, ranges)
+            rangecoder.decode(model, blocks, [checksums[0] ^ 1, *checksums[1:]], size)
+
+
+def test_coded_ids_are_smaller_than_deflated_ones(spark):
+    encoder = TokenIds(read_vocabulary())
+    ids = np.frombuffer(encoder.encode(prose(3, 60_000)), "<u4")
+    model, blocks, _ = rangecoder.encode(ids)
+    assert len(model) + sum(map(len, blocks)) < len(zlib.compress(ids.astype("<u2").tobytes()))
+
+
+def test_token_files_hold_what_the_tokenizer_gives(spark):
+    texts = [prose(i, 50 * i) for i in range(30)] + [None, "", "a <|endoftext|> b", "é" * 5000]
+    path = shared_dir(spark, "token_file")
+    tokenfile.write_token_file(documents(spark, texts).repartition(5), read_vocabulary(), path)
+    plain, start = Tokenizer.from_str(read_vocabulary()), 0
+    found = {r["doc_id"]: r for r in tokenfile.read_token_file(spark, path).collect()}
+    assert len(found) == len(texts)
+    for doc_id, text in enumerate(texts):
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4").tobytes()
+        row = found[doc_id]
+        assert (row["start"], row["n_tokens"], row["ids_crc32"], bytes(row["ids"])) == (
+            start, len(ids) // 4, zlib.crc32(ids), ids)
+        start += len(ids) // 4
 
 
 @pytest.mark.parametrize("window", [4, 10, 12])

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm.tables import read_table
+from tidelog.llm.tables import read_table, stored
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper_words")
 SYMBOLS = "#*$%&|<>"
@@ -102,7 +103,9 @@ def passes(policy: str, failed: str = "failed_rules") -> Column:
 def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
     """What each rule of a policy does: documents failing it, and those only it rejects.
 
-    The ledger is first counted by bit pattern, of which there are few.
+    ``n_kept`` documents pass the policy; without the rule, ``n_failed_alone``
+    more would.  The ledger is first counted by bit pattern, of which there are
+    few.  An empty ledger gives no rows.
     """
     patterns = (ledger.groupBy(F.col("failed_rules").bitwiseAND(F.lit(policy_mask(policy))).alias("bits"))
                 .agg(F.count(F.lit(1)).alias("n")))
@@ -112,7 +115,8 @@ def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
     hit = F.col("bits").bitwiseAND(F.col("r.bit")) != 0
     return (by_rule.groupBy(F.col("r.rule").alias("rule"))
             .agg(F.sum(F.when(hit, F.col("n")).otherwise(0)).alias("n_failed"),
-                 F.sum(F.when(F.col("bits") == F.col("r.bit"), F.col("n")).otherwise(0)).alias("n_failed_alone")))
+                 F.sum(F.when(F.col("bits") == F.col("r.bit"), F.col("n")).otherwise(0)).alias("n_failed_alone"),
+                 F.sum(F.when(F.col("bits") == 0, F.col("n")).otherwise(0)).alias("n_kept")))
 
 
 def keep_good_documents(docs: DataFrame, policy: str = "prose-1") -> DataFrame:
@@ -121,10 +125,22 @@ def keep_good_documents(docs: DataFrame, policy: str = "prose-1") -> DataFrame:
     return ledger.where(passes(policy)).select("kept_row.*")
 
 
+def stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of all documents, by ``doc_id``, written to the shared folder and read back."""
+    ledger = rule_ledger(read_table(spark, data_dir, "documents"), F.col("doc_id"))
+    return stored(ledger.withColumnRenamed("kept_row", "doc_id"), "quality_ledger")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str, policy: str = "prose-1") -> DataFrame:
     """Measures, failure bits and the policy's verdict for every document."""
-    ledger = rule_ledger(read_table(spark, data_dir, "documents"), F.col("doc_id"))
     base_failed = ~passes("base-1")
-    return ledger.select(
-        F.col("kept_row").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return stored_ledger(spark, data_dir).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & passes(policy)).alias("kept"), "failed_rules")
+
+
+def rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every rule does in every policy, from one ledger: see ``rule_ablation``."""
+    ledger = stored_ledger(spark, data_dir)
+    return reduce(DataFrame.unionByName, (
+        rule_ablation(ledger, policy).select(F.lit(policy).alias("policy"), "*") for policy in POLICIES))

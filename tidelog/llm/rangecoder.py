@@ -1,181 +1,213 @@
-"""An adaptive range coder for blocks of token ids.
+"""An adaptive range coder for token ids, in blocks that are reset and checked one by one.
 
-Ids are cut into blocks of ``BLOCK`` that are coded by themselves, each from a
-fresh model, and carry a checksum.  All blocks advance together, an id a step,
-so the arithmetic runs on whole arrays.
+Three predictions are mixed for each id: the id that mostly follows the previous
+two (order 2), the one that mostly follows the previous one (order 1), and how
+often each id occurs otherwise (order 0).  A ``Model`` learns them from all ids
+that are coded together and is stored with them.  How much of the probability
+the first two get adapts while a block is coded, apart for strong and weak
+guesses, and starts afresh with each block.
 
-Three predictions are mixed for each id: the id that last followed the previous
-two (order 2), the one that last followed the previous one (order 1), and the
-frequencies of id ranges in the block so far (order 0).  How often the first
-two were right lately sets their share of the probability.
+Blocks hold ``BLOCK`` ids and carry a checksum.  All blocks advance together, an
+id a step, so the arithmetic runs on whole arrays.
 """
 
 from __future__ import annotations
 
-from zlib import crc32
+from typing import NamedTuple
+from zlib import compress, crc32, decompress
 
 import numpy as np
 
 BLOCK = 2048
-RANGE_BITS = 9  # ids of one range share a frequency
-SHARE_BITS, FREQUENCY_BITS = 8, 10
-CONTEXTS = 256
-REFRESH = 64  # steps between updates of the order-0 frequencies
-TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
-WORD = np.uint64(16)
+SHARE_BITS = 12
+MAX_FREQUENCY_BITS = 20  # with the bits of a share, 32: what an interval always has
+LEVEL_BITS = 3           # strength of a guess
+LEVELS = 1 << LEVEL_BITS
+CONTEXT_BITS = 18
+RARE = 4                 # guesses that come true less often aren't worth storing
+SLOWNESS = 5             # of the shares' adaptation
+LOWEST, HIGHEST = 1 << 8, 63 << 10  # a share's limits, out of 2 ** 16
+WORD = np.uint64(32)
+WIDE = np.uint64(1 << 32)
+LOW_WORD = np.uint64((1 << 32) - 1)
 
 
 class BlockChecksumError(ValueError):
     """A block's decoded ids don't match its checksum."""
 
 
+def _context(one: np.ndarray, two: np.ndarray, bits: int) -> np.ndarray:
+    """A number of ``bits`` bits for the previous id and the one before it."""
+    mixed = one.astype(np.uint32) * np.uint32(2654435761) + two.astype(np.uint32) * np.uint32(2246822519)
+    return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(3266489917) >> np.uint32(32 - bits)
+
+
+def _guesses(contexts: np.ndarray, following: np.ndarray, size: int) -> np.ndarray:
+    """Per context, what follows it most often, with the guess's strength in the low bits."""
+    pairs, n = np.unique(contexts.astype(np.uint64) << WORD | following.astype(np.uint64), return_counts=True)
+    order = np.argsort(n, kind="stable")  # the most frequent is written last and stays
+    pairs, n = pairs[order], n[order]
+    context = (pairs >> WORD).astype(np.int64)
+    best, hits = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    best[context], hits[context] = pairs & LOW_WORD, n
+    level = np.minimum(hits * LEVELS // np.maximum(np.bincount(contexts, minlength=size), 1), LEVELS - 1)
+    return np.where((hits >= RARE) & (level > 0), best << LEVEL_BITS | level, 0).astype(np.uint32)
+
+
+class Model(NamedTuple):
+    """What is known of some ids; all but ``alphabet`` speaks of places in it."""
+
+    alphabet: np.ndarray   # the distinct ids, ascending
+    frequency: np.ndarray  # of ids that aren't guessed; a power of two in total
+    after_one: np.ndarray  # guess by the previous id
+    after_two: np.ndarray  # guess by the context of the previous two
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> tuple[Model, np.ndarray]:
+        """The model of some ids, and the ids as places in its alphabet."""
+        alphabet = np.flatnonzero(np.bincount(ids))  # ids are places in a vocabulary: such tables are small
+        place_of = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+        place_of[alphabet] = np.arange(len(alphabet))
+        places = place_of[ids]
+        size, bits = max(1, len(alphabet)), min(CONTEXT_BITS, max(8, len(ids).bit_length() - 2))
+        contexts = _context(places[1:-1], places[:-2], bits)
+        after_one = _guesses(places[:-1], places[1:], size)
+        after_two = _guesses(contexts, places[2:], 1 << bits)
+        open_ids = places.copy()
+        open_ids[2:][(after_two[contexts] >> LEVEL_BITS == places[2:])
+                     | (after_one[places[1:-1]] >> LEVEL_BITS == places[2:])] = -1
+        total = 1 << max(16, size.bit_length() + 1)
+        if total > 1 << MAX_FREQUENCY_BITS:
+            raise ValueError(f"{size} distinct ids are too many for one model")
+        seen = np.bincount(open_ids + 1, minlength=size + 1)[1:]
+        frequency = 1 + seen * (total - size) // max(1, seen.sum())
+        frequency[frequency.argmax()] += total - frequency.sum()
+        return cls(alphabet, frequency, after_one, after_two), places
+
+    def to_bytes(self) -> bytes:
+        return compress(b"".join(np.asarray(a, "<u4").tobytes() for a in ([len(self.alphabet)], [len(self.frequency)], *self)))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Model:
+        values = np.frombuffer(decompress(stored), "<u4")
+        ids, size = map(int, values[:2])
+        return cls(*np.split(values[2:], np.cumsum([ids, size, size])))
+
+
 class Mixer:
-    """The three predictions for many blocks at once; coder and decoder keep equal ones."""
-
-    def __init__(self, blocks: int, ranges: int):
-        self.context_row = np.arange(blocks, dtype=np.int32) * CONTEXTS
-        self.range_row = np.arange(blocks, dtype=np.int32) * ranges
-        self.followers = [np.zeros(blocks * CONTEXTS, np.int32) for _ in range(2)]
-        self.trust = [np.full(blocks, 8 << 8, np.int32) for _ in range(2)]
-        self.seen = np.zeros((blocks, ranges), np.int32)
-        self.one, self.two = np.zeros(blocks, np.int32), np.zeros(blocks, np.int32)
-        self.steps = 0
-
-    def predict(self) -> None:
-        """Set ``guess`` (order 2, order 1) and where their shares of 256 end."""
-        if self.steps % REFRESH == 0:
-            self._refresh()
-        mixed = self.one * np.int32(40503)
-        self.slots = [self.context_row + (((mixed ^ self.two * np.int32(30011)) >> 8) & (CONTEXTS - 1)),
-                      self.context_row + ((mixed >> 8) & (CONTEXTS - 1))]
-        self.guess = [f.take(s) for f, s in zip(self.followers, self.slots)]
-        second = self.trust[0] >> 8
-        self.ends = second, second + (((256 - second) * (self.trust[1] >> 8)) >> 8)
-
-    def learn(self, ids: np.ndarray) -> None:
-        for followers, slots, guess, trust in zip(self.followers, self.slots, self.guess, self.trust):
-            followers[slots] = ids
-            trust += (((guess == ids) * np.int32(248 << 8)) + np.int32(2 << 8) - trust) >> 4
-        self.seen.reshape(-1)[self.range_row + (ids >> RANGE_BITS)] += 1
-        self.one, self.two = ids, self.one
-        self.steps += 1
-
-    def _refresh(self) -> None:
-        """Frequencies of id ranges: at least 1 each, and a power of two in total."""
-        spare = (1 << FREQUENCY_BITS) - self.seen.shape[1]
-        frequency = 1 + self.seen * np.int32(spare) // np.int32(max(1, self.steps))
-        fullest = frequency.argmax(axis=1)
-        frequency[np.arange(len(fullest)), fullest] += (1 << FREQUENCY_BITS) - frequency.sum(axis=1, dtype=np.int32)
-        self.frequency = frequency.reshape(-1)
-        self.below = np.cumsum(frequency, axis=1, dtype=np.int32).reshape(-1) - self.frequency
-
-    def narrow_to_new(self, low, width, new, kind, rest):
-        """Within order 0's share, go to an id's range and then to the id; other blocks stay where they are."""
-        at = self.range_row + kind
-        low, width = _narrow(low, width, FREQUENCY_BITS, self.below.take(at) * new,
-                             np.where(new, self.frequency.take(at), 1 << FREQUENCY_BITS))
-        return _narrow(low, width, RANGE_BITS, rest * new, np.where(new, 1, 1 << RANGE_BITS))
-
-
-def _narrow(low, width, bits, below, size):
-    """Go to a part of the current interval; ``below`` and ``size`` are out of 2 ** ``bits``."""
-    unit = width >> np.uint64(bits)
-    return low + unit * below.astype(np.uint64), unit * size.astype(np.uint64)
-
-
-def _settle(low, width, move) -> None:
-    """Shift out words until every interval is wide enough again; ``move(blocks)`` gets the blocks that shift."""
-    while True:
-        settled = (low ^ (low + width)) < TOP
-        tight = width < BOTTOM
-        if not (moving := settled | tight).any():
-            return
-        cut = tight & ~settled
-        if cut.any():
-            width[cut] = (~low[cut] + np.uint64(1)) & (BOTTOM - np.uint64(1))
-        at = np.flatnonzero(moving)
-        move(at)
-        low[at] <<= WORD
-        width[at] <<= WORD
-
-
-def encode(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
-    """Coded blocks of some ids, and a checksum for each."""
+    """The shares of the predictions for many blocks at once; coder and decoder keep equal ones."""
+
+    def __init__(self, model: Model, blocks: int):
+        self.model, self.bits = model, len(model.after_two).bit_length() - 1
+        self.row = np.arange(blocks)
+        start = np.clip((2 * np.arange(LEVELS) + 1) << (15 - LEVEL_BITS), LOWEST, HIGHEST).astype(np.int32)
+        start[0] = LOWEST
+        self.shares = [np.repeat(start, blocks) for _ in range(2)]
+        self.one = self.two = np.zeros(blocks, np.int64)
+
+    def predict(self) -> tuple[np.ndarray, ...]:
+        """The guesses of orders 2 and 1, and where their shares of the interval end."""
+        found = self.model.after_two.take(_context(self.one, self.two, self.bits)), self.model.after_one.take(self.one)
+        self.slots = [(f & np.uint32(LEVELS - 1)) * len(self.row) + self.row for f in found]
+        self.guesses = [(f >> np.uint32(LEVEL_BITS)).astype(np.int64) for f in found]
+        self.now = [s.take(at) for s, at in zip(self.shares, self.slots)]
+        second = self.now[0] >> (16 - SHARE_BITS)
+        other = self.guesses[0] != self.guesses[1]
+        first = ((1 << SHARE_BITS) - second) * (self.now[1] >> (16 - SHARE_BITS)) >> SHARE_BITS
+        first = second + other * np.maximum(first, 1)
+        return *self.guesses, second, first
+
+    def learn(self, places: np.ndarray) -> None:
+        for shares, slots, guess, now in zip(self.shares, self.slots, self.guesses, self.now):
+            shares[slots] = now + ((np.where(guess == places, HIGHEST, LOWEST) - now) >> SLOWNESS)
+        self.one, self.two = places, self.one
+
+
+class Intervals:
+    """Every block's current interval."""
+
+    def __init__(self, blocks: int):
+        self.low, self.width = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
+
+    def narrow(self, bits: int, below: np.ndarray, size: np.ndarray) -> None:
+        """Go to a part of each interval; ``below`` and ``size`` are out of 2 ** ``bits``."""
+        unit = self.width >> np.uint64(bits)
+        self.low += unit * below.astype(np.uint64)
+        self.width = unit * size.astype(np.uint64)
+
+    def widen(self) -> tuple[np.ndarray, np.ndarray]:
+        """Shift a word out of every narrow interval; which ones, and their words."""
+        at = np.flatnonzero(self.width < WIDE)
+        low = self.low[at]
+        # An interval that reaches into the next word's range is cut there.
+        self.width[at] = np.minimum(self.width[at], WIDE - (low & LOW_WORD)) << WORD
+        self.low[at] = low << WORD
+        return at, low >> WORD
+
+
+def encode(ids: np.ndarray) -> tuple[bytes, list[bytes], list[int]]:
+    """The model of some ids, their coded blocks, and a checksum for each block."""
+    model, places = Model.of(ids)
     count = -(-len(ids) // BLOCK)
-    table = np.zeros((count, BLOCK), np.int32)
-    table.reshape(-1)[:len(ids)] = ids
-    columns = np.ascontiguousarray(table.T)
-    mixer = Mixer(count, (int(table.max(initial=0)) >> RANGE_BITS) + 1)
-    low, width = np.zeros(count, np.uint64), np.full(count, (1 << 64) - 1, np.uint64)
-    words, used = np.zeros((count, 3 * BLOCK + 4), np.uint16), np.zeros(count, np.int64)
-
-    def put(at: np.ndarray) -> None:
-        words[at, used[at]] = low[at] >> np.uint64(48)
+    table = np.zeros((count, BLOCK), np.int64)
+    table.reshape(-1)[:len(ids)] = places
+    total_bits = int(model.frequency.sum()).bit_length() - 1
+    below_id = np.cumsum(model.frequency) - model.frequency
+    mixer, intervals = Mixer(model, count), Intervals(count)
+    words, used = np.zeros((count, BLOCK + 3), "<u4"), np.zeros(count, np.int64)
+    for now in np.ascontiguousarray(table.T)[:min(BLOCK, len(ids))]:
+        by_two, by_one, second, first = mixer.predict()
+        is_second = now == by_two
+        is_new = ~is_second & (now != by_one)
+        intervals.narrow(SHARE_BITS, np.where(is_second, 0, np.where(is_new, first, second)),
+                         np.where(is_second, second, np.where(is_new, (1 << SHARE_BITS) - first, first - second)))
+        intervals.narrow(total_bits, below_id.take(now) * is_new,
+                         np.where(is_new, model.frequency.take(now), 1 << total_bits))
+        at, word = intervals.widen()
+        words[at, used[at]] = word
         used[at] += 1
-
-    for now in columns[:min(BLOCK, len(ids))]:
-        mixer.predict()
-        second, first = mixer.ends
-        by_second = now == mixer.guess[0]
-        by_first = ~by_second & (now == mixer.guess[1]) & (first > second)
-        new = ~(by_second | by_first)
-        below = np.where(new, first, np.where(by_first, second, 0))
-        size = np.where(new, 256 - first, np.where(by_first, first - second, second))
-        low, width = _narrow(low, width, SHARE_BITS, below, size)
-        low, width = mixer.narrow_to_new(low, width, new, now >> RANGE_BITS, now & ((1 << RANGE_BITS) - 1))
-        _settle(low, width, put)
         mixer.learn(now)
-    for _ in range(4):
-        put(np.arange(count))
-        low <<= WORD
+    for word in (intervals.low >> WORD, intervals.low & LOW_WORD):
+        words[np.arange(count), used] = word
+        used += 1
     raw = ids.astype("<u4").tobytes()
-    return ([w[:n].astype("<u2").tobytes() for w, n in zip(words, used)],
+    return (model.to_bytes(), [w[:n].tobytes() for w, n in zip(words, used)],
             [crc32(raw[at:at + 4 * BLOCK]) for at in range(0, len(raw), 4 * BLOCK)])
 
 
-def decode(blocks: list[bytes], checksums: list[int], length: int, ranges: int) -> np.ndarray:
-    """The ``length`` ids of some blocks; ``ranges`` is the number of id ranges they were coded with."""
-    count = len(blocks)
-    sizes = np.array([len(b) // 2 for b in blocks], np.int64)
-    words = np.frombuffer(b"".join([*blocks, b"\0" * 8]), "<u2").astype(np.uint64)
-    next_word = np.cumsum(sizes) - sizes
-    mixer = Mixer(count, ranges)
-    low, width = np.zeros(count, np.uint64), np.full(count, (1 << 64) - 1, np.uint64)
-    code = np.zeros(count, np.uint64)
-
-    def take(at: np.ndarray) -> None:
-        code[at] = (code[at] << WORD) | words[np.minimum(next_word[at], len(words) - 1)]
-        next_word[at] += 1
-
-    for _ in range(4):
-        take(np.arange(count))
-    columns = np.zeros((BLOCK, count), np.int32)
-
-    def place(low, width, bits):
-        found = (code - low) // (width >> np.uint64(bits))
-        return np.minimum(found, np.uint64((1 << bits) - 1)).astype(np.int32)
-
-    kind_row = np.arange(count, dtype=np.int32) << FREQUENCY_BITS
+def decode(stored: bytes, blocks: list[bytes], checksums: list[int], length: int) -> np.ndarray:
+    """The ``length`` ids of some blocks and the model they were coded with."""
+    model, count = Model.from_bytes(stored), len(blocks)
+    frequency = model.frequency.astype(np.int64)
+    total_bits = int(frequency.sum()).bit_length() - 1
+    below_id, place_at = np.cumsum(frequency) - frequency, np.repeat(np.arange(len(frequency)), frequency)
+    words = np.frombuffer(b"".join([*blocks, bytes(4)]), "<u4").astype(np.uint64)
+    sizes = np.array([len(b) // 4 for b in blocks], np.int64)
+    following = np.cumsum(sizes) - sizes
+    mixer, intervals = Mixer(model, count), Intervals(count)
+    code = words[following] << WORD | words[following + 1]
+    following += 2
+
+    def position(bits: int) -> np.ndarray:
+        found = (code - intervals.low) // (intervals.width >> np.uint64(bits))
+        return np.minimum(found, np.uint64((1 << bits) - 1)).astype(np.int64)
+
+    columns = np.zeros((BLOCK, count), np.int64)
     for now in columns[:min(BLOCK, length)]:
-        mixer.predict()
-        if mixer.steps % REFRESH == 0:
-            kinds = np.tile(np.arange(ranges, dtype=np.int16), count)
-            kind_at = np.repeat(kinds, mixer.frequency)
-        second, first = mixer.ends
-        share = place(low, width, SHARE_BITS)
-        by_second, new = share < second, share >= first
-        now[:] = np.where(by_second, mixer.guess[0], mixer.guess[1])
-        below = np.where(new, first, np.where(by_second, 0, second))
-        size = np.where(new, 256 - first, np.where(by_second, second, first - second))
-        low, width = _narrow(low, width, SHARE_BITS, below, size)
-        kind = kind_at.take(kind_row + place(low, width, FREQUENCY_BITS)).astype(np.int32)
-        within = mixer.range_row + kind
-        rest = place(*_narrow(low, width, FREQUENCY_BITS, mixer.below.take(within), mixer.frequency.take(within)), RANGE_BITS)
-        low, width = mixer.narrow_to_new(low, width, new, kind, rest)
-        now[:] = np.where(new, (kind << RANGE_BITS) | rest, now)
-        _settle(low, width, take)
+        by_two, by_one, second, first = mixer.predict()
+        share = position(SHARE_BITS)
+        is_second, is_new = share < second, share >= first
+        intervals.narrow(SHARE_BITS, np.where(is_second, 0, np.where(is_new, first, second)),
+                         np.where(is_second, second, np.where(is_new, (1 << SHARE_BITS) - first, first - second)))
+        place = place_at.take(position(total_bits))
+        intervals.narrow(total_bits, below_id.take(place) * is_new,
+                         np.where(is_new, frequency.take(place), 1 << total_bits))
+        now[:] = np.where(is_new, place, np.where(is_second, by_two, by_one))
+        at, _ = intervals.widen()
+        code[at] = code[at] << WORD | words[np.minimum(following[at], len(words) - 1)]
+        following[at] += 1
         mixer.learn(now)
-    ids = columns.T.reshape(-1)[:length].astype("<u4")
+    ids = model.alphabet.astype("<u4")[columns.T.reshape(-1)[:length]]
     raw = ids.tobytes()
     for i, checksum in enumerate(checksums):
         if crc32(raw[4 * BLOCK * i:4 * BLOCK * (i + 1)]) != checksum:

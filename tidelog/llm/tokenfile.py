@@ -2,7 +2,7 @@
 
 A token file is a folder of Parquet files.  Each row is a segment: whole
 documents, one after another, with their ids in range-coded blocks (see
-``rangecoder``) that carry checksums.  ``part`` and ``start`` say where in the
+``rangecoder``) that carry checksums, and the model they are coded with.  ``part`` and ``start`` say where in the
 corpus a segment lies.  A segment can be read without any other, and Spark's
 writer puts files in place only when their task has succeeded.
 
@@ -26,7 +26,7 @@ from tidelog.llm.tokens import END_ID, read_vocabulary, token_ids
 from tidelog.session import shared_dir
 
 SEGMENT_IDS = 1 << 22
-SEGMENT_COLUMNS = ("part", "start", "doc_ids", "n_tokens", "ranges", "blocks", "checksums")
+SEGMENT_COLUMNS = ("part", "start", "doc_ids", "n_tokens", "model", "blocks", "checksums")
 
 
 def write_token_file(docs: DataFrame, vocabulary: str, path: str) -> None:
@@ -40,10 +40,8 @@ def write_token_file(docs: DataFrame, vocabulary: str, path: str) -> None:
 
         def segment() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(coded), "<u4")
-            blocks, checksums = rangecoder.encode(ids)
-            ranges = (int(ids.max()) >> rangecoder.RANGE_BITS) + 1
-            row = (part, start, pa.concat_arrays(doc_ids), sizes, ranges, blocks, checksums)
-            types = (pa.int32(), pa.int64(), pa.list_(doc_ids[0].type), pa.list_(pa.int64()), pa.int32(),
+            row = (part, start, pa.concat_arrays(doc_ids), sizes, *rangecoder.encode(ids))
+            types = (pa.int32(), pa.int64(), pa.list_(doc_ids[0].type), pa.list_(pa.int64()), pa.binary(),
                      pa.list_(pa.binary()), pa.list_(pa.int64()))
             return pa.RecordBatch.from_arrays(
                 [pa.array([v.to_pylist() if isinstance(v, pa.Array) else v], t) for v, t in zip(row, types)], SEGMENT_COLUMNS)
@@ -63,7 +61,7 @@ def write_token_file(docs: DataFrame, vocabulary: str, path: str) -> None:
             yield segment()
 
     rows = ordered.mapInArrow(segments, f"part int, start bigint, doc_ids array<{kind}>, n_tokens array<bigint>, "
-                                        "ranges int, blocks array<binary>, checksums array<bigint>")
+                                        "model binary, blocks array<binary>, checksums array<bigint>")
     rows.write.option("compression", "uncompressed").option("maxRecordsPerFile", 4).parquet(path)
 
 
@@ -80,10 +78,10 @@ def read_token_file(spark: SparkSession, path: str, with_ids: bool = True) -> Da
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                part, start, doc_ids, sizes, ranges, blocks, checksums = (batch.column(c)[i] for c in SEGMENT_COLUMNS)
+                part, start, doc_ids, sizes, model, blocks, checksums = (batch.column(c)[i] for c in SEGMENT_COLUMNS)
                 ends = np.cumsum(sizes.values.to_numpy())
                 begins = ends - sizes.values.to_numpy()
-                raw = rangecoder.decode(blocks.as_py(), checksums.as_py(), int(ends[-1]), ranges.as_py()).tobytes()
+                raw = rangecoder.decode(model.as_py(), blocks.as_py(), checksums.as_py(), int(ends[-1])).tobytes()
                 ids = [raw[4 * a:4 * b] for a, b in zip(begins, ends)]
                 columns = [pa.array(np.full(len(ids), part.as_py(), np.int32)), doc_ids.values, pa.array(begins + start.as_py()),
                            sizes.values, pa.array([crc32(d) for d in ids], pa.int64()), pa.array(ids, pa.binary())]
