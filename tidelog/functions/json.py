@@ -47,7 +47,7 @@ _MARK = "_mark"
 def _parse(text: Column, schema: T.StructType) -> Column:
     """``struct<items array, _corrupt_record>``: the value between its marks, in one parse."""
     mark = F.concat(F.lit(f'{{"{_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    item = T.StructType([*schema.fields, T.StructField(_MARK, T.LongType())])
+    item = T.StructType([*schema.fields, T.StructField(_MARK, T.StringType())])  # a string field takes any value
     framed = T.StructType([T.StructField("items", T.ArrayType(item)), T.StructField(_CORRUPT, T.StringType())])
     return F.from_json(F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}")),
                        framed, _PARSE_OPTIONS)
@@ -76,7 +76,7 @@ def _status(text: Column, parsed: Column, schema: T.StructType) -> Column:
     items = parsed.getField("items")
     framed = F.size(items) == 3
     for end in (0, 2):
-        framed = framed & F.coalesce(F.get(items, F.lit(end)).getField(_MARK) == F.xxhash64(text), F.lit(False))
+        framed = framed & F.coalesce(F.get(items, F.lit(end)).getField(_MARK) == F.xxhash64(text).cast("string"), F.lit(False))
     is_malformed = parsed.getField(_CORRUPT).isNotNull() | ~F.coalesce(framed, F.lit(False)) | wrong_type
     return F.when(is_tombstone, F.lit(TOMBSTONE)).when(is_malformed, F.lit(MALFORMED)).otherwise(F.lit(DECODED))
 
