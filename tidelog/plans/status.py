@@ -159,29 +159,32 @@ def join_pairs_per_window(spark: SparkSession, data_dir: str, distance_s: float
 def compare_distances(left_log: DataFrame, right_log: DataFrame, distances_s: Sequence[int]) -> DataFrame:
     """Per distance: matching pairs, and the records of each side with and without a match.
 
-    The logs are joined once, at the largest distance; each pair then counts
-    for all distances that reach it.
+    The logs are joined once, at the largest distance.  Both records of a pair
+    get its time gap, so one aggregation counts every record's matches within
+    each distance.
     """
-    sides = {"left": join_side(left_log, "l"), "right": join_side(right_log, "r")}
+    left, right = join_side(left_log, "l"), join_side(right_log, "r")
+
+    def record(prefix: str, gap: Column) -> Column:
+        return F.struct(F.lit(prefix).alias("side"), F.col(f"{prefix}_partition").alias("partition"),
+                        F.col(f"{prefix}_offset").alias("offset"), gap.cast("bigint").alias("gap"))
+
     gap = F.abs(F.unix_micros("l_ts") - F.unix_micros("r_ts"))
-    pairs = band_join(sides["left"], sides["right"], "l_rkey", "r_rkey", "l_ts", "r_ts", max(distances_s)).withColumn("gap", gap)
-    names = ["pairs", "left_matched", "left_all", "right_matched", "right_all"]
-
-    def report(df: DataFrame, **counts) -> DataFrame:
-        """One row per distance with the given counts, each a function of the distance."""
-        per_distance = [F.struct(F.lit(d).alias("distance_s"), *[
-            F.count_if(counts[n](d * 1_000_000)).alias(n) if n in counts else F.lit(0).cast("bigint").alias(n)
-            for n in names]) for d in distances_s]
-        return df.agg(F.array(*per_distance).alias("rows")).select(F.explode("rows").alias("r")).select("r.*")
-
-    found = report(pairs, pairs=lambda reach: F.col("gap") <= reach)
-    for side, prefix in (("left", "l"), ("right", "r")):
-        nearest = pairs.groupBy(f"{prefix}_partition", f"{prefix}_offset").agg(F.min("gap").alias("gap"))
-        found = found.unionByName(report(nearest, **{f"{side}_matched": lambda reach: F.col("gap") <= reach}))
-        found = found.unionByName(report(sides[side], **{f"{side}_all": lambda reach: F.lit(True)}))
-    total = found.groupBy("distance_s").agg(*[F.sum(n).alias(n) for n in names])
-    return total.select("distance_s", "pairs", "left_matched", F.expr("left_all - left_matched").alias("left_unmatched"),
-                        "right_matched", F.expr("right_all - right_matched").alias("right_unmatched"))
+    pairs = band_join(left, right, "l_rkey", "r_rkey", "l_ts", "r_ts", max(distances_s))
+    met = pairs.select(F.inline(F.array(record("l", gap), record("r", gap))))
+    alone = [df.select(record(prefix, F.lit(None)).alias("x")).select("x.*") for prefix, df in (("l", left), ("r", right))]
+    records = met.unionByName(alone[0]).unionByName(alone[1]).groupBy("side", "partition", "offset").agg(
+        *[F.count_if(F.col("gap") <= d * 1_000_000).alias(f"within_{d}") for d in distances_s])
+
+    def counts(d: int) -> Column:
+        matched = F.col(f"within_{d}") > 0
+        of = {name: F.col("side") == prefix for name, prefix in (("left", "l"), ("right", "r"))}
+        return F.struct(F.lit(d).alias("distance_s"),
+                        F.coalesce(F.sum(F.when(of["left"], F.col(f"within_{d}"))), F.lit(0)).alias("pairs"),
+                        *[F.count_if(side & kept).alias(f"{name}_{state}") for name, side in of.items()
+                          for state, kept in (("matched", matched), ("unmatched", ~matched))])
+
+    return records.agg(F.array(*map(counts, distances_s)).alias("rows")).select(F.inline("rows"))
 
 
 def join_distance_report(spark: SparkSession, data_dir: str, distances_s: Sequence[int] = (10, 20, 30)) -> DataFrame:
