@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tidelog import cli
 from tidelog.plans import entities, records, status, ticks, words
 from tidelog.sources.logs import ENVELOPE
-from tidelog.streaming.sinks import read_keyed_table
+from tidelog.streaming.tables import read_table
 
 
 def run(spark, job, data, out, *params):
@@ -60,5 +60,5 @@ def test_main_runs_and_resumes_a_stream(spark, root, scratch):
     work = f"{scratch}/wc"
     assert cli.main(["word_count_stream", "--data", data, "--work", work]) == 0
     assert cli.main(["word_count_stream", "--data", data, "--work", work]) == 0  # resumes, adds nothing
-    table = read_keyed_table(spark, f"{work}/table", "word string, count bigint")
+    table = read_table(spark, f"{work}/table", "word string, count bigint", ["word"])
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, words.word_count(spark, data).collect()))
