@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.operators.records import dealt
+
 _US = 1_000_000
 
 
@@ -46,7 +48,7 @@ def _band_buckets(ts: Column, distance_us: int, width_us: int) -> Column:
 
 def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               left_time: str, right_time: str, distance_s: float, how: str = "inner",
-              bucket_factor: int = 2) -> DataFrame:
+              bucket_factor: int = 2, tasks: int | None = None) -> DataFrame:
     """Join two batch DataFrames on key equality within ``distance_s`` seconds.
 
     Column names of the two sides must be disjoint.  ``how`` is ``inner``,
@@ -54,6 +56,7 @@ def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     keep them as unmatched rows.  For a full join each side feeds two joins;
     inputs already free of null keys and times let Spark compute each side
     once for both (otherwise the inferred null filters differ per branch).
+    ``tasks`` sets the number of partitions that are joined (see ``tasks_for``).
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -65,18 +68,19 @@ def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
         return ((l[left_key] == r[right_key]) & (l[lb] == r[rb])
                 & _band(l[left_time], r[right_time], distance_s))
 
-    l_home = left.withColumn(lb, _home_bucket(F.col(left_time), width_us))
-    r_copies = right.withColumn(rb, _band_buckets(F.col(right_time), distance_us, width_us))
+    l_home = dealt(left.withColumn(lb, _home_bucket(F.col(left_time), width_us)), tasks, left_key, lb)
+    r_copies = dealt(right.withColumn(rb, _band_buckets(F.col(right_time), distance_us, width_us)), tasks, right_key, rb)
     joined = l_home.join(r_copies, cond(l_home, r_copies), "inner" if how == "inner" else "left")
     joined = joined.drop(lb, rb)
     if how != "full":
         return joined
 
     # Right records with no partner: home bucket on the right, copies on the left.
-    r_home = right.withColumn(rb, _home_bucket(F.col(right_time), width_us))
-    l_copies = left.select(F.col(left_key), F.col(left_time)).withColumn(
-        lb, _band_buckets(F.col(left_time), distance_us, width_us))
-    unmatched_right = r_home.join(l_copies, cond(l_copies, r_home), "left_anti").drop(rb)
+    r_home = dealt(right.withColumn(rb, _home_bucket(F.col(right_time), width_us)), tasks, right_key, rb)
+    l_copies = dealt(left.select(F.col(left_key), F.col(left_time)).withColumn(
+        lb, _band_buckets(F.col(left_time), distance_us, width_us)), tasks, left_key, lb)
+    # Two narrow columns of a compressed log look small enough to broadcast, but take every task's memory.
+    unmatched_right = r_home.join(l_copies.hint("merge"), cond(l_copies, r_home), "left_anti").drop(rb)
     return joined.unionByName(unmatched_right, allowMissingColumns=True)
 
 

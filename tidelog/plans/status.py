@@ -21,7 +21,7 @@ from tidelog.functions.json import DECODED, MALFORMED, TOMBSTONE, encode_json, w
 from tidelog.functions.time import window_end, window_start
 from tidelog.operators.aggregates import assign_offsets, offset_block
 from tidelog.operators.joins import band_join
-from tidelog.operators.records import by_record, distinct_records
+from tidelog.operators.records import by_record, distinct_records, tasks_for
 from tidelog.plans.common import STATUS_LOG_A, STATUS_LOG_B, load_log
 
 STATUS = T.StructType([
@@ -99,10 +99,15 @@ def shape_join(joined: DataFrame, *extra: str) -> DataFrame:
         F.col("r_partition").alias("right_partition"), F.col("r_offset").alias("right_offset"), *extra)
 
 
+def join_tasks(left_log: DataFrame, right_log: DataFrame) -> int | None:
+    """Partitions for joining the logs; a right record may sit in two time buckets."""
+    return tasks_for(left_log, left_log.count() + 2 * right_log.count())
+
+
 def status_join(left_log: DataFrame, right_log: DataFrame, distance_s: float, how: str) -> DataFrame:
     """Join two status logs within ``distance_s`` seconds (``inner``, ``left``, ``full``)."""
     l, r = join_side(left_log, "l"), join_side(right_log, "r")
-    joined = band_join(l, r, "l_rkey", "r_rkey", "l_ts", "r_ts", distance_s, how)
+    joined = band_join(l, r, "l_rkey", "r_rkey", "l_ts", "r_ts", distance_s, how, tasks=join_tasks(left_log, right_log))
     return shape_join(joined)
 
 
@@ -170,7 +175,8 @@ def compare_distances(left_log: DataFrame, right_log: DataFrame, distances_s: Se
                         F.col(f"{prefix}_offset").alias("offset"), gap.cast("bigint").alias("gap"))
 
     gap = F.abs(F.unix_micros("l_ts") - F.unix_micros("r_ts"))
-    pairs = band_join(left, right, "l_rkey", "r_rkey", "l_ts", "r_ts", max(distances_s))
+    pairs = band_join(left, right, "l_rkey", "r_rkey", "l_ts", "r_ts", max(distances_s),
+                      tasks=join_tasks(left_log, right_log))
     met = pairs.select(F.inline(F.array(record("l", gap), record("r", gap))))
     alone = [df.select(record(prefix, F.lit(None)).alias("x")).select("x.*") for prefix, df in (("l", left), ("r", right))]
     records = met.unionByName(alone[0]).unionByName(alone[1]).groupBy("side", "partition", "offset").agg(
