@@ -37,3 +37,12 @@ def test_outer_join_spreads_rows_and_does_not_broadcast(spark, small_tasks):
     assert joined.where("left_offset = right_offset + 2000").count() == ROWS // 2
     assert largest_task(joined) < ROWS // 4
     assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cross_layout_join_spreads_rows(spark, small_tasks, scratch):
+    key, value = int32_to_bytes(F.col("id").cast("int")), F.lit('{"key":1,"status":"StatusA"}')
+    for name, partitions in (("status_log_a", 3), ("status_log_b", 6)):
+        log(spark, name, key, value).withColumn("partition", (F.col("offset") % partitions).cast("int")).write.parquet(f"{scratch}/{name}.parquet")
+    joined = status.status_join_outer_cross_layout(spark, scratch)
+    assert joined.where("left_offset = right_offset").count() == joined.count() == ROWS
+    assert largest_task(joined) < ROWS // 4
