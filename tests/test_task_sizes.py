@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.codec import int32_to_bytes
 from tidelog.operators import records
-from tidelog.plans import status
+from tidelog.plans import status, words
 from tidelog.sources.logs import ENVELOPE
 
 ROWS = 4000
@@ -46,3 +46,11 @@ def test_cross_layout_join_spreads_rows(spark, small_tasks, scratch):
     joined = status.status_join_outer_cross_layout(spark, scratch)
     assert joined.where("left_offset = right_offset").count() == joined.count() == ROWS
     assert largest_task(joined) < ROWS // 4
+
+
+def test_changelog_spreads_words(spark, small_tasks, scratch):
+    text = log(spark, "text", F.lit(None), F.concat(F.lit("some word "), F.col("id").cast("string")))
+    text.write.parquet(f"{scratch}/text_lines.parquet")
+    assert largest_task(words.word_count_changelog(spark, scratch)) < 3 * ROWS // 2
+    counts = {r["word"]: r["count"] for r in words.changelog_to_table(spark, scratch).collect()}
+    assert counts == {"some": ROWS, "word": ROWS, **{str(i): 1 for i in range(ROWS)}}

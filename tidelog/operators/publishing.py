@@ -21,13 +21,14 @@ PARTITIONS = 6
 
 
 def number_records(records: DataFrame, topic: str, partitions: int = PARTITIONS,
-                   blocks: Sequence[Column] | None = None) -> DataFrame:
+                   blocks: Sequence[Column] | None = None, tasks: int | None = None) -> DataFrame:
     """The six log columns and ``source``; offsets follow time, then the source row.
 
-    ``blocks`` split that order for the numbering, by the second if not given.
+    ``blocks`` split that order for the numbering, by the second if not given,
+    and ``tasks`` partitions number them.
     """
     placed = records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-    numbered = assign_offsets(placed, "partition", ["timestamp", "source"], blocks or [F.unix_seconds("timestamp")], "offset")
+    numbered = assign_offsets(placed, "partition", ["timestamp", "source"], blocks or [F.unix_seconds("timestamp")], "offset", tasks)
     return numbered.withColumn("topic", F.lit(topic)).select(*ENVELOPE.names, "source")
 
 

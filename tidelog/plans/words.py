@@ -15,23 +15,26 @@ from tidelog.functions.text import java_split, lower_text
 from tidelog.functions.time import instant
 from tidelog.operators.aggregates import latest_per_key, offset_block, running_count
 from tidelog.operators.publishing import append_records, number_records, read_derived, unpublished
-from tidelog.operators.records import by_record, distinct_records
+from tidelog.operators.records import by_record, dealt, distinct_records, tasks_for
+from tidelog.sources.logs import RECORD_ID
 from tidelog.operators.transforms import flat_map_values, map_values
 from tidelog.operators.replay import offsets_for_time, replay_from
 from tidelog.plans.common import TEXT_LOG, load_log
 
 REPLAY_AT = "2026-03-05T00:00:00Z"
 TOP_WORDS = 20
+LINES_PER_BLOCK = 1 << 14  # whose words are numbered together in the changelog's log
+WORD_BYTES = 8  # of text per word, about, with its space
 
 
-def tokens(log: DataFrame, *columns: str) -> DataFrame:
+def tokens(log: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
     """One row per token occurrence: partition, offset, position, word, and any other record ``columns``.
 
     Only id columns and the value cross the one shuffle by record id; the
     de-duplication, split and explode run after it, in the same stage as the
     partial count.
     """
-    text = distinct_records(by_record(log.where(F.col("value").isNotNull())), "value", *columns)
+    text = distinct_records(by_record(log.where(F.col("value").isNotNull()), tasks), "value", *columns)
     lowered = text.transform(map_values, lambda v: lower_text(utf8_text(v)))  # once per line
     split = lowered.transform(flat_map_values, java_split)
     return split.select("partition", "offset", "position", F.col("value").alias("word"), *columns)
@@ -47,20 +50,27 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_words(tokens(load_log(spark, data_dir, TEXT_LOG)))
 
 
-def changelog(tok: DataFrame) -> DataFrame:
+def word_tasks(log: DataFrame) -> int | None:
+    """Partitions for sorting the log's words."""
+    return tasks_for(log, (log.agg(F.sum(F.octet_length("value"))).first()[0] or 0) // WORD_BYTES)
+
+
+def changelog(tok: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per token occurrence, the word's running count in log order.
 
     Counts grow with (partition, offset, position); blocks of offsets keep a
     frequent word from landing in one task (see ``running_count``).
     """
     blocked = tok.withColumn("_block", offset_block("offset"))
-    out = running_count(blocked, ["word"], ["partition", "offset", "position"], ["partition", "_block"])
+    out = running_count(blocked, ["word"], ["partition", "offset", "position"], ["partition", "_block"], tasks=tasks)
     return out.select("partition", "offset", "position", "word", "count")
 
 
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One update per token occurrence carrying that word's new count."""
-    return changelog(tokens(load_log(spark, data_dir, TEXT_LOG)))
+    log = load_log(spark, data_dir, TEXT_LOG)
+    tasks = word_tasks(log)
+    return changelog(tokens(log, tasks=tasks), tasks)
 
 
 def word_count_from_time(spark: SparkSession, data_dir: str, at: str = REPLAY_AT) -> DataFrame:
@@ -84,14 +94,14 @@ def top_words_per_day(spark: SparkSession, data_dir: str, top: int = TOP_WORDS)
         "day", "word", "rank", "count", F.coalesce(previous, F.lit(0)).alias("previous_count"))
 
 
-def changelog_table(log: DataFrame) -> DataFrame:
+def changelog_table(log: DataFrame, tasks: int | None = None) -> DataFrame:
     """Current count per word from a count changelog log.
 
     Per key, the value of the record with the highest offset wins; a null
     value deletes the key.  Values are decimal text.  This is how a consumer
     of the word-count output topic reads the latest counts.
     """
-    recs = distinct_records(log.where(F.col("key").isNotNull()), "key", "value")
+    recs = distinct_records(dealt(log.where(F.col("key").isNotNull()), tasks, *RECORD_ID), "key", "value")
     latest = latest_per_key(recs, ["key"], "offset", ["value"])
     return (latest.where(F.col("value").isNotNull())
             .select(utf8_text("key").alias("word"),
@@ -107,22 +117,24 @@ def changelog_records(updates: DataFrame) -> DataFrame:
 
 def changelog_blocks() -> list[Column]:
     """How the numbering of changelog records is split: by the source's partitions and offsets."""
-    return [F.col("source.partition"), offset_block(F.col("source.offset"))]
+    return [F.col("source.partition"), offset_block(F.col("source.offset"), LINES_PER_BLOCK)]
 
 
-def changelog_log(updates: DataFrame, partitions: int = 3, topic: str = "words_counted") -> DataFrame:
+def changelog_log(updates: DataFrame, partitions: int = 3, topic: str = "words_counted",
+                  tasks: int | None = None) -> DataFrame:
     """The changelog as a log.
 
     All updates of a word share a partition, and their offsets grow with the
     count -- the layout of a compacted count topic.
     """
-    return number_records(changelog_records(updates), topic, partitions, changelog_blocks())
+    return number_records(changelog_records(updates), topic, partitions, changelog_blocks(), tasks)
 
 
 def changelog_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts read back from the word-count changelog topic."""
-    updates = changelog(tokens(load_log(spark, data_dir, TEXT_LOG)))
-    return changelog_table(changelog_log(updates))
+    log = load_log(spark, data_dir, TEXT_LOG)
+    tasks = word_tasks(log)
+    return changelog_table(changelog_log(changelog(tokens(log, tasks=tasks), tasks), tasks=tasks), tasks)
 
 
 def publish_changelog(updates: DataFrame, path: str, partitions: int = 3, topic: str = "words_counted") -> None:
