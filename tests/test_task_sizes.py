@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tidelog.functions.codec import int32_to_bytes
 from tidelog.operators import records
 from tidelog.plans import status, words
+from tidelog.sources import logs
 from tidelog.sources.logs import ENVELOPE
+from tidelog.streaming.sinks import append_records
 
 ROWS = 4000
 
@@ -54,3 +56,12 @@ def test_changelog_spreads_words(spark, small_tasks, scratch):
     assert largest_task(words.word_count_changelog(spark, scratch)) < 3 * ROWS // 2
     counts = {r["word"]: r["count"] for r in words.changelog_to_table(spark, scratch).collect()}
     assert counts == {"some": ROWS, "word": ROWS, **{str(i): 1 for i in range(ROWS)}}
+
+
+def test_published_records_are_written_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(logs, "ROWS_PER_FILE", 16 * 500)
+    records_ = log(spark, "a", int32_to_bytes(F.lit(1)), F.lit("x")).select("key", "value", "timestamp", F.struct("offset").alias("source"))
+    append_records(records_, f"{scratch}/log", 0, "joined", tasks=8)
+    stored = spark.read.parquet(f"{scratch}/log")
+    assert [r["offset"] for r in stored.orderBy("offset").collect()] == list(range(ROWS))
+    assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < ROWS
