@@ -17,6 +17,7 @@ from tidelog.llm import (contamination, language, lines, packing, quality, range
                          warc, wordpieces)
 from tidelog.llm.components import connected_components
 from tidelog.llm.tables import row_key
+from tidelog.llm import tokens
 from tidelog.llm.tokens import TokenIds, read_vocabulary
 from tidelog.session import shared_dir
 
@@ -157,6 +158,21 @@ def test_token_ids_equal_the_tokenizer(spark):
         assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_texts_encoded_together_look_up_each_chunk_once(monkeypatch):
+    texts = [*(prose(i, 100) for i in range(20)), None, "", "\u00a0a  \n", " x<|endoftext|> y", "中文。 𝒜½1 d'really\x85b " * 40, "  "]
+    encoder, looked_up = TokenIds(read_vocabulary()), []
+    monkeypatch.setattr(encoder, "_look_up", lambda chunks, look_up=encoder._look_up: looked_up.append(chunks) or look_up(chunks))
+
+    def check():
+        for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+            assert ids == np.array(encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
+
+    check()
+    assert len(looked_up) == 2 and all(len(set(chunks)) == len(chunks) for chunks in looked_up)  # before and after the special token
+    monkeypatch.setattr(tokens, "PART", 90)
+    check()
+
+
 @pytest.mark.parametrize("size", [0, 1, 2047, 2048, 5000])
 def test_range_coder_round_trip(size):
     ids = np.minimum(np.random.default_rng(size).zipf(1.3, size), 50_000).astype("<u4")

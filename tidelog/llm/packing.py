@@ -88,8 +88,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_ids(vocabulary)
         for batch in batches:
-            rows = [(i, *p) for i, t in enumerate(batch.column(1))
-                    for p in cut(encoder.encode(t.as_py()) + END_ID, length)]
+            rows = [(i, *p) for i, ids in enumerate(encoder.encode_all(t.as_py() for t in batch.column(1)))
+                    for p in cut(ids + END_ID, length)]
             at, *columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), pa.array(columns[0], pa.int32()),

@@ -47,8 +47,8 @@ def write_token_file(docs: DataFrame, vocabulary: str, path: str) -> None:
                 [pa.array([v.to_pylist() if isinstance(v, pa.Array) else v], t) for v, t in zip(row, types)], SEGMENT_COLUMNS)
 
         for batch in batches:
-            for i, text in enumerate(batch.column(1)):
-                ids = encoder.encode(text.as_py()) + END_ID
+            for i, ids in enumerate(encoder.encode_all(text.as_py() for text in batch.column(1))):
+                ids += END_ID
                 doc_ids.append(batch.column(0).slice(i, 1))
                 coded.append(ids)
                 sizes.append(len(ids) // 4)

@@ -1,35 +1,40 @@
 """Token ids of whole texts, as packed little-endian 32-bit integers.
 
 Byte-level BPE never merges across the start of a white-space run that follows
-another character, so a text's ids are the ids of its chunks (white space, then
-a word) put together.  Words repeat, so each worker keeps the ids of the chunks
-it has seen and hands only new ones to the tokenizer.
+another character, nor across the end of a run of letters, so a text's ids are
+the ids of the chunks between those places put together.  Chunks repeat, so
+texts are encoded many at a time: each distinct chunk is looked up once, and
+only those that the worker doesn't remember go to the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = b"\0\0\0\0"
-PART = 1 << 16     # chunks of a long text that are looked up together
+PART = 1 << 21     # characters that are encoded together
 ENTRY_BYTES = 180  # what a remembered chunk takes besides its characters and ids
 
 # Unicode's White_Space characters, as byte-level BPE splits on them.
-WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Letters with the white space before them, or else all up to the next white space.
-CHUNK = re.compile(rf"[{WHITE_SPACE}]*+(?:[^\W\d_]++(?!\d)|[^{WHITE_SPACE}]++)|[{WHITE_SPACE}]+")
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + "\u2028\u2029\u202f\u205f\u3000"
+RUN_START = re.compile(f"(?<=[^{WHITE_SPACE}])[{WHITE_SPACE}]")
+OTHER, LETTER, WHITE = range(3)
 
 
 # Byte-level vocabularies write each byte as one printable character: itself
 # where it is printable Latin-1, else the next free one from U+0100 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTABLE))}
+SYMBOLS = np.array([BYTE_SYMBOLS.get(b, b) for b in range(256)], "<u2")
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -42,6 +47,23 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
         return f.read()
 
 
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """Whether each Unicode character is a letter, white space or another one."""
+    kinds = np.fromiter(map(str.isalpha, map(chr, range(0x110000))), np.uint8, 0x110000)
+    kinds[[ord(c) for c in WHITE_SPACE]] = WHITE
+    return kinds
+
+
+def long_parts(text: str) -> Iterator[str]:
+    """A text in parts of about ``PART`` characters, cut where white space starts."""
+    start = 0
+    while found := RUN_START.search(text, start + PART):
+        yield text[start:found.start()]
+        start = found.start()
+    yield text[start:]
+
+
 class TokenIds:
     """Encodes texts with one tokenizer, as its own ``encode`` without special tokens added does.
 
@@ -60,29 +82,73 @@ class TokenIds:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text without an end id; none for null."""
-        text = text or ""
-        if any(s in text for s in self.special):
-            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        chunks = CHUNK.findall(text)
-        return b"".join(self._encode(chunks[at:at + PART]) for at in range(0, len(chunks), PART))
-
-    def _encode(self, chunks: list[str]) -> bytes:
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, as ``encode`` gives them."""
+        together, size = [], 0
+        for text in texts:
+            text = text or ""
+            special = any(s in text for s in self.special)
+            if special or size + len(text) > PART:
+                yield from self._encode(together)
+                together, size = [], 0
+            if special:
+                yield _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            elif len(text) > PART:
+                yield b"".join(self._encode([part])[0] for part in long_parts(text))
+            else:
+                together.append(text)
+                size += len(text)
+        yield from self._encode(together)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        joined = "".join(texts)
+        if not joined:
+            return [b""] * len(texts)
+        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        kinds = character_kinds()[codes]
+        before, now = kinds[:-1], kinds[1:]
+        ends = np.cumsum([len(t) for t in texts])
+        is_cut = np.zeros(len(joined) + 1, bool)
+        is_cut[1:-1] = (now != before) & (now != LETTER) & (before != WHITE)
+        is_cut[0] = is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut)
+
+        more_bytes = (codes > 0x7F).view(np.uint8) + (codes > 0x7FF) + (codes > 0xFFFF)  # than one, in UTF-8
+        offsets = cuts + np.append(0, np.cumsum(more_bytes, dtype=np.int32))[cuts]
+        chunks = pa.StringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(joined.encode())).dictionary_encode()
+        found = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = chunks.indices.to_numpy()
+        length = sizes[which]
+        after = np.append(0, np.cumsum(length))
+        source = np.repeat((np.cumsum(sizes) - sizes)[which] - after[:-1], length) + np.arange(after[-1])
+        ids = np.frombuffer(b"".join(found), "<u4")[source].tobytes()
+        stops = (4 * after[np.searchsorted(cuts, ends)]).tolist()
+        return [ids[a:b] for a, b in zip([0, *stops], stops)]
+
+    def _look_up(self, chunks: list[str]) -> list[bytes]:
+        """The ids of distinct chunks."""
         found = list(map(self.new.get, chunks))
         if None in found:
-            missing = self._remember({c for c, ids in zip(chunks, found) if ids is None})
+            missing = self._remember([c for c, ids in zip(chunks, found) if ids is None])
             found = [missing[c] if ids is None else ids for c, ids in zip(chunks, found)]
-        return b"".join(found)
+        return found
 
-    def _remember(self, chunks: set[str]) -> dict[str, bytes]:
+    def _remember(self, chunks: list[str]) -> dict[str, bytes]:
         """Ids of chunks that the new generation lacks."""
         known = {c: self.old[c] for c in chunks if c in self.old}
-        mixed = []
-        for chunk in chunks - known.keys():
-            if (chunk[1:] if chunk[0] == " " else chunk).isalpha():  # one word: no splitting needed
-                known[chunk] = _packed([p.id for p in self.tokenizer.model.tokenize(
-                    chunk.encode().decode("latin-1").translate(BYTE_SYMBOLS))])
-            else:
-                mixed.append(chunk)
+        words, mixed = [], []
+        for chunk in chunks:
+            if chunk not in known:
+                (words if (chunk[1:] if chunk[0] == " " else chunk).isalpha() else mixed).append(chunk)
+        # One word needs no splitting.
+        symbols = SYMBOLS[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        tokenize = self.tokenizer.model.tokenize
+        for word, written in zip(words, symbols.split(chr(SYMBOLS[ord("\n")]))):
+            known[word] = _packed([p.id for p in tokenize(written)])
         for chunk, e in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
             known[chunk] = _packed(e.ids)
         self.size += sum(ENTRY_BYTES + len(chunk) + len(ids) for chunk, ids in known.items())
