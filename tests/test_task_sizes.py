@@ -50,6 +50,20 @@ def test_cross_layout_join_spreads_rows(spark, small_tasks, scratch):
     assert largest_task(joined) < ROWS // 4
 
 
+def test_outer_join_removes_copies_before_it_joins(spark, small_tasks):
+    logs_ = [log(spark, name, int32_to_bytes(F.col("id").cast("int")), F.lit('{"key":1,"status":"StatusA"}')) for name in "ab"]
+    plan = status.status_join(*logs_, 20, "full")._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)  # none that Spark sizes by bytes
+
+
+@pytest.mark.parametrize("decode", [lambda records_: status.join_side(records_, "l"), status.decode_status])
+def test_status_records_are_decoded_in_parts(spark, small_tasks, decode):
+    decoded = decode(log(spark, "a", int32_to_bytes(F.col("id").cast("int")), F.lit('{"key":1,"status":"StatusA"}')))
+    assert decoded.count() == ROWS
+    assert largest_task(decoded) < ROWS // 4
+
+
 def test_changelog_spreads_words(spark, small_tasks, scratch):
     text = log(spark, "text", F.lit(None), F.concat(F.lit("some word "), F.col("id").cast("string")))
     text.write.parquet(f"{scratch}/text_lines.parquet")

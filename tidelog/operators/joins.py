@@ -11,8 +11,8 @@ is therefore (key, time bucket): each left record sits in the bucket of its
 timestamp, each right record is copied to every bucket its band overlaps
 (two at most, with buckets twice the distance wide).  Every matching pair
 meets in exactly one bucket, and a task only compares records that are close
-in time.  For a full outer join the unmatched right records come from an
-anti-join with the roles reversed, so a right record copied to two buckets is
+in time.  For a full outer join the unmatched right records come from a
+second join with the roles reversed, so a right record copied to two buckets is
 still reported once.
 
 Streaming plan.  A stream-stream join on the key with the band as its time
@@ -80,7 +80,9 @@ def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     l_copies = dealt(left.select(F.col(left_key), F.col(left_time)).withColumn(
         lb, _band_buckets(F.col(left_time), distance_us, width_us)), tasks, left_key, lb)
     # Two narrow columns of a compressed log look small enough to broadcast, but take every task's memory.
-    unmatched_right = r_home.join(l_copies.hint("merge"), cond(l_copies, r_home), "left_anti").drop(rb)
+    # Spark would move an anti-join ahead of the removal of copies, which then took partitions of any number of rows.
+    alone = r_home.join(l_copies.hint("merge"), cond(l_copies, r_home), "left").where(F.col(lb).isNull())
+    unmatched_right = alone.select(*right.columns)
     return joined.unionByName(unmatched_right, allowMissingColumns=True)
 
 

@@ -42,7 +42,7 @@ def status_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def decode_status(log: DataFrame) -> DataFrame:
     """Per record: ids, time, record key, payload fields and decode flags."""
-    d = with_decoded(by_record(log), "value", STATUS)
+    d = with_decoded(by_record(log, tasks_for(log, log.count())), "value", STATUS)
     rows = d.select("topic", "partition", "offset", "timestamp",
                     int32_from_bytes("key").alias("record_key"),
                     F.col("_d.data.key").alias("payload_key"),
@@ -74,7 +74,8 @@ def status_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_side(log: DataFrame, prefix: str) -> DataFrame:
     """Records that can join, with columns prefixed for one side."""
-    d = with_decoded(by_record(log).withColumn("rkey", int32_from_bytes("key")), "value", STATUS)
+    records = by_record(log, tasks_for(log, log.count()))
+    d = with_decoded(records.withColumn("rkey", int32_from_bytes("key")), "value", STATUS)
     # timestamps are never null in a log; stating it keeps both uses of a
     # side in a full join identical, so Spark computes the side once
     kept = d.where(F.col("rkey").isNotNull() & F.col("timestamp").isNotNull()
