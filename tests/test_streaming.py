@@ -10,10 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.rows import spark_bag
+from tidelog.operators.joins import stream_band_join
 from tidelog.plans import entities, records, status, words
 from tidelog.plans.common import ALL_LOGS
 from tidelog.sources.logs import ENVELOPE, read_log_stream
 from tidelog.streaming import jobs as J
+from tidelog.streaming.sinks import append_files, run
 from tidelog.streaming.tables import new_records
 
 
@@ -154,3 +156,18 @@ def test_status_join_stream_restart_with_more_input(spark, root, scratch):
     got = J.run_status_join_stream(spark, data, 30, "left", work=work, finish=True,
                                    left_source=src["status_log_a"][0], right_source=src["status_log_b"][0])
     assert spark_bag(got) == spark_bag(status.status_join_left(spark, data, 30))
+
+
+def test_streaming_join_does_not_count_its_state(spark, scratch):
+    sides = []
+    for side in "lr":
+        rows = spark.range(400).selectExpr(f"id % 5 AS {side}_key", f"timestamp_seconds(1000 + id * 7) AS {side}_time")
+        rows.coalesce(1).write.parquet(f"{scratch}/{side}")
+        sides.append(spark.readStream.schema(rows.schema).parquet(f"{scratch}/{side}"))
+    joined = stream_band_join(*sides, "l_key", "r_key", "l_time", "r_time", 10)
+    with J.stream_conf(spark, 2):
+        query = append_files(joined, f"{scratch}/joined", f"{scratch}/checkpoint")
+        run(query)
+    state = [p["stateOperators"][0] for p in query.recentProgress if p["stateOperators"]]
+    assert state and all(s["numRowsTotal"] == 0 for s in state)  # not counted
+    assert spark.read.parquet(f"{scratch}/joined").count() == 400  # each record meets its own time only
