@@ -158,7 +158,7 @@ def test_status_join_stream_restart_with_more_input(spark, root, scratch):
     assert spark_bag(got) == spark_bag(status.status_join_left(spark, data, 30))
 
 
-def test_streaming_join_does_not_count_its_state(spark, scratch):
+def test_streaming_join_keeps_few_copies_in_state_and_does_not_count_them(spark, scratch):
     sides = []
     for side in "lr":
         rows = spark.range(400).selectExpr(f"id % 5 AS {side}_key", f"timestamp_seconds(1000 + id * 7) AS {side}_time")
@@ -169,5 +169,6 @@ def test_streaming_join_does_not_count_its_state(spark, scratch):
         query = append_files(joined, f"{scratch}/joined", f"{scratch}/checkpoint")
         run(query)
     state = [p["stateOperators"][0] for p in query.recentProgress if p["stateOperators"]]
-    assert state and all(s["numRowsTotal"] == 0 for s in state)  # not counted
+    assert 800 <= sum(s["numRowsUpdated"] for s in state) < 400 + 1.6 * 400
+    assert all(s["numRowsTotal"] == 0 for s in state)  # not counted
     assert spark.read.parquet(f"{scratch}/joined").count() == 400  # each record meets its own time only

@@ -90,7 +90,7 @@ def stream_band_join(left: DataFrame, right: DataFrame, left_key: str, right_key
                      left_time: str, right_time: str, distance_s: float, how: str = "inner",
                      watermark_delay_s: float | None = None,
                      max_lateness_s: float = 20 * 60, set_watermarks: bool = True,
-                     bucket_factor: int = 2) -> DataFrame:
+                     bucket_factor: int = 4) -> DataFrame:
     """Streaming form of :func:`band_join` with bounded state.
 
     The watermark delay defaults to the lateness to tolerate plus twice the
@@ -101,7 +101,9 @@ def stream_band_join(left: DataFrame, right: DataFrame, left_key: str, right_key
 
     As in batch, the equi-join key is (key, time bucket), so a new record
     only probes buffered records of its key that are close in time, however
-    hot the key is.  Unmatched rows are emitted once the watermark passes
+    hot the key is.  Buckets are wider than in batch: a right record is kept in
+    state once per bucket that its band overlaps, which costs more than
+    comparing some more records.  Unmatched rows are emitted once the watermark passes
     their band.  A full outer join emits a right record for each of its
     buckets in which it has no match, with their number in ``copies``; pass
     what it gives through :func:`settle_unmatched`.
