@@ -183,6 +183,26 @@ def test_range_coder_round_trip(size):
             rangecoder.decode(model, blocks, [checksums[0] ^ 1, *checksums[1:]], size)
 
 
+def test_coder_adapts_once_a_run(monkeypatch):
+    ids, learned = np.random.default_rng(1).integers(0, 300, 5000).astype("<u4"), []
+    learn = rangecoder.Mixer.learn
+    monkeypatch.setattr(rangecoder.Mixer, "learn", lambda *a: learned.append(1) or learn(*a))
+    model, blocks, checksums = rangecoder.encode(ids)
+    assert len(learned) == rangecoder.BLOCK // 16
+    assert (rangecoder.decode(model, blocks, checksums, len(ids)) == ids).all()
+    assert len(learned) == 2 * rangecoder.BLOCK // 16
+
+
+def test_coder_finds_damaged_bytes():
+    ids = np.random.default_rng(2).integers(0, 300, 5000).astype("<u4")
+    model, blocks, checksums = rangecoder.encode(ids)
+    for at in (0, 5, len(blocks[1]) // 2):
+        damaged = bytearray(blocks[1])  # damaged on purpose, for this test
+        damaged[at] ^= 0xFF
+        with pytest.raises(rangecoder.BlockChecksumError):
+            rangecoder.decode(model, [blocks[0], bytes(damaged), *blocks[2:]], checksums, len(ids))
+
+
 def test_coded_ids_are_smaller_than_deflated_ones(spark):
     encoder = TokenIds(read_vocabulary())
     ids = np.frombuffer(encoder.encode(prose(3, 60_000)), "<u4")

@@ -4,8 +4,8 @@ Three predictions are mixed for each id: the id that mostly follows the previous
 two (order 2), the one that mostly follows the previous one (order 1), and how
 often each id occurs otherwise (order 0).  A ``Model`` learns them from all ids
 that are coded together and is stored with them.  How much of the probability
-the first two get adapts while a block is coded, apart for strong and weak
-guesses, and starts afresh with each block.
+the first two get adapts while a block is coded, after every ``RUN`` ids and apart
+for strong and weak guesses, and starts afresh with each block.
 
 Blocks hold ``BLOCK`` ids and carry a checksum.  All blocks advance together, an
 id a step, so the arithmetic runs on whole arrays.
@@ -18,7 +18,8 @@ from zlib import compress, crc32, decompress
 
 import numpy as np
 
-BLOCK = 2048
+BLOCK = 512
+RUN = 16                 # a divisor of BLOCK
 SHARE_BITS = 12
 MAX_FREQUENCY_BITS = 20  # with the bits of a share, 32: what an interval always has
 LEVEL_BITS = 3           # strength of a guess
@@ -26,8 +27,9 @@ LEVELS = 1 << LEVEL_BITS
 CONTEXT_BITS = 18
 RARE = 4                 # guesses that come true less often aren't worth storing
 SLOWNESS = 5             # of the shares' adaptation
-LOWEST, HIGHEST = 1 << 8, 63 << 10  # a share's limits, out of 2 ** 16
+LOWEST, HIGHEST = 1 << 8, 60 << 10  # a share's limits, out of 2 ** 16; both guesses always keep a part
 WORD = np.uint64(32)
+SHARE = np.uint64(SHARE_BITS)
 WIDE = np.uint64(1 << 32)
 LOW_WORD = np.uint64((1 << 32) - 1)
 
@@ -38,20 +40,25 @@ class BlockChecksumError(ValueError):
 
 def _context(one: np.ndarray, two: np.ndarray, bits: int) -> np.ndarray:
     """A number of ``bits`` bits for the previous id and the one before it."""
-    mixed = one.astype(np.uint32) * np.uint32(2654435761) + two.astype(np.uint32) * np.uint32(2246822519)
-    return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(3266489917) >> np.uint32(32 - bits)
+    return one.astype(np.uint32) * np.uint32(2654435761) + two.astype(np.uint32) * np.uint32(2246822519) >> np.uint32(32 - bits)
 
 
 def _guesses(contexts: np.ndarray, following: np.ndarray, size: int) -> np.ndarray:
     """Per context, what follows it most often, with the guess's strength in the low bits."""
-    pairs, n = np.unique(contexts.astype(np.uint64) << WORD | following.astype(np.uint64), return_counts=True)
-    order = np.argsort(n, kind="stable")  # the most frequent is written last and stays
-    pairs, n = pairs[order], n[order]
+    pairs = contexts.astype(np.uint64)
+    pairs <<= WORD
+    pairs |= following.view(np.uint64)
+    pairs.sort()
+    first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+    n = np.diff(first, append=len(pairs))
+    often = np.flatnonzero(n >= RARE)
+    often = often[np.argsort(n[often], kind="stable")]  # the most frequent is written last and stays
+    pairs, n = pairs[first[often]], n[often]
     context = (pairs >> WORD).astype(np.int64)
     best, hits = np.zeros(size, np.int64), np.zeros(size, np.int64)
     best[context], hits[context] = pairs & LOW_WORD, n
     level = np.minimum(hits * LEVELS // np.maximum(np.bincount(contexts, minlength=size), 1), LEVELS - 1)
-    return np.where((hits >= RARE) & (level > 0), best << LEVEL_BITS | level, 0).astype(np.uint32)
+    return np.where(level > 0, best << LEVEL_BITS | level, 0).astype(np.uint32)
 
 
 class Model(NamedTuple):
@@ -99,79 +106,79 @@ class Mixer:
 
     def __init__(self, model: Model, blocks: int):
         self.model, self.bits = model, len(model.after_two).bit_length() - 1
-        self.row = np.arange(blocks)
-        start = np.clip((2 * np.arange(LEVELS) + 1) << (15 - LEVEL_BITS), LOWEST, HIGHEST).astype(np.int32)
+        self.row = np.arange(blocks) * LEVELS
+        start = np.clip((2 * np.arange(LEVELS) + 1) << (15 - LEVEL_BITS), LOWEST, HIGHEST)
         start[0] = LOWEST
-        self.shares = [np.repeat(start, blocks) for _ in range(2)]
-        self.one = self.two = np.zeros(blocks, np.int64)
-
-    def predict(self) -> tuple[np.ndarray, ...]:
-        """The guesses of orders 2 and 1, and where their shares of the interval end."""
-        found = self.model.after_two.take(_context(self.one, self.two, self.bits)), self.model.after_one.take(self.one)
-        self.slots = [(f & np.uint32(LEVELS - 1)) * len(self.row) + self.row for f in found]
-        self.guesses = [(f >> np.uint32(LEVEL_BITS)).astype(np.int64) for f in found]
-        self.now = [s.take(at) for s, at in zip(self.shares, self.slots)]
-        second = self.now[0] >> (16 - SHARE_BITS)
-        other = self.guesses[0] != self.guesses[1]
-        first = ((1 << SHARE_BITS) - second) * (self.now[1] >> (16 - SHARE_BITS)) >> SHARE_BITS
-        first = second + other * np.maximum(first, 1)
-        return *self.guesses, second, first
-
-    def learn(self, places: np.ndarray) -> None:
-        for shares, slots, guess, now in zip(self.shares, self.slots, self.guesses, self.now):
-            shares[slots] = now + ((np.where(guess == places, HIGHEST, LOWEST) - now) >> SLOWNESS)
-        self.one, self.two = places, self.one
-
-
-class Intervals:
-    """Every block's current interval."""
-
-    def __init__(self, blocks: int):
-        self.low, self.width = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
-
-    def narrow(self, bits: int, below: np.ndarray, size: np.ndarray) -> None:
-        """Go to a part of each interval; ``below`` and ``size`` are out of 2 ** ``bits``."""
-        unit = self.width >> np.uint64(bits)
-        self.low += unit * below.astype(np.uint64)
-        self.width = unit * size.astype(np.uint64)
-
-    def widen(self) -> tuple[np.ndarray, np.ndarray]:
-        """Shift a word out of every narrow interval; which ones, and their words."""
-        at = np.flatnonzero(self.width < WIDE)
-        low = self.low[at]
-        # An interval that reaches into the next word's range is cut there.
-        self.width[at] = np.minimum(self.width[at], WIDE - (low & LOW_WORD)) << WORD
-        self.low[at] = low << WORD
-        return at, low >> WORD
+        self.shares = [np.tile(start, blocks) for _ in range(2)]
+
+    def predict(self, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the previous id and the one before it, in one step or many: the guesses of orders 2 and 1,
+        where their shares of the interval end, and which shares these are."""
+        found = [self.model.after_two.take(_context(one, two, self.bits)).astype(np.int64),
+                 self.model.after_one.take(one).astype(np.int64)]
+        slots = [f & LEVELS - 1 | self.row for f in found]
+        by_two, by_one = (f >> LEVEL_BITS for f in found)
+        second, first = (s.take(at) >> 16 - SHARE_BITS for s, at in zip(self.shares, slots))
+        first = ((1 << SHARE_BITS) - second) * first >> SHARE_BITS
+        return by_two, by_one, second, second + first * (by_two != by_one), *slots
+
+    def learn(self, slots: list[np.ndarray], hits: list[np.ndarray]) -> None:
+        """Move the shares towards how often their guesses came true in a run."""
+        for shares, used, hit in zip(self.shares, slots, hits):
+            n, true = (np.bincount(at, minlength=len(shares)) for at in (used.reshape(-1), used[hit]))
+            shares += (true * (HIGHEST - LOWEST) - n * (shares - LOWEST)) >> SLOWNESS
+
+
+def _steps(length: int) -> int:
+    """Ids of a block that are coded: whole runs."""
+    return min(BLOCK, -(-length // RUN) * RUN)
 
 
 def encode(ids: np.ndarray) -> tuple[bytes, list[bytes], list[int]]:
     """The model of some ids, their coded blocks, and a checksum for each block."""
     model, places = Model.of(ids)
     count = -(-len(ids) // BLOCK)
-    table = np.zeros((count, BLOCK), np.int64)
-    table.reshape(-1)[:len(ids)] = places
-    total_bits = int(model.frequency.sum()).bit_length() - 1
+    table = np.zeros(count * BLOCK, np.int64)
+    table[:len(ids)] = places
+    table = np.concatenate([np.zeros((2, count), np.int64), table.reshape(count, BLOCK).T])  # before a block: twice 0
+    total_bits = np.uint64(int(model.frequency.sum()).bit_length() - 1)
     below_id = np.cumsum(model.frequency) - model.frequency
-    mixer, intervals = Mixer(model, count), Intervals(count)
-    words, used = np.zeros((count, BLOCK + 3), "<u4"), np.zeros(count, np.int64)
-    for now in np.ascontiguousarray(table.T)[:min(BLOCK, len(ids))]:
-        by_two, by_one, second, first = mixer.predict()
-        is_second = now == by_two
-        is_new = ~is_second & (now != by_one)
-        intervals.narrow(SHARE_BITS, np.where(is_second, 0, np.where(is_new, first, second)),
-                         np.where(is_second, second, np.where(is_new, (1 << SHARE_BITS) - first, first - second)))
-        intervals.narrow(total_bits, below_id.take(now) * is_new,
-                         np.where(is_new, model.frequency.take(now), 1 << total_bits))
-        at, word = intervals.widen()
-        words[at, used[at]] = word
-        used[at] += 1
-        mixer.learn(now)
-    for word in (intervals.low >> WORD, intervals.low & LOW_WORD):
-        words[np.arange(count), used] = word
+    mixer = Mixer(model, count)
+    low, width = np.zeros(count, np.uint64), np.full(count, (1 << 64) - 1, np.uint64)
+    # Word 0 stays empty.  A word may get a carry after it is written.
+    words, used = np.zeros((BLOCK + 4, count), np.uint64), np.ones(count, np.int64)
+    for start in range(0, _steps(len(ids)), RUN):
+        two, one, now = (table[start + i:start + i + RUN] for i in range(3))
+        by_two, by_one, second, first, *slots = mixer.predict(one, two)
+        hits = now == by_two, now == by_one
+        is_new = ~(hits[0] | hits[1])
+        begin = np.where(is_new, first, second * ~hits[0])
+        size = np.where(is_new, 1 << SHARE_BITS, np.where(hits[0], second, first)) - begin
+        parts = (begin, size, below_id.take(now) * is_new, model.frequency.take(now))
+        for begin, size, below, frequency, new in zip(*(p.view(np.uint64) for p in parts), is_new):
+            unit = width >> SHARE
+            width = unit * size
+            id_unit = width >> total_bits
+            after = low + unit * begin + id_unit * below
+            width = np.where(new, id_unit * frequency, width)
+            carried = np.flatnonzero(after < low)
+            if len(carried):
+                words[used[carried] - 1, carried] += np.uint64(1)
+            low = after
+            at = np.flatnonzero(width < WIDE)
+            narrow = low[at]
+            words[used[at], at] = narrow >> WORD
+            used[at] += 1
+            low[at], width[at] = narrow << WORD, width[at] << WORD
+        mixer.learn(slots, hits)
+    for word in (low >> WORD, low & LOW_WORD):
+        words[used, np.arange(count)] = word
         used += 1
+    while (carries := words >> WORD).any():
+        words &= LOW_WORD
+        words[:-1] += carries[1:]
     raw = ids.astype("<u4").tobytes()
-    return (model.to_bytes(), [w[:n].tobytes() for w, n in zip(words, used)],
+    return (model.to_bytes(), [w[1:n].tobytes() for w, n in zip(words.astype("<u4").T, used)],
             [crc32(raw[at:at + 4 * BLOCK]) for at in range(0, len(raw), 4 * BLOCK)])
 
 
@@ -179,35 +186,40 @@ def decode(stored: bytes, blocks: list[bytes], checksums: list[int], length: int
     """The ``length`` ids of some blocks and the model they were coded with."""
     model, count = Model.from_bytes(stored), len(blocks)
     frequency = model.frequency.astype(np.int64)
-    total_bits = int(frequency.sum()).bit_length() - 1
-    below_id, place_at = np.cumsum(frequency) - frequency, np.repeat(np.arange(len(frequency)), frequency)
+    total_bits = np.uint64(int(frequency.sum()).bit_length() - 1)
+    place_at = np.repeat(np.arange(len(frequency)), frequency)
+    below_id, frequency = (np.cumsum(frequency) - frequency).astype(np.uint64), frequency.astype(np.uint64)
     words = np.frombuffer(b"".join([*blocks, bytes(4)]), "<u4").astype(np.uint64)
     sizes = np.array([len(b) // 4 for b in blocks], np.int64)
     following = np.cumsum(sizes) - sizes
-    mixer, intervals = Mixer(model, count), Intervals(count)
-    code = words[following] << WORD | words[following + 1]
+    mixer = Mixer(model, count)
+    # Where the coded number lies in its interval, and the interval's width.
+    place_in, width = words[following] << WORD | words[following + 1], np.full(count, (1 << 64) - 1, np.uint64)
     following += 2
-
-    def position(bits: int) -> np.ndarray:
-        found = (code - intervals.low) // (intervals.width >> np.uint64(bits))
-        return np.minimum(found, np.uint64((1 << bits) - 1)).astype(np.int64)
-
-    columns = np.zeros((BLOCK, count), np.int64)
-    for now in columns[:min(BLOCK, length)]:
-        by_two, by_one, second, first = mixer.predict()
-        share = position(SHARE_BITS)
-        is_second, is_new = share < second, share >= first
-        intervals.narrow(SHARE_BITS, np.where(is_second, 0, np.where(is_new, first, second)),
-                         np.where(is_second, second, np.where(is_new, (1 << SHARE_BITS) - first, first - second)))
-        place = place_at.take(position(total_bits))
-        intervals.narrow(total_bits, below_id.take(place) * is_new,
-                         np.where(is_new, frequency.take(place), 1 << total_bits))
+    table = np.zeros((BLOCK + 2, count), np.int64)
+    slots, hits = np.zeros((2, RUN, count), np.int64), np.zeros((2, RUN, count), bool)
+    for step in range(_steps(length)):
+        two, one, now = table[step:step + 3]
+        by_two, by_one, second, first, *slots[:, step % RUN] = mixer.predict(one, two)
+        unit = width >> SHARE
+        second, first = unit * second.view(np.uint64), unit * first.view(np.uint64)
+        is_second, is_new = place_in < second, place_in >= first
+        begin = np.where(is_new, first, second * ~is_second)
+        width = np.where(is_new, unit << SHARE, np.where(is_second, second, first)) - begin
+        place_in -= begin
+        unit = width >> total_bits
+        place = place_at.take((place_in // np.maximum(unit, 1)).view(np.int64), mode="clip")  # damaged blocks lead anywhere
+        place_in -= unit * below_id.take(place) * is_new
+        width = np.where(is_new, unit * frequency.take(place), width)
         now[:] = np.where(is_new, place, np.where(is_second, by_two, by_one))
-        at, _ = intervals.widen()
-        code[at] = code[at] << WORD | words[np.minimum(following[at], len(words) - 1)]
+        at = np.flatnonzero(width < WIDE)
+        place_in[at] = place_in[at] << WORD | words[np.minimum(following[at], len(words) - 1)]
+        width[at] <<= WORD
         following[at] += 1
-        mixer.learn(now)
-    ids = model.alphabet.astype("<u4")[columns.T.reshape(-1)[:length]]
+        hits[:, step % RUN] = now == by_two, now == by_one
+        if step % RUN == RUN - 1:
+            mixer.learn(slots, hits)
+    ids = model.alphabet.astype("<u4")[table[2:].T.reshape(-1)[:length]]
     raw = ids.tobytes()
     for i, checksum in enumerate(checksums):
         if crc32(raw[4 * BLOCK * i:4 * BLOCK * (i + 1)]) != checksum:
