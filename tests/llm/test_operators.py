@@ -7,6 +7,7 @@ import zlib
 from datetime import datetime, timezone
 from hashlib import sha256
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -173,6 +174,18 @@ def test_texts_encoded_together_look_up_each_chunk_once(monkeypatch):
     check()
 
 
+def test_many_rare_words_are_remembered(monkeypatch):
+    draw, asked = random.Random(5), []
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=9)) for _ in range(800)) for _ in range(15)]
+    monkeypatch.setattr(tokens, "PART", 9000)
+    encoder = TokenIds(read_vocabulary(), max_bytes=1 << 20)
+    first, tokenizer = list(encoder.encode_all(texts)), encoder.tokenizer
+    encoder.tokenizer = SimpleNamespace(
+        encode_batch_fast=tokenizer.encode_batch_fast,
+        model=SimpleNamespace(tokenize=lambda word: asked.append(word) or tokenizer.model.tokenize(word)))
+    assert list(encoder.encode_all(texts)) == first and not asked
+
+
 @pytest.mark.parametrize("size", [0, 1, 2047, 2048, 5000])
 def test_range_coder_round_trip(size):
     ids = np.minimum(np.random.default_rng(size).zipf(1.3, size), 50_000).astype("<u4")

@@ -24,7 +24,7 @@ SHARE_BITS = 12
 MAX_FREQUENCY_BITS = 20  # with the bits of a share, 32: what an interval always has
 LEVEL_BITS = 3           # strength of a guess
 LEVELS = 1 << LEVEL_BITS
-CONTEXT_BITS = 18
+CONTEXT_BITS = 16       # with those of an id at most 32, for most vocabularies
 RARE = 4                 # guesses that come true less often aren't worth storing
 SLOWNESS = 5             # of the shares' adaptation
 LOWEST, HIGHEST = 1 << 8, 60 << 10  # a share's limits, out of 2 ** 16; both guesses always keep a part
@@ -40,24 +40,30 @@ class BlockChecksumError(ValueError):
 
 def _context(one: np.ndarray, two: np.ndarray, bits: int) -> np.ndarray:
     """A number of ``bits`` bits for the previous id and the one before it."""
-    return one.astype(np.uint32) * np.uint32(2654435761) + two.astype(np.uint32) * np.uint32(2246822519) >> np.uint32(32 - bits)
+    mixed = one.astype(np.uint32, copy=False) * np.uint32(2654435761)
+    mixed += two.astype(np.uint32, copy=False) * np.uint32(2246822519)
+    mixed >>= np.uint32(32 - bits)
+    return mixed
 
 
 def _guesses(contexts: np.ndarray, following: np.ndarray, size: int) -> np.ndarray:
     """Per context, what follows it most often, with the guess's strength in the low bits."""
-    pairs = contexts.astype(np.uint64)
-    pairs <<= WORD
-    pairs |= following.view(np.uint64)
+    bits = int(following.max(initial=0)).bit_length()
+    pairs = contexts.astype(np.uint32 if bits + (size - 1).bit_length() <= 32 else np.uint64)  # short numbers are sorted faster
+    pairs <<= bits
+    pairs |= following
     pairs.sort()
-    first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+    first = np.append(0, np.flatnonzero(pairs[1:] != pairs[:-1]) + 1)[:len(pairs)]
     n = np.diff(first, append=len(pairs))
+    pairs = pairs[first]
+    context = (pairs >> bits).astype(np.int64)
+    total = np.bincount(context, n, size).astype(np.int64)
     often = np.flatnonzero(n >= RARE)
     often = often[np.argsort(n[often], kind="stable")]  # the most frequent is written last and stays
-    pairs, n = pairs[first[often]], n[often]
-    context = (pairs >> WORD).astype(np.int64)
+    pairs, n, context = pairs[often], n[often], context[often]
     best, hits = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    best[context], hits[context] = pairs & LOW_WORD, n
-    level = np.minimum(hits * LEVELS // np.maximum(np.bincount(contexts, minlength=size), 1), LEVELS - 1)
+    best[context], hits[context] = pairs & (1 << bits) - 1, n
+    level = np.minimum(hits * LEVELS // np.maximum(total, 1), LEVELS - 1)
     return np.where(level > 0, best << LEVEL_BITS | level, 0).astype(np.uint32)
 
 
@@ -73,20 +79,20 @@ class Model(NamedTuple):
     def of(cls, ids: np.ndarray) -> tuple[Model, np.ndarray]:
         """The model of some ids, and the ids as places in its alphabet."""
         alphabet = np.flatnonzero(np.bincount(ids))  # ids are places in a vocabulary: such tables are small
-        place_of = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+        place_of = np.zeros(int(alphabet.max(initial=0)) + 1, np.uint32)
         place_of[alphabet] = np.arange(len(alphabet))
-        places = place_of[ids]
+        places = place_of.take(ids)
         size, bits = max(1, len(alphabet)), min(CONTEXT_BITS, max(8, len(ids).bit_length() - 2))
         contexts = _context(places[1:-1], places[:-2], bits)
         after_one = _guesses(places[:-1], places[1:], size)
         after_two = _guesses(contexts, places[2:], 1 << bits)
-        open_ids = places.copy()
-        open_ids[2:][(after_two[contexts] >> LEVEL_BITS == places[2:])
-                     | (after_one[places[1:-1]] >> LEVEL_BITS == places[2:])] = -1
+        is_open = np.ones(len(places), bool)
+        is_open[2:] = ((after_two.take(contexts) >> LEVEL_BITS != places[2:])
+                       & (after_one.take(places[1:-1]) >> LEVEL_BITS != places[2:]))
         total = 1 << max(16, size.bit_length() + 1)
         if total > 1 << MAX_FREQUENCY_BITS:
             raise ValueError(f"{size} distinct ids are too many for one model")
-        seen = np.bincount(open_ids + 1, minlength=size + 1)[1:]
+        seen = np.bincount(places[is_open], minlength=size)
         frequency = 1 + seen * (total - size) // max(1, seen.sum())
         frequency[frequency.argmax()] += total - frequency.sum()
         return cls(alphabet, frequency, after_one, after_two), places
@@ -125,8 +131,8 @@ class Mixer:
     def learn(self, slots: list[np.ndarray], hits: list[np.ndarray]) -> None:
         """Move the shares towards how often their guesses came true in a run."""
         for shares, used, hit in zip(self.shares, slots, hits):
-            n, true = (np.bincount(at, minlength=len(shares)) for at in (used.reshape(-1), used[hit]))
-            shares += (true * (HIGHEST - LOWEST) - n * (shares - LOWEST)) >> SLOWNESS
+            missed, true = np.bincount((2 * used + hit).reshape(-1), minlength=2 * len(shares)).reshape(-1, 2).T
+            shares += (true * (HIGHEST - LOWEST) - (missed + true) * (shares - LOWEST)) >> SLOWNESS
 
 
 def _steps(length: int) -> int:
@@ -138,9 +144,8 @@ def encode(ids: np.ndarray) -> tuple[bytes, list[bytes], list[int]]:
     """The model of some ids, their coded blocks, and a checksum for each block."""
     model, places = Model.of(ids)
     count = -(-len(ids) // BLOCK)
-    table = np.zeros(count * BLOCK, np.int64)
-    table[:len(ids)] = places
-    table = np.concatenate([np.zeros((2, count), np.int64), table.reshape(count, BLOCK).T])  # before a block: twice 0
+    places.resize(count * BLOCK, refcheck=False)
+    table = np.concatenate([np.zeros((2, count), np.uint32), places.reshape(count, BLOCK).T])  # before a block: twice 0
     total_bits = np.uint64(int(model.frequency.sum()).bit_length() - 1)
     below_id = np.cumsum(model.frequency) - model.frequency
     mixer = Mixer(model, count)
@@ -148,7 +153,8 @@ def encode(ids: np.ndarray) -> tuple[bytes, list[bytes], list[int]]:
     # Word 0 stays empty.  A word may get a carry after it is written.
     words, used = np.zeros((BLOCK + 4, count), np.uint64), np.ones(count, np.int64)
     for start in range(0, _steps(len(ids)), RUN):
-        two, one, now = (table[start + i:start + i + RUN] for i in range(3))
+        run = table[start:start + RUN + 2].astype(np.int64)
+        two, one, now = run[:-2], run[1:-1], run[2:]
         by_two, by_one, second, first, *slots = mixer.predict(one, two)
         hits = now == by_two, now == by_one
         is_new = ~(hits[0] | hits[1])
@@ -174,10 +180,11 @@ def encode(ids: np.ndarray) -> tuple[bytes, list[bytes], list[int]]:
     for word in (low >> WORD, low & LOW_WORD):
         words[used, np.arange(count)] = word
         used += 1
+    words = words[:used.max(initial=1)]
     while (carries := words >> WORD).any():
         words &= LOW_WORD
         words[:-1] += carries[1:]
-    raw = ids.astype("<u4").tobytes()
+    raw = memoryview(np.ascontiguousarray(ids, "<u4")).cast("B")
     return (model.to_bytes(), [w[1:n].tobytes() for w, n in zip(words.astype("<u4").T, used)],
             [crc32(raw[at:at + 4 * BLOCK]) for at in range(0, len(raw), 4 * BLOCK)])
 
@@ -219,8 +226,8 @@ def decode(stored: bytes, blocks: list[bytes], checksums: list[int], length: int
         hits[:, step % RUN] = now == by_two, now == by_one
         if step % RUN == RUN - 1:
             mixer.learn(slots, hits)
-    ids = model.alphabet.astype("<u4")[table[2:].T.reshape(-1)[:length]]
-    raw = ids.tobytes()
+    ids = model.alphabet.astype("<u4").take(table[2:]).T.reshape(-1)[:length]
+    raw = memoryview(ids).cast("B")
     for i, checksum in enumerate(checksums):
         if crc32(raw[4 * BLOCK * i:4 * BLOCK * (i + 1)]) != checksum:
             raise BlockChecksumError(f"block {i} is damaged")

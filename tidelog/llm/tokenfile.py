@@ -25,7 +25,7 @@ from tidelog.llm.tables import read_table
 from tidelog.llm.tokens import END_ID, read_vocabulary, token_ids
 from tidelog.session import shared_dir
 
-SEGMENT_IDS = 1 << 22
+SEGMENT_IDS = 1 << 21
 SEGMENT_COLUMNS = ("part", "start", "doc_ids", "n_tokens", "model", "blocks", "checksums")
 
 
@@ -62,7 +62,7 @@ def write_token_file(docs: DataFrame, vocabulary: str, path: str) -> None:
 
     rows = ordered.mapInArrow(segments, f"part int, start bigint, doc_ids array<{kind}>, n_tokens array<bigint>, "
                                         "model binary, blocks array<binary>, checksums array<bigint>")
-    rows.write.option("compression", "uncompressed").option("maxRecordsPerFile", 4).parquet(path)
+    rows.write.option("compression", "uncompressed").option("maxRecordsPerFile", 8).parquet(path)
 
 
 def read_token_file(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:

@@ -4,7 +4,8 @@ Byte-level BPE never merges across the start of a white-space run that follows
 another character, nor across the end of a run of letters, so a text's ids are
 the ids of the chunks between those places put together.  Chunks repeat, so
 texts are encoded many at a time: each distinct chunk is looked up once, and
-only those that the worker doesn't remember go to the tokenizer.
+only those that the worker doesn't remember go to the tokenizer.  Looking up is
+work on whole arrays, as texts hold many rare words.
 """
 
 from __future__ import annotations
@@ -13,16 +14,19 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = b"\0\0\0\0"
-PART = 1 << 21     # characters that are encoded together
-ENTRY_BYTES = 180  # what a remembered chunk takes besides its characters and ids
+PART = 1 << 21  # characters that are encoded together
+FACTOR = 0x9E3779B97F4A7C15  # of chunks' hashes; odd, so it has an inverse
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 # Unicode's White_Space characters, as byte-level BPE splits on them.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -64,21 +68,37 @@ def long_parts(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _hashes(chunks: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each chunk; none may be empty."""
+    _, offsets, data = chunks.buffers()
+    starts = np.frombuffer(offsets, np.int32)[chunks.offset:chunks.offset + len(chunks) + 1]
+    data = np.frombuffer(data, np.uint8)[starts[0]:starts[-1]]
+    starts = starts[:-1] - starts[0]
+    powers, inverses = (np.cumprod(np.full(len(data), f, np.uint64)) for f in (FACTOR, INVERSE))
+    return np.add.reduceat(data * powers, starts) * inverses[starts]
+
+
 class TokenIds:
     """Encodes texts with one tokenizer, as its own ``encode`` without special tokens added does.
 
-    A worker remembers chunks in two generations: a chunk that is met again
-    moves to the new one, and when that holds ``max_bytes`` the old one goes.
-    So frequent words stay.
+    A worker remembers the chunks it met and their ids in a few arrays.  Chunks
+    are found by their hashes and then compared.  When the arrays take more
+    than ``max_bytes``, they start afresh.
     """
 
     def __init__(self, vocabulary: str, max_bytes: int = 60 << 20):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         # Texts that hold a special token's string get that token, wherever it stands.
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.max_bytes, self.size = max_bytes, 0
-        self.new: dict[str, bytes] = {}
-        self.old: dict[str, bytes] = {}
+        self.max_bytes = max_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self.chunks = pa.array([""])                # the first is never looked up
+        self.ends = np.zeros(1, np.int64)           # where each chunk's ids end
+        self.ids = np.empty(0, "<u4")
+        self.hashes = np.zeros(1, np.uint64)        # ascending
+        self.places = np.zeros(1, np.int64)         # the chunk of each hash
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text without an end id; none for null."""
@@ -103,59 +123,70 @@ class TokenIds:
         yield from self._encode(together)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        joined = "".join(texts)
+        encoded = [t.encode() for t in texts]
+        joined = b"".join(encoded)
         if not joined:
             return [b""] * len(texts)
-        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        kinds = character_kinds()[codes]
+        data = np.frombuffer(joined, np.uint8)
+        kinds = character_kinds().take(data)
+        longer = np.flatnonzero(data > 0x7F)  # each byte of a longer character gets its kind
+        if len(longer):
+            codes = np.frombuffer(data[longer].tobytes().decode().encode("utf-32-le"), "<u4")
+            kinds[longer] = np.repeat(character_kinds()[codes], 2 + (codes > 0x7FF) + (codes > 0xFFFF))
         before, now = kinds[:-1], kinds[1:]
-        ends = np.cumsum([len(t) for t in texts])
-        is_cut = np.zeros(len(joined) + 1, bool)
+        ends = np.cumsum([len(t) for t in encoded])
+        is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (now != before) & (now != LETTER) & (before != WHITE)
         is_cut[0] = is_cut[ends] = True
         cuts = np.flatnonzero(is_cut)
 
-        more_bytes = (codes > 0x7F).view(np.uint8) + (codes > 0x7FF) + (codes > 0xFFFF)  # than one, in UTF-8
-        offsets = cuts + np.append(0, np.cumsum(more_bytes, dtype=np.int32))[cuts]
         chunks = pa.StringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(joined.encode())).dictionary_encode()
-        found = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        which = chunks.indices.to_numpy()
-        length = sizes[which]
+            len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(joined)).dictionary_encode()
+        places, which = self._look_up(chunks.dictionary), chunks.indices.to_numpy()
+        begin = self.ends[places - 1]
+        length = (self.ends[places] - begin)[which]
         after = np.append(0, np.cumsum(length))
-        source = np.repeat((np.cumsum(sizes) - sizes)[which] - after[:-1], length) + np.arange(after[-1])
-        ids = np.frombuffer(b"".join(found), "<u4")[source].tobytes()
+        source = np.repeat(begin[which] - after[:-1], length)
+        source += np.arange(after[-1])
+        ids = self.ids.take(source).tobytes()
         stops = (4 * after[np.searchsorted(cuts, ends)]).tolist()
         return [ids[a:b] for a, b in zip([0, *stops], stops)]
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        """The ids of distinct chunks."""
-        found = list(map(self.new.get, chunks))
-        if None in found:
-            missing = self._remember([c for c, ids in zip(chunks, found) if ids is None])
-            found = [missing[c] if ids is None else ids for c, ids in zip(chunks, found)]
-        return found
-
-    def _remember(self, chunks: list[str]) -> dict[str, bytes]:
-        """Ids of chunks that the new generation lacks."""
-        known = {c: self.old[c] for c in chunks if c in self.old}
-        words, mixed = [], []
-        for chunk in chunks:
-            if chunk not in known:
-                (words if (chunk[1:] if chunk[0] == " " else chunk).isalpha() else mixed).append(chunk)
+    def _look_up(self, chunks: pa.StringArray) -> np.ndarray:
+        """The places of distinct chunks among the remembered ones, which new chunks join."""
+        if sum(a.nbytes for a in (self.chunks, self.ends, self.ids, self.hashes, self.places)) > self.max_bytes:
+            self._forget()
+        hashes = _hashes(chunks)
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        places[order] = self.places.take(np.searchsorted(self.hashes, hashes[order]), mode="clip")
+        is_known = pc.equal(self.chunks.take(pa.array(places)), chunks).to_numpy(zero_copy_only=False)
+        new = np.flatnonzero(~is_known)
+        if len(new):
+            places[new] = len(self.chunks) + np.arange(len(new))
+            self._remember(chunks.take(pa.array(new)), hashes[new])
+        return places
+
+    def _remember(self, chunks: pa.StringArray, hashes: np.ndarray) -> None:
+        found = self._tokenize(chunks.to_pylist())
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.places = np.insert(self.places, at, len(self.chunks) + order)
+        self.chunks = pa.concat_arrays([self.chunks, chunks])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(ids) // 4 for ids in found]))
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(found), "<u4"))
+
+    def _tokenize(self, chunks: list[str]) -> list[bytes]:
+        """The tokenizer's ids of each chunk."""
+        is_word = [(chunk[1:] if chunk[0] == " " else chunk).isalpha() for chunk in chunks]
         # One word needs no splitting.
-        symbols = SYMBOLS[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        words = "\n".join(compress(chunks, is_word))
+        symbols = SYMBOLS[np.frombuffer(words.encode(), np.uint8)].tobytes().decode("utf-16-le")
+        written = iter(symbols.split(chr(SYMBOLS[ord("\n")])))
+        mixed = iter(self.tokenizer.encode_batch_fast(
+            [chunk for chunk, word in zip(chunks, is_word) if not word], add_special_tokens=False))
         tokenize = self.tokenizer.model.tokenize
-        for word, written in zip(words, symbols.split(chr(SYMBOLS[ord("\n")]))):
-            known[word] = _packed([p.id for p in tokenize(written)])
-        for chunk, e in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
-            known[chunk] = _packed(e.ids)
-        self.size += sum(ENTRY_BYTES + len(chunk) + len(ids) for chunk, ids in known.items())
-        if self.size > self.max_bytes:
-            self.old, self.new, self.size = self.new, {}, 0
-        self.new |= known
-        return known
+        return [_packed([p.id for p in tokenize(next(written))] if word else next(mixed).ids) for word in is_word]
 
 
 def _packed(ids: list[int]) -> bytes:
