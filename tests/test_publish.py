@@ -41,6 +41,15 @@ def test_a_changelog_published_again_goes_on_counting(spark, root, scratch):
     assert stored.select("key", "value").distinct().count() == stored.select("partition", "offset").distinct().count() == stored.count()
 
 
+def test_a_changelog_is_read_back_by_its_last_records(spark):
+    """A made-up log: records that come twice, without a key, with an empty one, and deletes."""
+    rows = [("a", "1", 0), ("a", "2", 3), ("a", "2", 3), ("b", "1", 1), ("b", None, 4), ("b", None, 4), ("c", None, 2), ("c", "1", 5),
+            (None, "9", 6), ("", "7", 7)]
+    log = spark.createDataFrame(rows, "k string, v string, offset bigint").selectExpr(
+        "CAST(k AS binary) AS key", "CAST(v AS binary) AS value", "'t' AS topic", "0 AS partition", "offset", "timestamp_seconds(0) AS timestamp")
+    assert sorted(map(tuple, words.changelog_table(log.repartition(3)).collect())) == [("", 7), ("a", 2), ("c", 1)]
+
+
 def test_a_join_published_again_adds_new_pairs_only(spark, root, scratch):
     joined, out = status.status_join_outer(spark, f"{root}/sf0.001"), f"{scratch}/log"
     for part in (joined.where("key % 2 = 0"), joined, joined):

@@ -72,6 +72,13 @@ def test_changelog_spreads_words(spark, small_tasks, scratch):
     assert counts == {"some": ROWS, "word": ROWS, **{str(i): 1 for i in range(ROWS)}}
 
 
+def test_changelog_is_folded_where_it_lies(spark, small_tasks, scratch):
+    log(spark, "text", F.lit(None), F.concat(F.lit("some word "), F.col("id").cast("string"))).write.parquet(f"{scratch}/text_lines.parquet")
+    plan = words.changelog_to_table(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(words_counted" not in plan  # updates don't move once more to be told apart
+    assert plan.count("Join [") == 2  # one per running count: numbering the log doesn't count its words again
+
+
 def test_published_records_are_written_in_parts(spark, scratch, monkeypatch):
     monkeypatch.setattr(logs, "ROWS_PER_FILE", 16 * 500)
     records_ = log(spark, "a", int32_to_bytes(F.lit(1)), F.lit("x")).select("key", "value", "timestamp", F.struct("offset").alias("source"))

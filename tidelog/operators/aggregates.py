changelog_to_table: number and fold the changelog with fewer shuffles

Symptom: reading a count changelog back moved 522 MB through shuffles for a text log of 20 MB, and sorted the words up to six times.
Evidence: numbering the log needed only totals per block, yet ran the first running count a second time for them, with its own shuffle and join (80 MB). All 5.7 million updates (132 MB) then moved once more, only to be told apart by record id before the newest one of each word was taken.
Fix: a running count joins its totals with a left join, which Spark drops where the counts aren't used, and no longer sorts rows for that join. The changelog's reader takes the newest update per word in each task first, since copies don't change it, and compares the rest by record id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 952 -> 734 s, shuffle 6.07 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 453 -> 268 MB; at 6 GB of input CPU 5172 -> 3462 s, shuffle 41.41 -> 22.58 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 884 -> 720 s, shuffle 6.07 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 453 -> 268 MB.

@@ -47,7 +47,8 @@ def running_count(df: DataFrame, group: Sequence[str], order: Sequence[str],
     2. per group, the sum over earlier blocks (a window over that small table);
     3. per (group, block), the row number in ``order``, plus the carry.
 
-    ``tasks`` sets the number of partitions of the last step (see ``tasks_for``).
+    ``tasks`` sets the number of partitions of the last step (see ``tasks_for``),
+    each of which holds the totals of its own blocks only.
     """
     group, order = list(group), list(order)
     named = []
@@ -68,8 +69,9 @@ def running_count(df: DataFrame, group: Sequence[str], order: Sequence[str],
     carry = per_block.select(*gb, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry"))
     within = Window.partitionBy(*gb).orderBy(*order)
     if tasks is not None:  # many groups: a broadcast would put all their totals in every task
-        carry = carry.hint("merge")
-    return (dealt(df, tasks, *gb).join(carry, gb, "inner")
+        carry = dealt(carry, tasks, *gb).hint("shuffle_hash")
+    # Every row has a total.  A left join says so: Spark leaves it out where only rows are wanted, not their counts.
+    return (df.join(carry, gb, "left")
             .withColumn(name, (F.col("_carry") + F.row_number().over(within)).cast("bigint"))
             .drop("_carry", *[b for b in blocks if b.startswith("_blk")]))
 

@@ -15,8 +15,7 @@ from tidelog.functions.text import java_split, lower_text
 from tidelog.functions.time import instant
 from tidelog.operators.aggregates import latest_per_key, offset_block, running_count
 from tidelog.operators.publishing import append_records, number_records, read_derived, unpublished
-from tidelog.operators.records import by_record, dealt, distinct_records, tasks_for
-from tidelog.sources.logs import RECORD_ID
+from tidelog.operators.records import by_record, distinct_records, tasks_for
 from tidelog.operators.transforms import flat_map_values, map_values
 from tidelog.operators.replay import offsets_for_time, replay_from
 from tidelog.plans.common import TEXT_LOG, load_log
@@ -94,15 +93,18 @@ def top_words_per_day(spark: SparkSession, data_dir: str, top: int = TOP_WORDS)
         "day", "word", "rank", "count", F.coalesce(previous, F.lit(0)).alias("previous_count"))
 
 
-def changelog_table(log: DataFrame, tasks: int | None = None) -> DataFrame:
+def changelog_table(log: DataFrame) -> DataFrame:
     """Current count per word from a count changelog log.
 
     Per key, the value of the record with the highest offset wins; a null
     value deletes the key.  Values are decimal text.  This is how a consumer
     of the word-count output topic reads the latest counts.
+
+    Copies of a record don't change which one is the highest, so tasks fold
+    their records to one per key before any are moved or told apart.
     """
-    recs = distinct_records(dealt(log.where(F.col("key").isNotNull()), tasks, *RECORD_ID), "key", "value")
-    latest = latest_per_key(recs, ["key"], "offset", ["value"])
+    newest = latest_per_key(log.where(F.col("key").isNotNull()), ["key"], "offset", ["value", "topic", "partition"])
+    latest = distinct_records(newest, "key", "value")
     return (latest.where(F.col("value").isNotNull())
             .select(utf8_text("key").alias("word"),
                     utf8_text("value").cast("bigint").alias("count")))
@@ -134,7 +136,7 @@ def changelog_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts read back from the word-count changelog topic."""
     log = load_log(spark, data_dir, TEXT_LOG)
     tasks = word_tasks(log)
-    return changelog_table(changelog_log(changelog(tokens(log, tasks=tasks), tasks), tasks=tasks), tasks)
+    return changelog_table(changelog_log(changelog(tokens(log, tasks=tasks), tasks), tasks=tasks))
 
 
 def publish_changelog(updates: DataFrame, path: str, partitions: int = 3, topic: str = "words_counted") -> None:
