@@ -86,3 +86,13 @@ def test_published_records_are_written_in_parts(spark, scratch, monkeypatch):
     stored = spark.read.parquet(f"{scratch}/log")
     assert [r["offset"] for r in stored.orderBy("offset").collect()] == list(range(ROWS))
     assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < ROWS
+
+
+def test_records_are_numbered_alike_by_minutes_and_by_parts_of_seconds(spark, scratch):
+    records_ = log(spark, "a", int32_to_bytes((F.col("id") % 7).cast("int")), F.lit("x")).select(
+        "key", "value", F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 30) * 30).alias("timestamp"), F.struct("offset").alias("source"))
+    stored = []
+    for block_s in (60, None):
+        append_records(records_, f"{scratch}/{block_s}", 3, "joined", tasks=4, block_s=block_s)
+        stored.append({(r["partition"], r["offset"], r["source"][0]) for r in spark.read.parquet(f"{scratch}/{block_s}").collect()})
+    assert len(stored[0]) == ROWS and stored[0] == stored[1]

@@ -75,17 +75,21 @@ def append_new(rows: DataFrame, path: str, ids: Sequence[str], folders: Sequence
 
 
 def append_records(records: DataFrame, path: str, batch_id: int, topic: str, partitions: int = PARTITIONS,
-                   tasks: int | None = None) -> None:
+                   tasks: int | None = None, block_s: int | None = None) -> None:
     """Add a micro-batch's ``records`` (key, value, timestamp, ``source``) to the log at ``path``.
 
     A key always has the same partition.  Offsets start anew with every batch,
     above all earlier ones, so a batch that runs again gives the same records,
     of which none is stored twice.  ``tasks`` partitions number and write them.
+
+    A task numbers all records of ``block_s`` seconds, which keeps the table of
+    totals small, or a part of those of one second if that is None.
     """
     spread = F.pmod(F.xxhash64("source"), F.lit(SPREAD))
     placed = records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")).withColumn(
         "_second", F.unix_seconds("timestamp")).withColumn("_spread", spread)
-    numbered = assign_offsets(placed, "partition", ["_second", "_spread", "timestamp", "source"], ["_second", "_spread"], "offset", tasks)
+    blocks = [F.floor(F.col("_second") / block_s)] if block_s else ["_second", "_spread"]
+    numbered = assign_offsets(placed, "partition", ["_second", "_spread", "timestamp", "source"], blocks, "offset", tasks)
     log = numbered.withColumns({"topic": F.lit(topic), "offset": F.col("offset") + batch_id * BATCH_OFFSETS})
     write_log(log, path, schema=StructType([*ENVELOPE, records.schema["source"]]), tasks=tasks)
 
