@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tidelog.functions.json import decode_json
+from tidelog.functions.json import decode_json, with_decoded
 from tidelog.plans import entities, status, words
 from tidelog.plans.common import TEXT_LOG, load_log
 from tidelog.operators.publishing import append_records
@@ -66,3 +66,17 @@ def test_a_join_published_again_adds_new_pairs_only(spark, root, scratch):
 def test_only_a_single_json_value_decodes(spark, text, status):
     row = spark.createDataFrame([(text,)], "v string")
     assert row.select(decode_json("v", entities.IMPRESSION, binary=False)["status"]).first()[0] == status
+
+
+@pytest.mark.parametrize("text, found", [
+    ('{"key":1,"status":"a"}', (1, "a")), (' {"status":"}","key":2}\n', (2, "}")), ('{"key":3,"other":{"key":4}}', (3, None)), ("{}", (None, None)),
+    ('{"key":1,"status":"}', None), ('{"key":"1"}', None), ('{"key":1,"status":[2]}', None), ('null{"key":1}', None), ('{"key":1}}', None)])
+def test_flat_and_other_objects_decode_alike(spark, text, found):
+    decoded = spark.createDataFrame([(text,)], "v string").select(decode_json("v", status.STATUS, binary=False).alias("d")).select("d.*").first()
+    assert (decoded["status"], decoded["data"] and tuple(decoded["data"])) == ("malformed" if found is None else "decoded", found)
+
+
+def test_flat_objects_are_parsed_without_marks(spark):
+    """A value that can't be followed by anything is parsed as it is, not within an array."""
+    plan = with_decoded(spark.createDataFrame([(b"{}",)], "v binary"), "v", status.STATUS)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2 or plan.count("JsonToStructsEvaluator(") == 2
